@@ -1,0 +1 @@
+"""The numbers behind distribution plots, and two-sample tests."""

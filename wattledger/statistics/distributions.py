@@ -1,0 +1,158 @@
+"""Shapes, histograms, densities, boxes and correlations.
+
+Most functions take values in long form: the ``by`` columns name a series and ``x`` holds its
+finite values. All series are handled in the same scans.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.functions.bands import Bands
+from wattledger.functions.numbers import capped
+from wattledger.operators.checkpoints import measure
+from wattledger.operators.joins import join_lookup, join_on
+from wattledger.operators.quantiles import quantiles
+
+# Bands of the absolute skewness.
+SHAPES = Bands(("symmetric", "slight", "strong asymmetry"), (0.5, 1.0))
+
+_WHISKER_REACH = 1.5
+_FENCE_TOLERANCE = 1e-9
+_CELLS_PER_BANDWIDTH = 16
+_KERNEL_REACH = 8
+_SKETCH_ACCURACY = 2_000
+
+
+def shapes(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bias-corrected skewness and excess kurtosis of each series that is not constant."""
+    moments = values.groupBy(*by).agg(
+        F.expr("count(x) as n"), F.expr("skewness(x) as g1"), F.expr("kurtosis(x) as g2"), F.expr("min(x) < max(x) as varies")
+    )
+    corrected = moments.where("varies").selectExpr(
+        *by,
+        "n",
+        "if(n < 3, null, g1 * sqrt(n * (n - 1D)) / (n - 2D)) as skewness",
+        "if(n < 4, null, ((n + 1D) * g2 + 6) * (n - 1D) / ((n - 2D) * (n - 3D))) as kurtosis",
+    )
+    return corrected.withColumn("shape", SHAPES.label(F.abs("skewness")))
+
+
+def histograms(values: DataFrame, by: Sequence[str], bins: int | Column, cap_quantile: float | Column) -> DataFrame:
+    """Equal-width bins from each series' minimum to a quantile; higher values count for the last bin.
+
+    ``bins`` and ``cap_quantile`` may be expressions over ``by``. Empty bins have a row, constant series none.
+    """
+    limits = measure(
+        quantiles(values, by, "x", {"low": 0.0, "high": cap_quantile}).where("low < high").withColumn("bins", F.lit(bins))
+    )
+    counts = (
+        join_lookup(values.where("x is not null"), limits, by, "inner")
+        .groupBy(*by, F.expr("int(least(floor((least(x, high) - low) * bins / (high - low)), bins - 1)) as bin"))
+        .agg(F.expr("count(*) as filled"))
+    )
+    grid = limits.table.selectExpr("*", "(high - low) / bins as width", "explode(sequence(0, bins - 1)) as bin")
+    return join_on(grid, counts, [*by, "bin"]).selectExpr(
+        *by,
+        "bin",
+        "low + bin * width as lower_edge",
+        "low + (bin + 1) * width as upper_edge",
+        "coalesce(filled, 0) as row_count",
+        "coalesce(filled, 0) / n / width as density",
+    )
+
+
+def density_curves(values: DataFrame, by: Sequence[str], points: int | Column, margin: float | Column) -> DataFrame:
+    """Gaussian kernel densities with Scott's bandwidth, at evenly spaced points.
+
+    The points span each series' range, widened on both sides by ``margin`` times that range. Values
+    are first merged into cells a sixteenth of a bandwidth wide, which changes the curve by less than
+    0.1 percent of its peak. The kernel is then evaluated per cell instead of per value.
+    """
+    curves = measure(
+        values.groupBy(*by)
+        .agg(F.expr("count(x) as n"), F.expr("min(x) as low"), F.expr("max(x) as high"), F.expr("stddev_samp(x) as spread"))
+        .where("low < high")
+        .withColumns({"points": F.lit(points), "margin": F.lit(margin) * F.expr("high - low")})
+        .selectExpr(
+            *by,
+            "n",
+            "points",
+            "spread * pow(n, -0.2) as bandwidth",
+            "low - margin as start",
+            "(high - low + 2 * margin) / (points - 1) as step",
+        )
+    )
+    cells = (
+        join_lookup(values.where("x is not null"), curves, by, "inner")
+        .groupBy(*curves.table.columns, F.expr(f"floor((x - start) / bandwidth * {_CELLS_PER_BANDWIDTH}) as cell"))
+        .agg(F.expr("avg(x) as centre"), F.expr("count(*) as weight"))
+    )
+    first_point = f"greatest(floor((centre - {_KERNEL_REACH} * bandwidth - start) / step), 0)"
+    last_point = f"least(ceil((centre + {_KERNEL_REACH} * bandwidth - start) / step), points - 1)"
+    sums = (
+        cells.withColumn("point", F.expr(f"explode(sequence(int({first_point}), int({last_point})))"))
+        .groupBy(*by, "point")
+        .agg(F.expr("sum(weight * exp(-pow((start + point * step - centre) / bandwidth, 2) / 2)) as kernel_sum"))
+    )
+    grid = curves.table.withColumn("point", F.expr("explode(sequence(0, points - 1))"))
+    return join_on(grid, sums, [*by, "point"]).selectExpr(
+        *by,
+        "point",
+        "start + point * step as x",
+        "bandwidth",
+        "coalesce(kernel_sum, 0) / (n * bandwidth * sqrt(2 * pi())) as density",
+    )
+
+
+def boxes(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact quartiles, Tukey's whiskers and the number of values beyond them."""
+    quartiles = quantiles(values, by, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = f"{_WHISKER_REACH} * (q3 - q1)"
+    is_outlier = F.expr(f"(q1 - {reach}) - x > {_FENCE_TOLERANCE} or x - (q3 + {reach}) > {_FENCE_TOLERANCE}")
+    inside = F.when(~is_outlier, F.col("x"))
+    return (
+        join_lookup(values, quartiles, by, "inner")
+        .groupBy(*quartiles.columns)
+        .agg(
+            F.min(inside).alias("whisker_low"),
+            F.max(inside).alias("whisker_high"),
+            F.count_if(is_outlier).alias("outliers"),
+        )
+    )
+
+
+def approximate_quantiles(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """Quantiles from one scan and a bounded sketch per series; ranks are off by at most 0.05 percent."""
+    listed = ", ".join(f"{probability}D" for probability in probabilities.values())
+    sketched = values.groupBy(*by).agg(
+        F.expr("count(x) as n"), F.expr(f"percentile_approx(x, array({listed}), {_SKETCH_ACCURACY}) as estimates")
+    )
+    return sketched.selectExpr(*by, "n", *[f"estimates[{index}] as {name}" for index, name in enumerate(probabilities)])
+
+
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pearson's correlation of each pair of columns, over the rows that have both; null if either is constant."""
+    entries = ", ".join(
+        f"named_struct('measure_a', '{a}', 'measure_b', '{b}', 'a', double({a}), 'b', double({b}))" for a, b in pairs
+    )
+    # A row of nulls counts for nothing, but gives every pair its group even if the table is empty.
+    columns = sorted({column for pair in pairs for column in pair})
+    nulls = df.sparkSession.range(0, 1, 1, 1).selectExpr(*[f"null as {column}" for column in columns])
+    return (
+        df.select(*columns)
+        .unionByName(nulls)
+        .selectExpr(f"inline(array({entries}))")
+        .groupBy("measure_a", "measure_b")
+        .agg(
+            F.expr("count(a, b) as n"),
+            F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b)) * sqrt(regr_syy(a, b))) as correlation"),
+        )
+    )
+
+
+def cap_columns(df: DataFrame, caps: dict[str, Column]) -> DataFrame:
+    return df.withColumns({name: capped(F.col(name), cap) for name, cap in caps.items()})

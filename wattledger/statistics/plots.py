@@ -1,0 +1,102 @@
+"""The data of the standard energy plots. ``jobs`` are usable or cleaned jobs.
+
+Energy has a long tail, so most plots cap it at a high quantile to keep the bulk readable.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.functions.dates import in_month
+from wattledger.functions.energy import mean_power
+from wattledger.functions.numbers import capped
+from wattledger.operators.checkpoints import measure
+from wattledger.operators.concurrency import concurrently
+from wattledger.operators.joins import join_lookup
+from wattledger.operators.quantiles import column_quantiles, overall_quantiles, quantiles
+from wattledger.operators.ranking import largest_first
+from wattledger.operators.reshape import stack
+from wattledger.schemas import ENERGY, ENERGY_COLUMNS, JOB_MEASURES, METHODS, RUN_ENERGY
+from wattledger.sources.tables import valid_rows
+from wattledger.statistics import distributions
+
+_MONTH_NAMES = "january february march april may june july august september october november december".split()
+
+
+def energy_shapes(jobs: DataFrame) -> DataFrame:
+    return distributions.shapes(jobs.unpivot([], list(ENERGY_COLUMNS), "measure", "x"), ["measure"])
+
+
+def energy_histograms(jobs: DataFrame, runs: DataFrame, month: str) -> DataFrame:
+    """Each energy column, the energy per method, the power in one ``yyyy-MM`` month, and the energy of runs."""
+    power = f"{_MONTH_NAMES[int(month[-2:]) - 1]}_power"
+    job_series = {
+        **{name: F.col(name) for name in ENERGY_COLUMNS},
+        **{method: F.when(F.col("measurement_src") == method, F.col(ENERGY)) for method in METHODS},
+        power: F.when(in_month(month), mean_power()),
+    }
+    run_values = valid_rows(runs).selectExpr("'run_energy' as series", f"coalesce({RUN_ENERGY}, 0D) as x")
+    series = F.col("series")
+    return distributions.histograms(
+        jobs.select(stack(["series", "x"], job_series)).unionByName(run_values),
+        ["series"],
+        bins=F.when(series == "run_energy", 20).otherwise(30),
+        cap_quantile=F.when(series.isin(*METHODS, power), 0.95).otherwise(0.99),
+    )
+
+
+def energy_densities(jobs: DataFrame, costliest: int = 8) -> DataFrame:
+    """A curve per energy column, and the outline of a violin for the job names of highest median energy."""
+
+    def costliest_names() -> DataFrame:
+        medians = quantiles(jobs, ["job_name"], ENERGY, {"median": 0.5})
+        return medians.orderBy(*largest_first("median", "job_name")).limit(costliest).select("job_name")
+
+    caps, names = concurrently(
+        jobs.sparkSession, [lambda: overall_quantiles(jobs, ENERGY_COLUMNS, 0.99), lambda: measure(costliest_names())]
+    )
+    limited = distributions.cap_columns(jobs, caps)
+    measures = limited.unpivot([], list(ENERGY_COLUMNS), "name", "x").withColumn("kind", F.lit("measure"))
+    violins = join_lookup(limited, names, ["job_name"], "semi").selectExpr(
+        "'job' as kind", "job_name as name", f"{ENERGY} as x"
+    )
+    is_violin = F.col("kind") == "job"
+    return distributions.density_curves(
+        measures.unionByName(violins),
+        ["kind", "name"],
+        points=F.when(is_violin, 100).otherwise(1000),
+        margin=F.when(is_violin, 0.0).otherwise(0.5),
+    )
+
+
+def energy_boxes(jobs: DataFrame) -> DataFrame:
+    """Boxes of each energy column, of energy and power per method, and of capped energy per category."""
+    energy, method = F.col(ENERGY), F.col("measurement_src")
+    is_known = method.isin(*METHODS)
+    plots = {
+        "method_energy": (method, F.when(is_known, energy)),
+        "method_power": (method, F.when(is_known, mean_power())),
+        "category_energy": (F.col("category"), capped(energy, overall_quantiles(jobs, [ENERGY], 0.99)[ENERGY])),
+    }
+    measures = jobs.unpivot([], list(ENERGY_COLUMNS), "label", "x").withColumn("plot", F.lit("measure"))
+    values = jobs.select(stack(["plot", "label", "x"], plots)).unionByName(measures)
+    return distributions.boxes(values, ["plot", "label"])
+
+
+def correlation_matrix(jobs: DataFrame) -> DataFrame:
+    """The lower triangle of the correlations between the job measures."""
+    return distributions.correlations(jobs, [(later, earlier) for earlier, later in combinations(JOB_MEASURES, 2)])
+
+
+def energy_duration_points(jobs: DataFrame, probability: float = 0.95) -> DataFrame:
+    """Each job's duration and energy, capped at a quantile of its category."""
+    caps = column_quantiles(jobs, ["category"], ["duration_s", ENERGY], probability)
+    return join_lookup(jobs, caps, ["category"]).selectExpr(
+        "id",
+        "category",
+        "least(duration_s, duration_s_quantile) as capped_duration_s",
+        f"least({ENERGY}, {ENERGY}_quantile) as capped_energy_j",
+    )

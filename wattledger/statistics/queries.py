@@ -1,0 +1,65 @@
+"""Distributions and tests over the usable jobs of a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattledger.schemas import ENERGY_COLUMNS, RUNS
+from wattledger.settings import REPORT_MONTH
+from wattledger.sources.tables import read_table, read_usable_jobs
+from wattledger.statistics import distributions, plots, two_sample
+
+
+def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lopsided and heavy-tailed each energy column is."""
+    return plots.energy_shapes(read_usable_jobs(spark, data_dir))
+
+
+def energy_histograms(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    """Histograms of the energy columns, of energy per method, of one month's power and of run energy."""
+    return plots.energy_histograms(read_usable_jobs(spark, data_dir), read_table(spark, data_dir, RUNS), month)
+
+
+def energy_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel densities of the energy columns and of the eight costliest job names."""
+    return plots.energy_densities(read_usable_jobs(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of box plots per energy column, measurement method and category."""
+    return plots.energy_boxes(read_usable_jobs(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How total energy, component energies and duration move together."""
+    return plots.correlation_matrix(read_usable_jobs(spark, data_dir))
+
+
+def energy_duration_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of a scatter plot of energy against duration, with each category's tail capped."""
+    return plots.energy_duration_points(read_usable_jobs(spark, data_dir))
+
+
+def approx_job_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick estimate of each job name's median and outlier caps, per energy column, without negative readings."""
+    readings = read_usable_jobs(spark, data_dir).unpivot("job_name", list(ENERGY_COLUMNS), "measure", "x")
+    wanted = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    return distributions.approximate_quantiles(readings.where("x >= 0"), ["job_name", "measure"], wanted)
+
+
+def measurement_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether process-based and eBPF meters report different energies."""
+    return two_sample.mann_whitney(read_usable_jobs(spark, data_dir))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's period: ``reference`` for the oldest four fifths, ``current`` for the rest."""
+    jobs = read_usable_jobs(spark, data_dir)
+    period = F.when(two_sample.among_oldest(jobs), "reference").otherwise("current")
+    return jobs.select("id", "date", period.alias("period"))
+
+
+def energy_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each energy column has drifted in the newest fifth of the jobs."""
+    return two_sample.energy_drift(read_usable_jobs(spark, data_dir))
