@@ -44,8 +44,8 @@ def clean_jobs(records: DataFrame, prefix: str = ORGANISATION_PREFIX) -> DataFra
             lambda: prepare_window(distinct, ["job_name"], RECORD_ORDER, _repair, MAX_CARRIED_GAP, MAX_CARRIED_GAP),
         ],
     )
-    first_records = repair(cap(distinct.table)).where("not is_repeat")
-    return fill_labels(filter_and_tag(first_records), prefix).select(*CLEAN_COLUMNS, *PROVENANCE)
+    first_records = repair(cap(fill_labels(distinct.table, prefix))).where("not is_repeat")
+    return filter_and_tag(first_records).select(*CLEAN_COLUMNS, *PROVENANCE)
 
 
 def fill_labels(records: DataFrame, prefix: str = ORGANISATION_PREFIX) -> DataFrame:

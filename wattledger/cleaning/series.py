@@ -58,32 +58,32 @@ def fill_gaps_over(rows: DataFrame, window: WindowSpec, columns: Sequence[str],
 
     A row of weight n stands for n consecutive copies and gets the value of the first of them.
     """
-    placed = rows.withColumns(
-        {
-            "_last": F.expr(f"sum({weight})").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_length": F.expr(f"sum({weight})").over(
-                window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    ).withColumn("_first", F.expr(f"_last - {weight} + 1"))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = F.expr(f"sum(double({weight}))")
+    placed = rows.withColumns({"_last": places.over(so_far), "_end": places.over(whole) + 1})
+    placed = placed.withColumn("_first", F.expr(f"_last - {weight} + 1"))
 
-    neighbours, filled = {}, {}
+    neighbours, spans, filled = {}, {}, {}
     for name in columns:
-        left, right = f"_left_{name}", f"_right_{name}"
-        for neighbour, function, edge in ((left, "lag", "_last"), (right, "lead", "_first")):
-            reading = f"if({name} is null, null, struct({name} as value, {edge} as at))"
-            neighbours[neighbour] = F.expr(f"{function}({reading}) ignore nulls").over(window)
-        gap = f"coalesce({right}.at, _length + 1) - {left}.at - 1"
-        slope = f"({right}.value - {left}.value) / ({right}.at - {left}.at)"
+        left, right, span = f"_left_{name}", f"_right_{name}", f"_span_{name}"
+        neighbours |= {
+            left: F.expr(f"last({name}) ignore nulls").over(so_far),
+            f"{left}_at": F.expr(f"last(nvl2({name}, _last, null)) ignore nulls").over(so_far),
+            right: F.expr(f"lead({name}) ignore nulls").over(window),
+            f"{right}_at": F.expr(f"lead(nvl2({name}, _first, null)) ignore nulls").over(window),
+        }
+        # The distance between the readings around a gap, which is one more than the length of the gap.
+        spans[span] = F.expr(f"coalesce({right}_at, _end) - {left}_at")
+        rise = f"coalesce(({right} - {left}) / {span} * (_first - {left}_at), 0)"
         filled[name] = F.expr(
             f"""case
                 when {name} is not null then {name}
-                when {gap} <= {MAX_INTERPOLATED_GAP} and {right} is not null
-                    then {left}.value + {slope} * (_first - {left}.at)
-                when {gap} <= {MAX_CARRIED_GAP} then {left}.value
+                when {span} <= {MAX_INTERPOLATED_GAP + 1} then {left} + {rise}
+                when {span} <= {MAX_CARRIED_GAP + 1} then {left}
             end"""
         )
-    return placed.withColumns(neighbours).withColumns(filled).select(*rows.columns)
+    return placed.withColumns(neighbours).withColumns(spans).withColumns(filled).select(*rows.columns)
 
 
 def zscore_outliers(

@@ -75,9 +75,9 @@ def short_repo_name(repo: Column, prefix: str = ORGANISATION_PREFIX) -> Column:
 
 def measurement_method(written: Column) -> Column:
     """``ebpf``, ``process`` or ``unknown``."""
-    spelling = F.lower(strip(written))
-    known = [F.when(spelling.isin(*spellings), method) for method, spellings in METHOD_SPELLINGS.items()]
-    return F.coalesce(*known, F.lit(UNKNOWN_METHOD))
+    pairs = [f"'{spelling}', '{method}'" for method, spellings in METHOD_SPELLINGS.items() for spelling in spellings]
+    known = F.try_element_at(F.expr(f"map({', '.join(pairs)})"), F.lower(strip(written)))
+    return F.coalesce(known, F.lit(UNKNOWN_METHOD))
 
 
 def stored_method() -> Column:

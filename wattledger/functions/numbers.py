@@ -25,10 +25,13 @@ def zero_if_missing(column: str) -> Column:
     return F.expr(f"if(abs({column}) < double('inf'), {column}, 0D)")
 
 
+def null_if_non_finite(column: str) -> Column:
+    return F.expr(f"if(abs({column}) < double('inf'), {column}, null)")
+
+
 def parse_number(cell: Column) -> Column:
-    """Read a finite decimal number written with a point or a comma; anything else gives null."""
-    value = F.replace(cell, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(cell.rlike(_DECIMAL) & is_finite(value), value)
+    """Read a decimal number written with a point or a comma; anything else gives null. It may overflow to infinity."""
+    return F.when(cell.rlike(_DECIMAL), F.replace(cell, F.lit(","), F.lit(".")).cast("double"))
 
 
 def capped(value: Column, cap: Column) -> Column:

@@ -181,8 +181,7 @@ def _copies_with_records(zone: RawZone) -> DataFrame:
 
 def _typed_records(zone: RawZone, site_config: DataFrame) -> DataFrame:
     """Dates are cut to whole seconds first, which also drops a zone suffix."""
-    cells = records.typed_cells(F.substring("date", 1, _LENGTH_TO_SECONDS))
-    typed = records.parse(zone).withColumns({**cells, "measurement": F.coalesce("measurement", "measurement_source")})
+    typed = records.with_types(records.parse(zone).withColumn("date", F.substring("date", 1, _LENGTH_TO_SECONDS)))
     dated = typed.withColumns({"year": F.year(utc_day()), "month": F.month(utc_day())})
     return with_arch(dated.withColumnsRenamed(_AS_CONVERTED), site_config)
 

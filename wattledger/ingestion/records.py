@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import parse_timestamp
+from wattledger.functions.dates import ANY_LAYOUT, parse_timestamp
 from wattledger.functions.labels import ingestion_category, ingestion_project, measurement_method
-from wattledger.functions.numbers import parse_number
+from wattledger.functions.numbers import null_if_non_finite, parse_number
 from wattledger.functions.text import header_names, is_well_quoted, last_positions, split_cells, strip
 from wattledger.ingestion.catalog import file_type, path_labels
 from wattledger.schemas import (
@@ -70,22 +70,25 @@ def parse(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES) -> DataFrame
     return lines.withColumns(cells).drop("line", "_cells", "_positions")
 
 
-def typed_cells(date: Column) -> dict[str, Column]:
-    """The date, the numbers and the method of a parsed record; whatever cannot be read is null."""
-    numbers = {name: parse_number(F.col(name)) for name in NUMBER_CELLS}
-    return {
-        **numbers,
-        "samples": numbers["samples"].try_cast("int"),
-        "date": parse_timestamp(date),
-        "measurement_src": measurement_method(F.coalesce("measurement", "measurement_source")),
-        "job_name": F.coalesce("history_job", "job_name"),
-    }
+def with_types(parsed: DataFrame, date_layout: str = ANY_LAYOUT) -> DataFrame:
+    """Type the date and the numbers, null where they cannot be read, and settle the job and the method."""
+    # One loop over the numbers keeps the generated code short enough for the JVM to compile it.
+    read = parsed.withColumn("_numbers", F.transform(F.array(*NUMBER_CELLS), parse_number))
+    typed = read.withColumns(
+        {
+            **{name: null_if_non_finite(f"_numbers[{index}]") for index, name in enumerate(NUMBER_CELLS)},
+            "samples": F.expr(f"try_cast(_numbers[{NUMBER_CELLS.index('samples')}] as int)"),
+            "date": parse_timestamp(F.col("date"), date_layout),
+            "measurement": F.coalesce("measurement", "measurement_source"),
+            "job_name": F.coalesce("history_job", "job_name"),
+        }
+    )
+    return typed.withColumn("measurement_src", measurement_method(F.col("measurement"))).drop("_numbers")
 
 
 def normalize(parsed: DataFrame, prefix: str = ORGANISATION_PREFIX) -> DataFrame:
     """Type parsed records for storage: missing numbers are 0, missing labels are '' or inferred."""
-    typed = parsed.withColumns(typed_cells(F.col("date")))
-    complete = typed.fillna({**dict.fromkeys(NUMBER_CELLS, 0), **dict.fromkeys(LABEL_CELLS, "")})
+    complete = with_types(parsed).fillna({**dict.fromkeys(NUMBER_CELLS, 0), **dict.fromkeys(LABEL_CELLS, "")})
     repo = F.col("repo_name")
     return complete.withColumns(
         {

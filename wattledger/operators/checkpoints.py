@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 
 @dataclass(frozen=True)
@@ -18,9 +18,17 @@ class Measured:
 
     table: DataFrame
     rows: int
-    size_bytes: int
+    column_bytes: dict[str, int]
     metrics: dict[str, Any]
 
+    @property
+    def size_bytes(self) -> int:
+        return sum(self.column_bytes.values())
+
+    def select(self, *columns: str) -> Measured:
+        sizes = {column: self.column_bytes[column] for column in columns}
+        return Measured(self.table.select(*columns), self.rows, sizes, self.metrics)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -56,21 +64,25 @@ def pin_columnar(df: DataFrame) -> DataFrame:
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Pin ``df`` and take its row count, size and further aggregates in the same pass."""
-    row_bytes = " + ".join(_field_bytes(field) for field in df.schema)
+    sizes = {field.name: _size_expression(f"`{field.name}`", field.dataType) for field in df.schema}
     observation = Observation()
     table = pin(
         df.observe(
             observation,
-            F.expr("count(*) as rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) as size_bytes"),
+            F.expr("count(*) as _rows"),
+            *[F.expr(f"sum({size}) as `_bytes_{name}`") for name, size in sizes.items()],
             *[metric.alias(name) for name, metric in metrics.items()],
         )
     )
-    observed = dict(observation.get)
-    return Measured(table, observed.pop("rows"), observed.pop("size_bytes"), observed)
-
-
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, StructType, ArrayType)):
-        return f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
-    return "8L"
+    seen = observation.get
+    column_bytes = {name: seen[f"_bytes_{name}"] or 0 for name in sizes}
+    return Measured(table, seen["_rows"], column_bytes, {name: seen[name] for name in metrics})
+
+
+def _size_expression(value: str, kind: DataType) -> str:
+    """About how many bytes a value takes in a row: a slot of eight, plus its content if that varies."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *[_size_expression(f"{value}.`{field.name}`", field.dataType) for field in kind]])
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return f"8L + coalesce(octet_length(string({value})), 0)"
+    return "8"

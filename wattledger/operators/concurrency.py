@@ -11,11 +11,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_MAX_CONCURRENT_JOBS = 12
 
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 12) -> list[T]:
     """Run the actions in the caller's job group and return their results in order."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

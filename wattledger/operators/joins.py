@@ -26,6 +26,10 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
+def fits_broadcast(measured: Measured) -> bool:
+    return measured.size_bytes <= BROADCAST_BYTES.get(measured.table.sparkSession)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame | Measured,
@@ -51,12 +55,11 @@ def prepare_lookup(
     tasks, each of which gets a copy of that key's lookup rows. ``how`` is ``left``, ``inner``,
     ``semi`` or ``anti``.
     """
-    spark = facts.sparkSession
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.size_bytes <= BROADCAST_BYTES.get(spark):
+    if fits_broadcast(measured):
         return lambda df: join_on(df, F.broadcast(measured.table), keys, how, condition)
 
-    salts = task_count(spark)
+    salts = task_count(facts.sparkSession)
     is_hot = _is_frequent_key(facts, keys, share=1 / min(2 * salts, _MAX_HOT_KEYS))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = measured.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")

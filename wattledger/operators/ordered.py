@@ -74,7 +74,7 @@ def prepare_window(
 
     def apply(rows: DataFrame) -> DataFrame:
         # Each cut has three marks: where its overlap begins, the cut itself, and where the overlap ends.
-        marked = rows.withColumn("_marks", cuts.marks_passed)
+        marked = cuts.count_passed(rows, "_marks")
         padded = marked.withColumn(_SLICE, F.expr("explode(sequence(_marks div 3, (_marks + 2) div 3))"))
         computed = compute(padded, _window([*by, _SLICE], order))
         return computed.where(f"{_SLICE} = (_marks + 1) div 3").drop("_marks", _SLICE)
@@ -129,23 +129,29 @@ def among_first(df: DataFrame, order: Sequence[str], how_many: Callable[[int], i
         return F.lit(False)
 
     key = sort_key(df, order)
-    candidates = df
+    key_type = _type_of(df, key)
+    candidates = df.select(key.alias("key"))
     if cuts := _Cuts.sample(df, rows, order):
-        sliced = df.withColumn(_SLICE, cuts.marks_passed)
-        for number, size in sorted(sliced.groupBy(_SLICE).count().collect()):
-            if remaining <= size:
-                candidates = sliced.where(F.col(_SLICE) == number)
-                break
-            remaining -= size
-    (last,) = _keys_at(candidates.select(key.alias("key")), f"position = {remaining - 1}").values()
-    return key <= F.from_json(F.lit(last), _type_of(df, key))
+        sizes = dict(cuts.count_passed(df, _SLICE).groupBy(_SLICE).count().collect())
+        number = 0
+        while remaining > sizes.get(number, 0):
+            remaining -= sizes.get(number, 0)
+            number += 1
+        if number > 0:
+            candidates = candidates.where(F.col("key") >= _literal(cuts.marks[number - 1], key_type))
+        if number < len(cuts.marks):
+            candidates = candidates.where(F.col("key") < _literal(cuts.marks[number], key_type))
+    (last,) = _keys_at(candidates, f"position = {remaining - 1}").values()
+    return key <= _literal(last, key_type)
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Marks in the sort order of a table. ``marks_passed`` counts those at or before a row."""
+    """Marks in the sort order of a table: ascending values of ``key``, as JSON."""
 
-    marks_passed: Column
+    key: Column
+    key_type: str
+    marks: Sequence[str]
 
     @staticmethod
     def sample(df: DataFrame, rows: int, order: Sequence[str], offsets: Sequence[int] = (0,)) -> _Cuts | None:
@@ -157,30 +163,29 @@ class _Cuts:
             return None
 
         key = sort_key(df, order)
-        sample = df.select(key.alias("key")).sample(slices * stride / rows, seed=0)
+        sample = df.select(*order).sample(slices * stride / rows, seed=0).select(key.alias("key"))
         residues = ", ".join(str(offset % stride) for offset in offsets)
         sampled = _keys_at(sample, f"position % {stride} in ({residues})")
         cuts = [at for at in sorted(sampled) if at > 0 and at % stride == 0 and at + offsets[-1] in sampled]
         marks = [sampled[at + offset] for at in cuts for offset in offsets]
-        if not marks:
-            return None
-
-        literal = F.from_json(F.lit(f"[{','.join(marks)}]"), f"array<{_type_of(df, key)}>")
-        return _Cuts(_binary_search(literal, len(marks), key))
-
+        return _Cuts(key, _type_of(df, key), marks) if marks else None
 
-def _binary_search(ascending: Column, length: int, key: Column) -> Column:
-    """The number of elements of a sorted array that are at most ``key``."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+    def count_passed(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of marks at or before each row.
 
-    def search(sought: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(ascending, found + step) <= sought, found + step).otherwise(found)
+        This is a binary search with one projection per step, which keeps it in generated code.
+        Each step holds only the marks that it can be asked about.
+        """
+        searched = df.withColumns({"_sought": self.key, name: F.lit(0)})
+        for bit in reversed(range(len(self.marks).bit_length())):
+            pivots = _literal(f"[{','.join(self.marks[2**bit - 1 :: 2 ** (bit + 1)])}]", f"array<{self.key_type}>")
+            is_past = F.when(F.get(pivots, name) <= F.col("_sought"), 1).otherwise(0)
+            searched = searched.withColumn(name, 2 * F.col(name) + is_past)
+        return searched.drop("_sought")
 
-        return F.aggregate(steps, F.lit(0), advance)
 
-    # Passing the key through a one-element array builds it once per row instead of once per step.
-    return F.transform(F.array(key), search)[0]
+def _literal(json: str, ddl_type: str) -> Column:
+    return F.from_json(F.lit(json), ddl_type)
 
 
 def _keys_at(keys: DataFrame, wanted: str) -> dict[int, str]:
@@ -193,7 +198,7 @@ def _with_earlier_slices(
     df: DataFrame, by: Sequence[str], cuts: _Cuts, per_slice: Mapping[str, Column], combine: Callable[[str], Column]
 ) -> DataFrame:
     """Give each row its slice and the combined aggregates of its group's earlier slices, null if none."""
-    sliced = df.withColumn(_SLICE, cuts.marks_passed)
+    sliced = cuts.count_passed(df, _SLICE)
     slices = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -49,9 +49,10 @@ class RawZone:
     def from_table(raw_files: DataFrame) -> RawZone:
         """From rows of ``FILE_COLUMNS`` and ``content``, the whole text or null."""
         files = raw_files.select(*FILE_COLUMNS, F.md5("content").alias("checksum"))
+        unix_text = F.replace(F.concat("content", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
         blocks = (
             raw_files.where("content is not null")
-            .select(*FILE_COLUMNS, F.split("content", r"\r?\n|\r\z").alias("all_lines"))
+            .select(*FILE_COLUMNS, F.split(unix_text, "\n").alias("all_lines"))
             .withColumn("header", F.expr("get(array_remove(all_lines, ''), 0)"))
             .selectExpr(
                 *FILE_COLUMNS,
@@ -79,9 +80,7 @@ class RawZone:
         """
         identity = _identity(collected_at or datetime.now(UTC))
         limit = WHOLE_FILE_BYTES.get(spark)
-        scan = spark.read.load(
-            list(folders), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names, **_KEEP_GOING
-        )
+        scan = _list_files(spark, folders, names)
         csv_files = scan.where(F.col("_metadata.file_name").endswith(".csv"))
         located = csv_files.withColumn("location", _without_scheme(F.col("path")))
         text = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
@@ -132,6 +131,18 @@ def cycle_folders(spark: SparkSession, root: str) -> dict[datetime, str]:
     return dict(sorted((datetime.fromisoformat(name.removeprefix(CYCLE_PREFIX)), f"{root}/{name}") for name in names))
 
 
+def _list_files(spark: SparkSession, folders: Sequence[str], names: str) -> DataFrame:
+    """Left alone, Spark lists with a task per folder, and the raw zone has a folder for every few files."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), task_count(spark)))
+    try:
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names, **_KEEP_GOING)
+        return reader.load(list(folders))
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def _read_in_splits(spark: SparkSession, paths: Sequence[str], identity: Sequence[Column]) -> RawZone:
     """Read files of any size with the text source.
 
