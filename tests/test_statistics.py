@@ -1,0 +1,87 @@
+"""The statistics that SQL cannot state, against brute force in NumPy."""
+
+import math
+
+import numpy as np
+import pytest
+
+from tests.support.tables import frame, job, rows_of
+from wattledger.schemas import ENERGY, ENERGY_COLUMNS, JOBS
+from wattledger.sources.tables import read_usable_jobs
+from wattledger.statistics import plots, queries, two_sample
+
+
+def by_method(spark, process, ebpf):
+    measured = [("process", energy) for energy in process] + [("ebpf", energy) for energy in ebpf]
+    return frame(spark, JOBS, [job(n, energy, measurement_src=method) for n, (method, energy) in enumerate(measured)])
+
+
+def test_rank_test_against_counting_all_pairs(spark, any_data_dir):
+    jobs = read_usable_jobs(spark, any_data_dir).toPandas()
+    results = rows_of(queries.measurement_rank_test(spark, any_data_dir))
+    assert len(results) == (0 if jobs.empty else 1)
+
+    for result in results:
+        a, b = (jobs[ENERGY][jobs.measurement_src == method].to_numpy() for method in ("process", "ebpf"))
+        u = (a[:, None] > b).sum() + (a[:, None] == b).sum() / 2
+        n, ties = len(a) + len(b), np.unique(np.concatenate([a, b]), return_counts=True)[1]
+        variance = len(a) * len(b) / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1)))
+        z = (abs(u - len(a) * len(b) / 2) - 0.5) / math.sqrt(variance)
+        p = min(1, math.erfc(z / math.sqrt(2)))
+        assert list(result.values()) == pytest.approx([len(a), len(b), u, z, p, p < 0.05], rel=1e-9, abs=0)
+
+
+def test_rank_test_of_tiny_and_of_constant_groups(spark):
+    assert two_sample.mann_whitney(by_method(spark, range(5), range(9))).isEmpty()
+    (constant,) = rows_of(two_sample.mann_whitney(by_method(spark, [1] * 6, [1] * 6)))
+    assert (constant["u"], constant["z"], constant["p_value"], constant["significant"]) == (18, None, 1, False)
+
+
+def test_a_shift_in_the_newest_jobs_is_drift(spark):
+    jobs = frame(spark, JOBS, [job(n, n % 10 + (100 if n >= 80 else 0)) for n in range(100)])
+    (drifted,) = rows_of(two_sample.energy_drift(jobs).where("drifted"))
+    assert (drifted["measure"], drifted["n_current"], drifted["ks_stat"]) == (ENERGY, 20, 1)
+    assert two_sample.energy_drift(jobs.where("id = 0")).isEmpty()
+
+
+def test_shape_is_bias_corrected_and_skips_constants(spark):
+    (shape,) = rows_of(plots.energy_shapes(by_method(spark, [1, 2, 3, 4, 100], [])))
+    assert (shape["skewness"], shape["kurtosis"]) == pytest.approx((2.2324, 4.9869), abs=1e-4)
+    (short,) = rows_of(plots.energy_shapes(by_method(spark, [1, 2], [])))
+    assert (short["skewness"], short["kurtosis"], short["shape"]) == (None, None, None)
+
+
+def test_densities_against_the_exact_kernel_sum(spark, any_data_dir):
+    jobs = read_usable_jobs(spark, any_data_dir).toPandas()
+    capped = {name: jobs[name].clip(upper=jobs[name].quantile(0.99)) for name in ENERGY_COLUMNS}
+    costliest = jobs.groupby("job_name")[ENERGY].median().sort_values(ascending=False, kind="stable").index[:8]
+    series = {("measure", name): values for name, values in capped.items()}
+    series |= {("job", name): capped[ENERGY][jobs.job_name == name] for name in costliest}
+
+    curves = queries.energy_density_curves(spark, any_data_dir).orderBy("point").toPandas().groupby(["kind", "name"])
+
+    assert {key for key, _ in curves} == {key for key, values in series.items() if values.nunique() > 1}
+    for (kind, name), curve in curves:
+        values = series[kind, name].to_numpy()
+        margin, points = (np.ptp(values) / 2, 1000) if kind == "measure" else (0, 100)
+        x = np.linspace(values.min() - margin, values.max() + margin, points)
+        bandwidth = values.std(ddof=1) * len(values) ** -0.2
+        exact = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * math.sqrt(math.tau))
+        np.testing.assert_allclose(curve["x"], x, atol=1e-9 * np.ptp(values))
+        np.testing.assert_allclose(curve["bandwidth"], bandwidth)
+        np.testing.assert_allclose(curve["density"], exact, atol=1e-3 * exact.max())
+
+
+def test_approximate_quantiles_are_within_their_rank_error(spark, any_data_dir):
+    jobs = read_usable_jobs(spark, any_data_dir).toPandas()
+    readings = jobs.melt("job_name", list(ENERGY_COLUMNS)).query("value >= 0").groupby(["job_name", "variable"])
+    series = {key: np.sort(group["value"]) for key, group in readings}
+
+    estimates = rows_of(queries.approx_job_quantiles(spark, any_data_dir))
+
+    assert {(row["job_name"], row["measure"]): row["n"] for row in estimates} == {k: len(v) for k, v in series.items()}
+    for row in estimates:
+        values, n = series[row["job_name"], row["measure"]], row["n"]
+        for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            lowest, highest = np.clip([math.floor((q - 0.001) * n), math.ceil((q + 0.001) * n) + 1], 1, n)
+            assert values[lowest - 1] <= row[name] <= values[highest - 1]

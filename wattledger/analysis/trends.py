@@ -42,7 +42,7 @@ def compare_months(jobs: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def month_breakdown(jobs: DataFrame, month: str, repositories: int = 8) -> DataFrame:
-    """One month's energy in total, per day (idle days included), per trigger, per category and for the top repositories."""
+    """One month's energy in total, per day (idle days too), trigger and category, and of the top repositories."""
     sections = {
         "total": F.lit(month),
         "day": utc_day().cast("string"),

@@ -29,7 +29,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many negative values, outliers and meter drop-outs remain in each measure after cleaning."""
-    return reports.anomaly_report(pin(clean_jobs(spark, data_dir).select("job_name", *jobs.RECORD_ORDER, *JOB_MEASURES)))
+    histories = clean_jobs(spark, data_dir).select("job_name", *jobs.RECORD_ORDER, *JOB_MEASURES)
+    return reports.anomaly_report(pin(histories))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def curate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run and publish the whole analysis."""
-    analysis_run.run_analysis(_job_records(spark, args), args.output).read("summary").show(vertical=True, truncate=False)
+    published = analysis_run.run_analysis(_job_records(spark, args), args.output)
+    published.read("summary").show(vertical=True, truncate=False)
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
         "jdbc_url": {"help": "JDBC URL of the database"},
         "rollup": {"choices": list(_ROLLUPS)},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-        "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time, UTC if it has no zone"},
+        "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time, by default in UTC"},
         "every": {"help": "keep polling at this interval, such as '5 minutes'; without it, catch up and stop"},
         "co2": {"type": float, "default": CO2_GRAMS_PER_JOULE, "help": "grams of CO2 per joule"},
         "compact": {"action": "store_true", "help": "also rewrite the lake without replaced rows"},

@@ -8,7 +8,8 @@ _SAVINGS = """sum(e) AS baseline_j, sum(abs(reward)) AS cost_j,
 
 
 def _bin(column: str, bins: int) -> str:
-    edges = [f"(SELECT list_sort(list({column}))[{k} * (count(*) - 1) // {bins} + 1] FROM lagged)" for k in range(1, bins)]
+    positions = [f"{k} * (count(*) - 1) // {bins} + 1" for k in range(1, bins)]
+    edges = [f"(SELECT list_sort(list({column}))[{position}] FROM lagged)" for position in positions]
     return " + ".join(f"({edge} < {column})::INTEGER" for edge in edges)
 
 

@@ -71,7 +71,8 @@ class LearnedPolicy:
         total = sum(weights.values())
         probabilities = [(weights[action] / total).alias(f"p_{name}") for action, name in ACTIONS.items()]
         advised = self.model.transform(_with_traits(states)).select(*states.columns, *probabilities)
-        return advised.withColumn("action", first_largest({action: F.col(f"p_{name}") for action, name in ACTIONS.items()}))
+        most_probable = first_largest({action: F.col(f"p_{name}") for action, name in ACTIONS.items()})
+        return advised.withColumn("action", most_probable)
 
 
 def _with_traits(states: DataFrame) -> DataFrame:

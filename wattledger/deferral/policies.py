@@ -99,7 +99,8 @@ def compare_policies(totals: DataFrame) -> DataFrame:
     """The three constant policies and the greedy one under each reward model, with the one that saves most marked."""
     policies = {**{name: F.lit(action) for action, name in ACTIONS.items()}, "greedy": F.col("best_action")}
     costs = totals.groupBy("reward_model").agg(
-        F.sum("baseline_j").alias("baseline_j"), *[F.sum(_cost_of(action)).alias(name) for name, action in policies.items()]
+        F.sum("baseline_j").alias("baseline_j"),
+        *[F.sum(_cost_of(action)).alias(name) for name, action in policies.items()],
     )
     winner = first_largest({name: _savings(F.col(name)) for name in policies}, _TIE_TOLERANCE)
     long_form = costs.withColumn("winner", winner).unpivot(

@@ -38,7 +38,8 @@ def off_peak_reward(delay: int) -> Column:
     if delay == 0:
         return -energy
     at_night = ((F.col("hour") + delay) % 24).isin(*OFF_PEAK_HOURS)
-    return F.when(at_night, OFF_PEAK_BONUS - energy * (1 - OFF_PEAK_DISCOUNT * delay)).otherwise(DEFERRAL_BONUS - energy)
+    discounted = energy * (1 - OFF_PEAK_DISCOUNT * delay)
+    return F.when(at_night, OFF_PEAK_BONUS - discounted).otherwise(DEFERRAL_BONUS - energy)
 
 
 def flat_reward(delay: int) -> Column:
@@ -93,4 +94,8 @@ def _bin_edges(unbinned: DataFrame) -> dict[str, list[float]]:
     fractions = {(k, BIN_COUNTS[name]) for name in _QUANTILE_BINS for k in range(1, BIN_COUNTS[name])}
     positions = {f"edge_{k}_{bins}": F.expr(f"{k} * (n - 1) div {bins}") for k, bins in sorted(fractions)}
     found = values_at(unbinned.unpivot([], list(_QUANTILE_BINS), "name", "x"), ["name"], "x", positions).collect()
-    return {row.name: [row[f"edge_{k}_{BIN_COUNTS[row.name]}"] for k in range(1, BIN_COUNTS[row.name])] for row in found}
+    edges = {}
+    for row in found:
+        bins = BIN_COUNTS[row.name]
+        edges[row.name] = [row[f"edge_{k}_{bins}"] for k in range(1, bins)]
+    return edges

@@ -5,7 +5,8 @@ from wattledger.sources.duckdb_sql import WITH_USABLE
 
 _ROLLING = [(name, rows) for name in ("total_energy_j", "cpu_j", "ram_j") for rows in (3, 7)]
 
-RATIO_COLUMNS = f"""energy_per_second, log_energy, sqrt_energy, {", ".join(f"{name}_ratio" for name in COMPONENT_COLUMNS)},
+RATIO_COLUMNS = f"""energy_per_second, log_energy, sqrt_energy,
+    {", ".join(f"{name}_ratio" for name in COMPONENT_COLUMNS)},
     cpu_ram_ratio, gpu_total_ratio, is_zero_energy, is_heavy_job, is_manual"""
 HISTORY_COLUMNS = f"""{", ".join(f"{name}_roll{rows}_mean, {name}_roll{rows}_std" for name, rows in _ROLLING)},
     total_energy_lag1, total_energy_lag2"""

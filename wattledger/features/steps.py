@@ -113,7 +113,11 @@ def run_position(jobs: DataFrame, order: Sequence[str] = ("job_name", *HISTORY_O
         jobs,
         "pipeline_id",
         {"_jobs": F.count("*"), "_first": F.min_by("id", place), "_last": F.max_by("id", place)},
-        {"pipeline_job_count": F.col("_jobs"), "is_first_job": F.expr("id = _first"), "is_last_job": F.expr("id = _last")},
+        {
+            "pipeline_job_count": F.col("_jobs"),
+            "is_first_job": F.expr("id = _first"),
+            "is_last_job": F.expr("id = _last"),
+        },
     )
 
 

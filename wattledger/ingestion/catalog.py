@@ -30,11 +30,9 @@ def is_csv() -> Column:
 
 def file_type() -> Column:
     """``master``, ``granularity``, ``pipeline`` or ``unknown``."""
-    cases = " ".join(
-        f"when substring_index(path, '/', -1) like '{glob.replace('_', '!_').replace('*', '%')}' escape '!' then '{kind}'"
-        for kind, glob in FILE_NAMES.items()
-    )
-    return F.expr(f"case {cases} else '{UNKNOWN}' end")
+    name = F.substring_index("path", "/", -1)
+    matches = [F.when(name.like(glob.replace("_", r"\_").replace("*", "%")), kind) for kind, glob in FILE_NAMES.items()]
+    return F.coalesce(*matches, F.lit(UNKNOWN))
 
 
 def path_labels() -> dict[str, Column]:

@@ -39,7 +39,7 @@ WITH named AS (
     FROM named
 ), files AS (
     SELECT file_id, path, file_type, site, coalesce(arch, 'x86_64') AS arch,
-        CASE WHEN len(words) = 1 THEN words[1] WHEN len(words) > 1 THEN array_to_string(words[:-2], '_') END AS job_name,
+        CASE WHEN len(words) > 1 THEN array_to_string(words[:-2], '_') ELSE words[1] END AS job_name,
         CASE WHEN len(words) = 1 THEN 'unknown' ELSE words[-1] END AS component,
         md5(content) AS checksum, collected_at, content
     FROM labelled LEFT JOIN site_config USING (site)

@@ -63,7 +63,7 @@ def jobs_from_raw_files(zone: RawZone, site_config: DataFrame) -> DataFrame:
     as_converted = {"path": "source_file", "collected_at": "converted_at"}
     copies = zone.files.select(*FILE_COLUMNS).where(file_type() == JOBS.file_type)
     newest = deduplicate(copies, ["path"], ["collected_at", "file_id"], "last")
-    typed = records.normalize(records.parse(zone.only(newest), [JOBS])).withColumn("measurement", F.col("measurement_src"))
+    typed = records.normalize(records.parse(zone.only(newest), [JOBS]))
     jobs = with_arch(typed, site_config).withColumnsRenamed(as_converted)
     return _with_record_ids(jobs, newest.withColumnsRenamed(as_converted))
 

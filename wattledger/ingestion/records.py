@@ -52,7 +52,9 @@ def record_lines(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES, balan
     header = F.col("header")
     blocks = blocks.withColumns({**path_labels(), "_names": F.when(is_well_quoted(header), header_names(header))})
     blocks = blocks.withColumn("_positions", last_positions(F.col("_names"), CELLS))
-    lines = blocks.selectExpr("* except (header, _names, lines)", "posexplode(nvl2(_names, lines, null)) as (_nth, line)")
+    lines = blocks.selectExpr(
+        "* except (header, _names, lines)", "posexplode(nvl2(_names, lines, null)) as (_nth, line)"
+    )
     return (
         lines.withColumn("line_no", F.expr("lines_before + _nth + 1"))
         .where(F.expr("line_no > header_line_no and line != ''") & is_well_quoted(F.col("line")))

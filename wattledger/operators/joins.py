@@ -13,6 +13,8 @@ from wattledger.settings import BROADCAST_BYTES, task_count
 Transform = Callable[[DataFrame], DataFrame]
 
 _MAX_HOT_KEYS = 2_000
+# Salts are hashed to tasks, and a handful would land unevenly.
+_MIN_SALTS = 256
 
 
 def join_on(
@@ -59,8 +61,9 @@ def prepare_lookup(
     if fits_broadcast(measured):
         return lambda df: join_on(df, F.broadcast(measured.table), keys, how, condition)
 
-    salts = task_count(facts.sparkSession)
-    is_hot = _is_frequent_key(facts, keys, share=1 / min(2 * salts, _MAX_HOT_KEYS))
+    tasks = task_count(facts.sparkSession)
+    salts = max(tasks, _MIN_SALTS)
+    is_hot = _is_frequent_key(facts, keys, share=1 / min(2 * tasks, _MAX_HOT_KEYS))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = measured.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
 

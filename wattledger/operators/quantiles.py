@@ -64,7 +64,8 @@ def values_at(
     nulls are left out. ``weight`` names a column that says how often its row counts.
     """
     sort_limit = QUANTILE_SORT_ROWS.get(df.sparkSession)
-    values = df.where(f"`{column}` is not null").selectExpr(*by, f"double(`{column}`) as _x", f"{weight or 1} as _weight")
+    present = df.where(F.col(column).isNotNull())
+    values = present.selectExpr(*by, f"double(`{column}`) as _x", f"{weight or 1} as _weight")
 
     ranks = F.array(*[rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)])
     spans = (

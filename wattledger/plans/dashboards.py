@@ -14,7 +14,7 @@ from wattledger.reporting import overview, repositories, views
 from wattledger.schemas import FACT_TABLES, INGESTION_LOG, LINEAGE
 from wattledger.sources import filesystem
 from wattledger.sources.tables import narrowed, read_table, read_tables
-from wattledger.sources.versions import VersionedFolder
+from wattledger.sources.versions import VersionedFolder, write_parquet
 
 Choice = str | Sequence[str] | None
 
@@ -31,7 +31,7 @@ def refresh_overview(
     category: Choice = None,
     repo: Choice = None,
 ) -> VersionedFolder:
-    """Publish each overview panel as a part of ``output``, for all jobs or those of some sites, categories or repositories."""
+    """Publish each overview panel as a part of ``output``, optionally for some sites, categories or repositories."""
     jobs, readings, runs = (
         narrowed(facts, site=site, category=category, repo_name=repo)
         for facts in read_tables(spark, data_dir, *FACT_TABLES)
@@ -74,7 +74,7 @@ def refresh_repositories(
     }
     dashboard = VersionedFolder(spark, output)
     with dashboard.publishing() as folder:
-        concurrently(spark, [partial(_write_by_repository, panel, f"{folder}/{name}") for name, panel in panels.items()])
+        concurrently(spark, [partial(_write_by_repository, df, f"{folder}/{name}") for name, df in panels.items()])
     return dashboard
 
 
@@ -104,3 +104,6 @@ def _write_by_repository(panel: DataFrame, folder: str) -> None:
     bucketed = panel.withColumn("repo_bucket", _bucket(F.col("repo_name"))).hint("rebalance", "repo_bucket")
     ordered = bucketed.sortWithinPartitions("repo_bucket", "repo_name")
     ordered.write.parquet(folder, partitionBy="repo_bucket", compression="zstd")
+    if not any(name.startswith("repo_bucket=") for name in filesystem.child_names(panel.sparkSession, folder)):
+        # A partitioned write of no rows leaves no file from which readers could learn the columns.
+        write_parquet(panel.limit(0), f"{folder}/repo_bucket=0")

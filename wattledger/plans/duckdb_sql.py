@@ -13,7 +13,8 @@ WITH recent AS (
     FROM ingestion_log WHERE run_at > TIMESTAMPTZ '2026-06-28'
 )
 SELECT metric, value, CASE WHEN value >= upper_edge THEN if(metric LIKE '%pct', 'green', 'red')
-    WHEN value >= lower_edge THEN 'yellow' WHEN value < lower_edge THEN if(metric LIKE '%pct', 'red', 'green') END AS status
+    WHEN value >= lower_edge THEN 'yellow'
+    WHEN value < lower_edge THEN if(metric LIKE '%pct', 'red', 'green') END AS status
 FROM (
     SELECT 'total_j' AS metric, sum(e) AS value, 10000 AS lower_edge, 50000 AS upper_edge FROM recent
     UNION ALL SELECT 'avg_j', avg(e), 100, 500 FROM recent

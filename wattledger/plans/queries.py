@@ -13,7 +13,7 @@ from wattledger.schemas import LAKE_JOBS
 from wattledger.settings import AS_OF
 from wattledger.sources.tables import read_table
 
-_DESCRIPTIVE_COLUMNS = ("commit_id", "project_name", "branch", "trigger", "arch", "measurement_src", "zero_suspect", "hour")
+_DESCRIPTIVE_COLUMNS = "commit_id project_name branch trigger arch measurement_src zero_suspect hour".split()
 
 
 def refresh_overview_dashboard(

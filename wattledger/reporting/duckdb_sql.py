@@ -73,7 +73,9 @@ FROM {VALID_JOBS} GROUP BY ALL"""
 WEEKLY_ENERGY_DELTA = f"""
 SELECT *, lag(total_j) OVER (ORDER BY week_start) AS prev_j, 100 * (total_j - prev_j) / nullif(prev_j, 0) AS delta_pct,
     CASE WHEN delta_pct >= 10 THEN 'red' WHEN delta_pct >= 0 THEN 'yellow' WHEN delta_pct < 0 THEN 'green' END AS status
-FROM (SELECT date_trunc('week', date)::DATE AS week_start, sum(total_energy_j) AS total_j FROM {VALID_JOBS} GROUP BY ALL)"""
+FROM (
+    SELECT date_trunc('week', date)::DATE AS week_start, sum(total_energy_j) AS total_j
+    FROM {VALID_JOBS} GROUP BY ALL)"""
 
 PUBLISH_REPORTING_VIEWS = " UNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({statement})"
@@ -152,7 +154,8 @@ FROM (
 QUALIFY position <= 20"""
 
 RECENT_CHANGES_PER_REPO = f"""{WITH_CHANGES}
-SELECT repo_name, row_number() OVER (PARTITION BY repo_name ORDER BY date DESC, site DESC, pipeline_id DESC) AS position,
+SELECT repo_name,
+    row_number() OVER (PARTITION BY repo_name ORDER BY date DESC, site DESC, pipeline_id DESC) AS position,
     commit_id, branch, date, delta_j, delta_pct, {RUN_STATUS} AS status
 FROM changes WHERE prev_j IS NOT NULL QUALIFY position <= 10"""
 
@@ -191,7 +194,8 @@ WITH r AS (
         USING (pipeline_id, site, job_name, date)
     GROUP BY ALL
 )
-SELECT pipeline_id, site, coalesce(r.n, 0) AS run_rows, coalesce(j.n, 0) AS job_rows, coalesce(c.n, 0) AS component_rows,
+SELECT pipeline_id, site,
+    coalesce(r.n, 0) AS run_rows, coalesce(j.n, 0) AS job_rows, coalesce(c.n, 0) AS component_rows,
     r.energy AS run_j, j.energy AS jobs_j, c.energy AS components_j,
     coalesce(j.alone, 0) AS jobs_without_components, coalesce(c.alone, 0) AS components_without_job
 FROM r FULL JOIN j USING (pipeline_id, site) FULL JOIN c USING (pipeline_id, site) WHERE pipeline_id != ''"""

@@ -13,7 +13,8 @@ def _finite(*columns: str) -> str:
 
 def long_form(table: str, columns: tuple[str, ...] = ENERGY_COLUMNS) -> str:
     """All rows of a table once per column, with that column's name as ``measure`` and its value as ``x``."""
-    return "(" + " UNION ALL ".join(f"SELECT *, '{name}' AS measure, {name} AS x FROM {table}" for name in columns) + ")"
+    parts = [f"SELECT *, '{name}' AS measure, {name} AS x FROM {table}" for name in columns]
+    return f"({' UNION ALL '.join(parts)})"
 
 
 def trimmed(text: str) -> str:
@@ -30,7 +31,8 @@ def method_of(written: str) -> str:
 COMPLETE_MEASURES = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} ELSE 0 END AS {name}" for name in JOB_MEASURES)
 
 VALID_JOBS = f"(SELECT * REPLACE ({_finite(*JOB_MEASURES)}) FROM energy_jobs WHERE is_valid)"
-VALID_READINGS = f"(SELECT * REPLACE ({_finite('avg_power_w', 'total_energy_j')}) FROM energy_granularity WHERE is_valid)"
+VALID_READINGS = f"""(
+    SELECT * REPLACE ({_finite("avg_power_w", "total_energy_j")}) FROM energy_granularity WHERE is_valid)"""
 VALID_RUNS = f"(SELECT * REPLACE ({_finite('total_pipeline_energy_j')}) FROM energy_runs WHERE is_valid)"
 
 WITH_USABLE = f"""

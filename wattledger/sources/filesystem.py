@@ -18,6 +18,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, target = resolve(spark, folder)
+    filesystem.mkdirs(target)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     filesystem, target = resolve(spark, path)

@@ -20,7 +20,7 @@ from wattledger.operators.checkpoints import measure, pin
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import join_lookup, prepare_lookup
 from wattledger.operators.ordered import running_totals
-from wattledger.settings import WHOLE_FILE_BYTES
+from wattledger.settings import WHOLE_FILE_BYTES, task_count
 from wattledger.sources import filesystem
 
 FILE_COLUMNS = ("file_id", "path", "collected_at")

@@ -30,7 +30,10 @@ _SKETCH_ACCURACY = 2_000
 def shapes(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis of each series that is not constant."""
     moments = values.groupBy(*by).agg(
-        F.expr("count(x) as n"), F.expr("skewness(x) as g1"), F.expr("kurtosis(x) as g2"), F.expr("min(x) < max(x) as varies")
+        F.expr("count(x) as n"),
+        F.expr("skewness(x) as g1"),
+        F.expr("kurtosis(x) as g2"),
+        F.expr("min(x) < max(x) as varies"),
     )
     corrected = moments.where("varies").selectExpr(
         *by,
@@ -47,7 +50,9 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int | Column, cap_qua
     ``bins`` and ``cap_quantile`` may be expressions over ``by``. Empty bins have a row, constant series none.
     """
     limits = measure(
-        quantiles(values, by, "x", {"low": 0.0, "high": cap_quantile}).where("low < high").withColumn("bins", F.lit(bins))
+        quantiles(values, by, "x", {"low": 0.0, "high": cap_quantile})
+        .where("low < high")
+        .withColumn("bins", F.lit(bins))
     )
     counts = (
         join_lookup(values.where("x is not null"), limits, by, "inner")
@@ -74,7 +79,7 @@ def density_curves(values: DataFrame, by: Sequence[str], points: int | Column, m
     """
     curves = measure(
         values.groupBy(*by)
-        .agg(F.expr("count(x) as n"), F.expr("min(x) as low"), F.expr("max(x) as high"), F.expr("stddev_samp(x) as spread"))
+        .agg(*map(F.expr, ["count(x) as n", "min(x) as low", "max(x) as high", "stddev_samp(x) as spread"]))
         .where("low < high")
         .withColumns({"points": F.lit(points), "margin": F.lit(margin) * F.expr("high - low")})
         .selectExpr(
