@@ -21,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("FATAL")

@@ -77,7 +77,13 @@ def test_the_saved_policy_advises_on_every_possible_state(spark, sample_dir, tot
     assert_same_rows(reloaded.advise(result.select(*STATE, "jobs")).toArrow(), result.toArrow())
 
 
+def test_the_learned_policy_saves_about_as_much_as_the_best_actions(spark, sample_dir, totals):
+    learned = column_of(queries.learned_policy_savings(spark, sample_dir), "savings_pct", "site")
+    assert learned == pytest.approx(column_of(policies.savings_by_site(totals), "savings_pct", "site"), abs=0.5)
+
+
 def test_learning_from_one_job_or_none(spark, empty_dir):
     one_state = policies.state_totals(job_states(frame(spark, JOBS, [job(1, 100.0)])))
     assert column_of(LearnedPolicy.fit(one_state).advise(one_state), "action") == [2]
     assert queries.learn_deferral_policy(spark, empty_dir).isEmpty()
+    assert queries.learned_policy_savings(spark, empty_dir).isEmpty()

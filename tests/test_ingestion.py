@@ -119,6 +119,18 @@ def test_ingestion_resumes_after_a_stop(spark, raw_root, sites, tmp_path, stop_a
     assert_fully_ingested(store)
 
 
+def test_an_unchanged_file_is_counted_without_being_parsed(spark, sites, tmp_path):
+    store, contents = Store(spark, str(tmp_path)), {JOB_FILE: HEADER + APRIL + UNDATED}
+    service.ingest(zone_of(spark, contents), store, sites)
+    again = zone_of(spark, contents, cycle=1)
+    service.ingest(RawZone(again.files, again.blocks.limit(0)), store, sites)
+
+    lineage = rows_of(store.read(LINEAGE), "recorded_at")
+    counts = [(row["rows_parsed"], row["rows_invalid"], row["rows_inserted"]) for row in lineage]
+    assert counts == [(2, 1, 2), (2, 1, 0)]
+    assert column_of(store.read(INGESTION_LOG), "rows_duplicate", "run_at") == [0, 2]
+
+
 def test_one_table_can_be_back_filled(spark, raw_root, sites, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     service.ingest_table_from_folder(raw_root, JOBS, store, sites)

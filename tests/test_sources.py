@@ -54,6 +54,17 @@ def test_the_store_keeps_the_first_row_of_a_key(spark, tmp_path, any_size):
     assert read_table(spark, store.root, JOBS).select("id").distinct().count() == 3
 
 
+def test_compaction_keeps_the_rows_and_their_keys(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for n in range(3):
+        store.insert_absent(JOBS, frame(spark, JOBS, [job(n)]))
+    store.compact(JOBS)
+    assert len(store.read(JOBS).inputFiles()) == 1
+
+    store.insert_absent(JOBS, frame(spark, JOBS, [job(2), job(3)]))
+    assert column_of(read_table(spark, store.root, JOBS), "pipeline_id") == ["0", "1", "2", "3"]
+
+
 def test_the_key_check_reads_only_key_columns_in_the_time_span(spark, sample_dir):
     plan = plan_of(absent_rows(frame(spark, JOBS, [job(1)]), read_table(spark, sample_dir, JOBS), JOBS.key))
     assert "GreaterThanOrEqual(date" in plan

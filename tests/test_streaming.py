@@ -10,6 +10,7 @@ from tests.support.sql_comparison import assert_same_rows, run_sql
 from tests.support.tables import arrow_table, awkward_tables, column_of, frame, job, rows_of
 from wattledger.ingestion import duckdb_sql as ingestion_sql
 from wattledger.ingestion import service
+from wattledger.ingestion.lake import Lake
 from wattledger.models.evaluation import recommend
 from wattledger.models.forest import EnergyModel, ForestSpec
 from wattledger.reporting import views
@@ -37,6 +38,12 @@ def deliver(spark, folder: Path, table, rows, schema=None):
     return read_inbox(spark, str(inbox), schema or table.schema, files_per_batch=1)
 
 
+def first_and_later_cycles():
+    files = awkward_tables()[RAW_FILES]
+    first = min(file["collected_at"] for file in files)
+    return [[file for file in files if (file["collected_at"] > first) == later] for later in (False, True)]
+
+
 def run_with_a_replay(spark, keep, stream, folder):
     with pytest.raises(StreamingQueryException):
         keep(stream, StoppingFolder(spark, f"{folder}/table"), f"{folder}/progress").awaitTermination()
@@ -84,9 +91,8 @@ def test_streamed_ingestion_equals_batch_ingestion(spark, awkward_dir, tmp_path)
         sites = read_table(spark, awkward_dir, SITE_CONFIG)
         feeds.ingest_files(stream, store, sites, f"{tmp_path}/progress").awaitTermination()
 
-    files, store = awkward_tables()[RAW_FILES], Store(spark, str(tmp_path / "store"), awkward_dir, FACT_TABLES)
-    first_cycle = min(file["collected_at"] for file in files)
-    early, late = ([file for file in files if (file["collected_at"] > first_cycle) == side] for side in (False, True))
+    store = Store(spark, str(tmp_path / "store"), awkward_dir, FACT_TABLES)
+    early, late = first_and_later_cycles()
 
     with pytest.raises(StreamingQueryException):
         ingest(deliver(spark, tmp_path, RAW_FILES, early), StoppingStore(**vars(store)))
@@ -98,6 +104,13 @@ def test_streamed_ingestion_equals_batch_ingestion(spark, awkward_dir, tmp_path)
     assert len(logged) == 2 and sum(logged) == sum(column_of(service.daily_additions(store), "added_rows"))
 
 
+def test_a_streamed_lake_equals_a_refreshed_one(spark, awkward_dir, tmp_path):
+    lake, sites = Lake(spark, str(tmp_path / "lake")), read_table(spark, awkward_dir, SITE_CONFIG)
+    for files in first_and_later_cycles():
+        feeds.refresh_lake(deliver(spark, tmp_path, RAW_FILES, files), lake, sites, f"{tmp_path}/p").awaitTermination()
+    assert_same_rows(lake.file_summary().toArrow(), run_sql(ingestion_sql.REFRESH_LAKE_INCREMENTALLY, awkward_dir))
+
+
 def test_each_row_is_scored_once_across_restarts(spark, tmp_path):
     jobs = [job(n, float(n), cpu_j=float(n)) for n in range(80)]
     rows = frame(spark, JOBS, jobs).select("id", ENERGY, "cpu_j")

@@ -52,11 +52,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def lake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert new and changed raw CSV files into the Parquet lake."""
-    target = Lake(spark, args.lake)
-    target.refresh(RawZone.from_folders(spark, [args.raw], args.now), Store(spark, args.data).read(SITE_CONFIG))
-    if args.compact:
-        for table in FACT_TABLES:
-            target.compact(table)
+    zone = RawZone.from_folders(spark, [args.raw], args.now)
+    Lake(spark, args.lake).refresh(zone, Store(spark, args.data).read(SITE_CONFIG))
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,6 +61,14 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.repair_store(Store(spark, args.data)).groupBy("table_name").count().show()
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the fact tables and, if one is given, of the lake."""
+    for table in FACT_TABLES:
+        Store(spark, args.data).compact(table)
+        if args.lake:
+            Lake(spark, args.lake).compact(table)
+
+
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the rows that a relational database lacks into it."""
     database = Database(spark, args.jdbc_url)
@@ -105,6 +110,12 @@ def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds.ingest_files(arriving, store, store.read(SITE_CONFIG), args.progress, args.every).awaitTermination()
 
 
+def stream_lake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert the copies of raw files that arrive, as Parquet rows, in an inbox."""
+    sites, arriving = Store(spark, args.data).read(SITE_CONFIG), read_inbox(spark, args.inbox, RAW_FILES.schema)
+    feeds.refresh_lake(arriving, Lake(spark, args.lake), sites, args.progress, args.every).awaitTermination()
+
+
 def stream_rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a dashboard table current while rows arrive in an inbox."""
     source, keep = _ROLLUPS[args.rollup]
@@ -148,20 +159,21 @@ def build_parser() -> argparse.ArgumentParser:
         "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time, by default in UTC"},
         "every": {"help": "keep polling at this interval, such as '5 minutes'; without it, catch up and stop"},
         "co2": {"type": float, "default": CO2_GRAMS_PER_JOULE, "help": "grams of CO2 per joule"},
-        "compact": {"action": "store_true", "help": "also rewrite the lake without replaced rows"},
         "force": {"action": "store_true", "help": "retrain even without drift"},
         **{label: {"nargs": "+", "help": f"only this {label}"} for label in ("site", "category", "repo")},
     }
     jobs = {
         ingest: "raw data --now",
-        lake: "raw data lake --now --compact",
+        lake: "raw data lake --now",
         repair: "data",
+        compact: "data --lake",
         sync: "data jdbc_url",
         refresh: "data output --now --co2 --site --category --repo",
         curate: "data output --lake --raw",
         analyze: "data output --lake --raw",
         retrain: "data models --force",
         stream_ingest: "inbox data progress --every",
+        stream_lake: "inbox data lake progress --every",
         stream_rollup: "rollup inbox output progress --every",
         stream_score: "inbox models output progress --every",
         query: "name data --now --output",

@@ -54,6 +54,13 @@ def learn_deferral_policy(spark: SparkSession, data_dir: str, output: str | None
     return policy.advise(states)
 
 
+def learned_policy_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the learned policy's most probable action would have saved, per site and overall."""
+    totals = _totals(spark, data_dir)
+    advice = None if totals.isEmpty() else LearnedPolicy.fit(totals).advise(totals.select(*STATE))
+    return policies.savings_by_site(totals, advice)
+
+
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_states(read_usable_jobs(spark, data_dir))
 

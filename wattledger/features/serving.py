@@ -72,8 +72,8 @@ def update_serving_table(
 ) -> None:
     """Bring the table of each job name's newest features to ``as_of``.
 
-    ``new_features`` need only hold the rows that the table has not been offered yet. A row that is
-    offered again replaces its stored version. Entries older than ``time_to_live`` expire.
+    ``new_features`` need only hold the rows that have arrived since the last update or are dated after
+    it. A row that is offered again replaces its stored version. Entries older than ``time_to_live`` expire.
     """
     candidates = new_features.withColumn("_is_new", F.lit(True))
     if serving.current():

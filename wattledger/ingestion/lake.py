@@ -44,6 +44,8 @@ _LAKE_ONLY = {
     "month": "int",
 }
 _AS_CONVERTED = {"path": "source_file", "collected_at": "converted_at"}
+_CONTENT = ["source_file", "checksum"]
+_COPY_ORDER = ("converted_at", "file_id")
 _LENGTH_TO_SECONDS = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -65,16 +67,18 @@ class Lake:
 
     def convert(self, zone: RawZone, site_config: DataFrame) -> None:
         """Make the lake hold the newest copy with records of each path in ``zone``."""
-        newest = deduplicate(_copies_with_records(zone), ["source_file"], ["converted_at", "file_id"], "last")
-        self._load(zone, newest.join(self.current_files(), ["source_file", "checksum"], "anti"), site_config)
+        copies = _having_records(zone.files.withColumnsRenamed(_AS_CONVERTED), zone)
+        newest = deduplicate(copies, ["source_file"], _COPY_ORDER, "last")
+        self._load(zone, newest.join(self.current_files(), _CONTENT, "anti"), site_config)
 
     def refresh(self, zone: RawZone, site_config: DataFrame) -> None:
         """Convert the copies whose path and content have never been converted.
 
         ``zone`` may hold several cycles; the result is that of taking them one by one.
         """
-        first = deduplicate(_copies_with_records(zone), ["source_file", "checksum"], ["converted_at", "file_id"])
-        self._load(zone, first.join(self.manifest(), ["source_file", "checksum"], "anti"), site_config)
+        first = deduplicate(zone.files.withColumnsRenamed(_AS_CONVERTED), _CONTENT, _COPY_ORDER)
+        unseen = measure(first.join(self.manifest(), _CONTENT, "anti"))
+        self._load(zone, _having_records(unseen.table, zone.only(unseen)), site_config)
 
     def manifest(self) -> DataFrame:
         """One row per conversion of a file."""
@@ -138,7 +142,7 @@ class Lake:
         if entries.rows == 0:
             return
         load_id = F.lit(uuid.uuid4().hex)
-        last = deduplicate(entries.table, ["source_file"], ["converted_at", "file_id"], "last")
+        last = deduplicate(entries.table, ["source_file"], _COPY_ORDER, "last")
         rows = pin(_typed_records(zone.only(last), site_config).withColumn("load_id", load_id))
 
         def write(table: FactTable) -> None:
@@ -174,9 +178,9 @@ def _columns(table: FactTable) -> dict[str, str]:
     return {**{name: kind for name, kind in table.types.items() if name not in _STORE_ONLY}, **_LAKE_ONLY}
 
 
-def _copies_with_records(zone: RawZone) -> DataFrame:
+def _having_records(copies: DataFrame, zone: RawZone) -> DataFrame:
     filled = records.record_lines(zone, balanced=False).select("file_id").distinct()
-    return zone.files.join(filled, "file_id", "semi").withColumnsRenamed(_AS_CONVERTED)
+    return copies.join(filled, "file_id", "semi")
 
 
 def _typed_records(zone: RawZone, site_config: DataFrame) -> DataFrame:

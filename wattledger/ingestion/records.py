@@ -22,7 +22,7 @@ from wattledger.schemas import (
     SUSPECT_DURATION_S,
     FactTable,
 )
-from wattledger.settings import ORGANISATION_PREFIX, task_count
+from wattledger.settings import ORGANISATION_PREFIX
 from wattledger.sources.raw_zone import RawZone
 
 LABEL_CELLS = ("pipeline_id", "commit_id", "repo_name", "project_name", "category", "branch", "trigger", "job_name")
@@ -48,7 +48,7 @@ def record_lines(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES, balan
     """
     blocks = zone.blocks.where(file_type().isin([table.file_type for table in tables]))
     if balanced:
-        blocks = blocks.repartition(task_count(zone.spark), "file_id", "lines_before")
+        blocks = blocks.repartition("file_id", "lines_before")
     header = F.col("header")
     blocks = blocks.withColumns({**path_labels(), "_names": F.when(is_well_quoted(header), header_names(header))})
     blocks = blocks.withColumn("_positions", last_positions(F.col("_names"), CELLS))

@@ -54,6 +54,11 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_models(_matrix(spark, data_dir))
 
 
+def forecast_job_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the newest jobs' energy could have been predicted before they ran."""
+    return evaluation.backtest_forecast(read_usable_jobs(spark, data_dir))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their share of the error that the forest removes."""
     matrix = _matrix(spark, data_dir)

@@ -18,7 +18,7 @@ from wattledger.operators.joins import join_lookup
 from wattledger.settings import QUANTILE_SORT_ROWS
 
 # Sixteen buckets per power of two. The shift keeps the smallest doubles on their own side of zero.
-_MAGNITUDE_BUCKET = "if(_x = 0, 0D, signum(_x) * (floor(log2(abs(_x)) * 16) + 20000))"
+_MAGNITUDE_BUCKET = "if(_x = 0, 0D, signum(_x) * (floor(log2(abs(_x)) * 16) + 20000D))"
 _BUCKETS_PER_SPAN = 16_384
 _HOLDS_RANK = "_below <= _rank and _rank < _below + _rows"
 
@@ -60,7 +60,7 @@ def values_at(
 ) -> DataFrame:
     """Per group, the values at zero-based positions in sorted order, interpolated between neighbours.
 
-    Positions are expressions over ``n``, the group's number of values. Values must be finite and
+    Positions are expressions over ``n``, the group's number of values. Values must not be NaN;
     nulls are left out. ``weight`` names a column that says how often its row counts.
     """
     sort_limit = QUANTILE_SORT_ROWS.get(df.sparkSession)
@@ -109,4 +109,4 @@ def _histogram(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
 def _interpolate(position: Column) -> Column:
     lower = F.max(F.when(F.col("_rank") == F.floor(position), F.col("_low")))
     upper = F.max(F.when(F.col("_rank") == F.ceil(position), F.col("_low")))
-    return lower + (upper - lower) * (position - F.floor(position))
+    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (position - F.floor(position)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.dates import instant
-from wattledger.operators.checkpoints import measure, pin
+from wattledger.operators.checkpoints import Measured, measure, pin
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import join_lookup, prepare_lookup
 from wattledger.operators.ordered import running_totals
@@ -108,15 +108,11 @@ class RawZone:
         )
         return RawZone(files, zone.blocks)
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.files.sparkSession
-
     def where(self, condition: Column) -> RawZone:
         """The copies that satisfy a condition on ``FILE_COLUMNS``."""
         return RawZone(self.files.where(condition), self.blocks.where(condition))
 
-    def only(self, copies: DataFrame) -> RawZone:
+    def only(self, copies: DataFrame | Measured) -> RawZone:
         """The copies whose ``file_id`` occurs in ``copies``."""
         keep = prepare_lookup(self.blocks, copies.select("file_id"), ["file_id"], "semi")
         return RawZone(keep(self.files), keep(self.blocks))

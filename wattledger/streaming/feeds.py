@@ -1,4 +1,4 @@
-"""Streams whose rows are stored as they pass: raw files into the store, feature rows into predictions."""
+"""Streams whose rows are stored as they pass: raw files into the store or the lake, features into scores."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.ingestion.lake import Lake
 from wattledger.ingestion.service import ingest
 from wattledger.models.evaluation import recommend
 from wattledger.models.forest import EnergyModel
@@ -31,6 +32,17 @@ def ingest_files(
     return start(raw_files.writeStream.foreachBatch(load), progress, every)
 
 
+def refresh_lake(
+    raw_files: DataFrame, lake: Lake, site_config: DataFrame, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Convert new and changed files as cycles arrive. The lake's manifest makes a replayed batch harmless."""
+
+    def convert(batch: DataFrame, batch_id: int) -> None:
+        lake.refresh(RawZone.from_table(batch), site_config)
+
+    return start(raw_files.writeStream.foreachBatch(convert), progress, every)
+
+
 def feature_row_schema(features: Sequence[str] = FEATURES) -> str:
     """The rows that ``score_jobs`` reads. The energy may be missing; it is only passed through."""
     return ", ".join(["id bigint", *[f"{name} double" for name in (ENERGY, *features)]])
