@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -19,17 +20,18 @@ def spark() -> Iterator[SparkSession]:
     """The session's zone is far from UTC and has daylight saving time, so any dependence on it shows."""
     config = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", config)
+    session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
+@contextmanager
+def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones: slices, salted joins, refined quantiles and split files."""
     limits = {
         settings.BROADCAST_BYTES.key: 0,
@@ -39,9 +41,17 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     }
     for key, value in limits.items():
         spark.conf.set(key, value)
-    yield
-    for key in limits:
-        spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with tiny_size_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -73,7 +73,7 @@ def test_the_saved_policy_advises_on_every_possible_state(spark, sample_dir, tot
     assert advised["jobs"].sum() == seen["jobs"].sum()
     assert share_of_gap_closed(advised.merge(seen)) > 0.9
 
-    reloaded = LearnedPolicy.load(VersionedFolder(spark, str(tmp_path)).path())
+    reloaded = LearnedPolicy.load(spark, VersionedFolder(spark, str(tmp_path)).path())
     assert_same_rows(reloaded.advise(result.select(*STATE, "jobs")).toArrow(), result.toArrow())
 
 

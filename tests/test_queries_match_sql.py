@@ -1,10 +1,13 @@
 """Every query that SQL can state is compared with that statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from tests.support.fixtures import tiny_size_limits
 from tests.support.plans import assert_no_product_or_python
 from tests.support.sql_comparison import assert_same_rows, run_sql
 from wattledger.cli import named_queries
@@ -18,9 +21,23 @@ def _statement(name, query):
 _STATED = {name: (query, sql) for name, query in named_queries().items() if (sql := _statement(name, query))}
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def outcomes(request, spark):
+    """The selected queries over one data folder, run side by side because each leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        query, statement = _STATED[name]
+        result = query(spark, data_dir)
+        return result, result.toArrow(), run_sql(statement, data_dir)
+
+    with tiny_size_limits(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", _STATED)
-def test_query_matches_its_sql(spark, any_data_dir, name):
-    query, statement = _STATED[name]
-    result = query(spark, any_data_dir)
+def test_query_matches_its_sql(outcomes, name):
+    result, rows, expected = outcomes[name].result()
     assert_no_product_or_python(result)
-    assert_same_rows(result.toArrow(), run_sql(statement, any_data_dir))
+    assert_same_rows(rows, expected)

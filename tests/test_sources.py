@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tests.support.sql_comparison import assert_same_rows
 from tests.support.tables import at, column_of, frame, job, rows_of, write_tables
 from wattledger.ingestion import records
 from wattledger.schemas import JOBS, RAW_FILES
-from wattledger.sources.database import Database
+from wattledger.sources.database import embedded_database
 from wattledger.sources.raw_zone import RawZone, cycle_folders
 from wattledger.sources.store import Store, absent_rows
 from wattledger.sources.tables import read_table, usable_jobs, valid_rows
@@ -122,10 +121,13 @@ def test_a_file_read_in_splits_parses_like_one_read_whole(spark, tmp_path, as_if
     assert records.parse(whole).count() == 2450
 
 
-def test_database_round_trip(spark):
-    """The database is Derby, embedded in the Spark process; it opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
+def test_database_round_trip(spark, database):
     jobs = [
         job(1, math.nan, branch=None, id=-(2**63)),
         job(1, 2.0, job_name="build ", branch="", id=2**63 - 1),

@@ -1,9 +1,10 @@
 """A scheduling policy that generalises to states in which no job has run yet.
 
 The history gives the reward of every action for every job, so nothing has to be explored. For each
-delay, a ridge regression learns its advantage over running now from the traits of a state. The
-policy is the softmax of those advantages, which is what a policy gradient with an entropy bonus
-converges to (Haarnoja et al., 2017). Training reads one weighted row per state, not the jobs.
+delay, a ridge regression learns its advantage over running now from the traits of a state. That
+estimate is the prior: it stands alone for an unseen state, and a state's own jobs outweigh it as
+they add up. The policy is the softmax of the advantages, which is what a policy gradient with an
+entropy bonus converges to (Haarnoja et al., 2017). Training reads one weighted row per state.
 """
 
 from __future__ import annotations
@@ -14,16 +15,20 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.deferral.states import ACTIONS
+from wattledger.deferral.states import ACTIONS, STATE
 from wattledger.functions.numbers import first_largest
 from wattledger.operators.checkpoints import pin
 from wattledger.operators.concurrency import concurrently
+from wattledger.operators.joins import join_lookup
+from wattledger.sources.versions import write_parquet
 
 # The difference in reward that makes one action e times as likely as another.
 TEMPERATURE = 0.2
+# How many jobs of a state the regression's estimate counts for.
+PRIOR_JOBS = 1.0
 
 # The hour decides whether deferring pays at all, and the other traits how much, so each is crossed with it.
 _TRAITS = {f"_hour_{name}": ("hour_bin", name) for name in ("load_bin", "lag1_bin", "site", "category")}
@@ -34,45 +39,58 @@ _DELAYS = [action for action in ACTIONS if action]
 
 @dataclass(frozen=True)
 class LearnedPolicy:
-    model: PipelineModel
+    """The regressions, and the ``evidence``: each seen state's jobs and observed advantages."""
+
+    prior: PipelineModel
+    evidence: DataFrame
 
     @staticmethod
     def fit(totals: DataFrame) -> LearnedPolicy:
         """Learn from ``state_totals`` of one reward model, which must have a row."""
+        observed = [f"reward_{delay} - reward_0 as _observed_{delay}" for delay in _DELAYS]
+        evidence = totals.selectExpr(*STATE, "jobs as _jobs", *observed)
         hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="_traits", numFeatures=_HASHED_FEATURES)
-        advantages = {f"_observed_{delay}": F.expr(f"reward_{delay} - reward_0") for delay in _DELAYS}
-        examples = pin(hasher.transform(_with_traits(totals)).withColumns(advantages))
+        examples = pin(hasher.transform(_with_traits(evidence)))
         regressions = [
             LinearRegression(
                 featuresCol="_traits",
                 labelCol=f"_observed_{delay}",
-                predictionCol=f"_advantage_{delay}",
-                weightCol="jobs",
+                predictionCol=f"_expected_{delay}",
+                weightCol="_jobs",
                 regParam=_RIDGE_PENALTY,
                 solver="normal",
             )
             for delay in _DELAYS
         ]
         fitted = concurrently(totals.sparkSession, [partial(regression.fit, examples) for regression in regressions])
-        return LearnedPolicy(PipelineModel([hasher, *fitted]))
+        return LearnedPolicy(PipelineModel([hasher, *fitted]), evidence)
 
     @staticmethod
-    def load(folder: str) -> LearnedPolicy:
-        return LearnedPolicy(PipelineModel.load(folder))
+    def load(spark: SparkSession, folder: str) -> LearnedPolicy:
+        return LearnedPolicy(PipelineModel.load(f"{folder}/prior"), spark.read.parquet(f"{folder}/evidence"))
 
     def save(self, folder: str) -> None:
-        self.model.save(folder)
+        self.prior.save(f"{folder}/prior")
+        write_parquet(self.evidence, f"{folder}/evidence")
 
     def advise(self, states: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
-        """Add the probability of each action, and the most probable ``action``."""
-        advantages = {action: F.col(f"_advantage_{action}") if action else F.lit(0.0) for action in ACTIONS}
+        """Add the probability of each action, and the most probable ``action``, to rows that have a ``STATE``."""
+        advantages = {action: _advantage(action) for action in ACTIONS}
         peak = F.greatest(*advantages.values())
         weights = {action: F.exp((advantage - peak) / temperature) for action, advantage in advantages.items()}
         total = sum(weights.values())
         probabilities = [(weights[action] / total).alias(f"p_{name}") for action, name in ACTIONS.items()]
-        advised = self.model.transform(_with_traits(states)).select(*states.columns, *probabilities)
+
+        informed = self.prior.transform(_with_traits(join_lookup(states, self.evidence, STATE)))
         most_probable = first_largest({action: F.col(f"p_{name}") for action, name in ACTIONS.items()})
-        return advised.withColumn("action", most_probable)
+        return informed.select(*states.columns, *probabilities).withColumn("action", most_probable)
+
+
+def _advantage(delay: int) -> Column:
+    if delay == 0:
+        return F.lit(0.0)
+    blended = f"(_jobs * _observed_{delay} + {PRIOR_JOBS}D * _expected_{delay}) / (_jobs + {PRIOR_JOBS}D)"
+    return F.expr(f"coalesce({blended}, _expected_{delay})")
 
 
 def _with_traits(states: DataFrame) -> DataFrame:

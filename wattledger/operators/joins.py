@@ -22,7 +22,9 @@ def join_on(
 ) -> DataFrame:
     """A null-safe equi-join that keeps the key columns of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    match = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    # Plain equality is cheaper, and means the same for a key that cannot be null.
+    equals = {key: "<=>" if left.schema[key].nullable and right.schema[key].nullable else "=" for key in keys}
+    match = F.expr(" and ".join(f"`{key}` {equals[key]} `{other}`" for key, other in renamed.items()))
     if condition is not None:
         match &= condition
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())

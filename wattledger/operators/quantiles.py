@@ -42,10 +42,11 @@ def column_quantiles(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], probability: float, weight: str | None = None
 ) -> DataFrame:
     """One row per group, with the quantile of each column as ``<column>_quantile``."""
-    values = df.unpivot([*by, *([weight] if weight else [])], list(columns), "_column", "_value")
+    kept = [*by, weight] if weight else by
+    values = df.select(*kept, F.posexplode(F.array(*columns)).alias("_column", "_value"))
     found = quantiles(values, [*by, "_column"], "_value", {"_quantile": probability}, weight)
     return found.groupBy(*by).agg(
-        *[F.expr(f"max(if(_column = '{column}', _quantile, null)) as {column}_quantile") for column in columns]
+        *[F.expr(f"max(if(_column = {n}, _quantile, null)) as {name}_quantile") for n, name in enumerate(columns)]
     )
 
 

@@ -1,4 +1,4 @@
-"""The shared row filters in DuckDB's SQL.
+"""The shared row filters and the database query in DuckDB's SQL.
 
 Each package has a ``duckdb_sql`` module that states its queries in plain SQL, with no regard for
 scale. The tests compare the Spark jobs with those statements.
@@ -41,3 +41,13 @@ WITH usable AS (
     FROM (SELECT * REPLACE ({COMPLETE_MEASURES}) FROM energy_jobs WHERE is_valid)
     WHERE total_energy_j >= 0 AND total_energy_j < 1000000
 )"""
+
+# What comes back from the database must equal the same summary of what went in.
+SYNC_DATABASE_TABLES = f"""
+SELECT table_name, site, count(*) AS row_count, sum(e) AS energy_j, min(date) AS first_date, max(date) AS last_date,
+    count(DISTINCT branch) AS branches
+FROM (
+    SELECT 'energy_jobs' AS table_name, site, date, branch, total_energy_j AS e FROM {VALID_JOBS}
+    UNION ALL SELECT 'energy_granularity', site, date, branch, total_energy_j FROM {VALID_READINGS}
+    UNION ALL SELECT 'energy_runs', site, date, branch, total_pipeline_energy_j FROM {VALID_RUNS}
+) GROUP BY ALL"""
