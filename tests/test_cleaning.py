@@ -44,6 +44,11 @@ def test_copies_take_a_place_in_a_gap_before_they_are_dropped(spark):
     assert [(row["record_id"], row[ENERGY]) for row in clean] == [(1, 2), (2, 4), (3, 8)]
 
 
+def test_a_flood_of_copies_counts_in_full(spark):
+    flooded = [job(1, 2.0), *[job(2, -1.0)] * 19, job(3, -1.0), job(4, 2.0), *[job(5, -1.0)] * 20, job(6, -1.0)]
+    assert column_of(clean_jobs(frame(spark, LAKE_JOBS, flooded)), "record_id") == [1, 2, 3, 4]
+
+
 def test_outliers_use_the_population_deviation(spark):
     (outlier,) = rows_of(series.zscore_outliers(history(spark, [0] * 10 + [11]), [ENERGY, "cpu_j"]))
     assert (outlier["id"], outlier["z"]) == (10, pytest.approx(10**0.5))

@@ -3,6 +3,7 @@
 import random
 import threading
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -16,6 +17,7 @@ from tests.support.sql_comparison import assert_same_rows
 from tests.support.tables import column_of, rows_of
 from wattledger.operators import checkpoints, ordered, ranking
 from wattledger.operators.concurrency import concurrently
+from wattledger.operators.copies import merge_frequent_copies
 from wattledger.operators.joins import join_lookup, join_on
 from wattledger.operators.quantiles import quantiles
 
@@ -54,6 +56,15 @@ def test_sliced_frames_equal_plain_frames(skewed, as_if_huge, before, after):
     assert_same(sliced, compute(skewed, plain_window("key")))
 
 
+def test_sliced_frames_over_tied_rows(spark, as_if_huge):
+    def compute(rows, window):
+        return rows.withColumn("around", F.sum("x").over(window.rowsBetween(-3, 3)))
+
+    tied = spark.range(3000).selectExpr("1 as key", "floor(pow(id, 0.7)) as x")
+    expected = compute(tied, Window.partitionBy("key").orderBy("x"))
+    assert_same(ordered.over_window(tied, ["key"], ["x"], compute, 3, 3), expected)
+
+
 def test_no_window_holds_much_of_the_hot_key(skewed, as_if_huge):
     def window_size(rows, window):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -104,9 +115,15 @@ def test_quantiles_of_hard_distributions(spark, any_size):
         assert [row[name] for name in wanted] == pytest.approx(expected, rel=1e-15, abs=0), row["name"]
 
 
-def test_a_weight_counts_like_copies(skewed, any_size):
-    weighted = quantiles(skewed.groupBy("key", "x").count(), ["key"], "x", {"q": 0.9}, weight="count")
-    assert_same(weighted, skewed.groupBy("key").agg(F.count("*").alias("n"), F.percentile("x", 0.9).alias("q")))
+def test_quantiles_equal_those_of_spark(skewed, any_size):
+    expected = skewed.groupBy("key").agg(F.count("*").alias("n"), F.percentile("x", 0.9).alias("q"))
+    assert_same(quantiles(skewed, ["key"], "x", {"q": 0.9}), expected)
+
+
+def test_only_frequent_copies_are_merged(spark):
+    rows = spark.range(3000).selectExpr("case when id < 1000 then 0 when id < 2990 then id div 2 end as id")
+    weights = merge_frequent_copies(rows, "id", "copies").groupBy("copies").count()
+    assert rows_of(weights, "copies") == [{"copies": 1, "count": 2000}, {"copies": 1000, "count": 1}]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -149,11 +166,20 @@ def test_measure_counts_the_bytes_of_nested_text(spark):
 
 
 def test_pinned_results_are_files_in_the_shared_folder(spark):
-    folder = Path(urlsplit(checkpoints.shared_folder(spark)).path)
+    shared = checkpoints.shared_folder(spark)
+    folder = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
     before = set(folder.iterdir())
     pinned = checkpoints.pin(spark.range(3))
+
     assert set(folder.iterdir()) - before and pinned.count() == 3
-    assert folder.is_relative_to(urlsplit(spark.conf.get("spark.checkpoint.dir", str(folder))).path)
+    assert folder.is_relative_to(urlsplit(shared).path)
+    assert shared == spark.conf.get("spark.checkpoint.dir", shared).rstrip("/")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoints.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_concurrent_actions_overlap_and_keep_their_order(spark):

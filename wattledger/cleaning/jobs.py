@@ -10,8 +10,8 @@ from wattledger.functions.dates import month_label, utc_hour, week_start
 from wattledger.functions.energy import zero_suspect
 from wattledger.functions.labels import analysis_category, analysis_project, measurement_method
 from wattledger.functions.numbers import zero_if_missing
-from wattledger.operators.checkpoints import measure
 from wattledger.operators.concurrency import concurrently
+from wattledger.operators.copies import merge_frequent_copies
 from wattledger.operators.ordered import prepare_window
 from wattledger.schemas import COMPONENT_COLUMNS, ENERGY, ENERGY_COLUMNS, JOB_MEASURES, MAX_ENERGY_J
 from wattledger.settings import ORGANISATION_PREFIX
@@ -33,18 +33,17 @@ def clean_jobs(records: DataFrame, prefix: str = ORGANISATION_PREFIX) -> DataFra
     filled. Only then are repeated executions and unusable rows dropped, so every record has a say
     in the caps and takes a place in the gaps.
     """
-    # Exact copies become one weighted row. That leaves no ties in the order, however often a record came.
     complete = records.withColumns({name: zero_if_missing(name) for name in JOB_MEASURES})
-    distinct = measure(complete.groupBy(*records.columns).agg(F.expr("count(*) as copies")))
-
-    cap, repair = concurrently(
+    # These three scan a few columns each. The records themselves are then shuffled just once.
+    weighted, cap, repair = concurrently(
         records.sparkSession,
         [
-            lambda: prepare_caps(distinct.table, ENERGY_COLUMNS, ["job_name"], weight="copies"),
-            lambda: prepare_window(distinct, ["job_name"], RECORD_ORDER, _repair, MAX_CARRIED_GAP, MAX_CARRIED_GAP),
+            lambda: merge_frequent_copies(complete, "record_id", weight="copies"),
+            lambda: prepare_caps(complete, ENERGY_COLUMNS, ["job_name"]),
+            lambda: prepare_window(complete, ["job_name"], RECORD_ORDER, _repair, MAX_CARRIED_GAP, MAX_CARRIED_GAP),
         ],
     )
-    first_records = repair(cap(fill_labels(distinct.table, prefix))).where("not is_repeat")
+    first_records = repair(cap(fill_labels(weighted, prefix))).where("not is_repeat")
     return filter_and_tag(first_records).select(*CLEAN_COLUMNS, *PROVENANCE)
 
 

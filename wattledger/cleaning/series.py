@@ -29,15 +29,11 @@ def winsorize(
 
 
 def prepare_caps(
-    df: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str],
-    probability: float = CAP_QUANTILE,
-    weight: str | None = None,
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], probability: float = CAP_QUANTILE
 ) -> Transform:
     """Find the caps of ``winsorize`` and return the step that applies them."""
     readings = {name: F.expr(f"if({name} >= 0, {name}, null)") for name in columns}
-    with_caps = prepare_lookup(df, column_quantiles(df.withColumns(readings), by, columns, probability, weight), by)
+    with_caps = prepare_lookup(df, column_quantiles(df.withColumns(readings), by, columns, probability), by)
     limited = {name: capped(reading, F.col(f"{name}_quantile")) for name, reading in readings.items()}
     return lambda rows: with_caps(rows).withColumns(limited).drop(*[f"{name}_quantile" for name in columns])
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattledger.ingestion import records
 from wattledger.ingestion.catalog import file_type, with_arch
 from wattledger.ingestion.lake import Lake
+from wattledger.operators.checkpoints import pin_columnar
 from wattledger.operators.joins import join_lookup
 from wattledger.operators.ordered import with_position
 from wattledger.operators.ranking import deduplicate
@@ -65,7 +66,8 @@ def jobs_from_raw_files(zone: RawZone, site_config: DataFrame) -> DataFrame:
     newest = deduplicate(copies, ["path"], ["collected_at", "file_id"], "last")
     typed = records.normalize(records.parse(zone.only(newest), [JOBS]))
     jobs = with_arch(typed, site_config).withColumnsRenamed(as_converted)
-    return _with_record_ids(jobs, newest.withColumnsRenamed(as_converted))
+    # Analysis scans its source several times, and the text should be parsed only once.
+    return pin_columnar(_with_record_ids(jobs, newest.withColumnsRenamed(as_converted)))
 
 
 def _with_record_ids(jobs: DataFrame, files: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from wattledger.ingestion import records
 from wattledger.ingestion.catalog import with_arch
 from wattledger.operators.checkpoints import measure, pin
 from wattledger.operators.concurrency import concurrently
-from wattledger.operators.joins import join_lookup
+from wattledger.operators.joins import join_lookup, join_on
 from wattledger.operators.ranking import deduplicate
 from wattledger.schemas import FACT_TABLES, FactTable
 from wattledger.sources import filesystem
@@ -66,10 +66,12 @@ class Lake:
     root: str
 
     def convert(self, zone: RawZone, site_config: DataFrame) -> None:
-        """Make the lake hold the newest copy with records of each path in ``zone``."""
+        """Make the lake hold the newest copy with records of each path in ``zone``, unless its own is newer."""
         copies = _having_records(zone.files.withColumnsRenamed(_AS_CONVERTED), zone)
         newest = deduplicate(copies, ["source_file"], _COPY_ORDER, "last")
-        self._load(zone, newest.join(self.current_files(), _CONTENT, "anti"), site_config)
+        held = self.current_files().selectExpr("source_file", "checksum as held_checksum", "converted_at as held_at")
+        is_covered = F.expr("checksum = held_checksum or converted_at < held_at")
+        self._load(zone, join_on(newest, held, ["source_file"], "anti", is_covered), site_config)
 
     def refresh(self, zone: RawZone, site_config: DataFrame) -> None:
         """Convert the copies whose path and content have never been converted.

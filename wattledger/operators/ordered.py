@@ -55,7 +55,7 @@ def over_window(
 
 
 def prepare_window(
-    df: DataFrame | Measured,
+    df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
@@ -65,10 +65,9 @@ def prepare_window(
     """Choose the cuts for ``df`` and return the step that applies ``compute`` to its rows.
 
     ``compute`` gets the rows and a window, and adds columns that look at most ``before`` rows back
-    and ``after`` rows ahead. No two rows of a group may tie in ``order``.
+    and ``after`` rows ahead. Rows that tie in ``order`` stay in one slice.
     """
-    table, rows = _with_row_count(df)
-    cuts = _Cuts.sample(table, rows, [*by, *order], offsets=(-before, 0, after))
+    cuts = _Cuts.sample(df, df.count(), [*by, *order], offsets=(-before, 0, after))
     if cuts is None:
         return lambda rows: compute(rows, _window(by, order))
 
@@ -141,7 +140,7 @@ def among_first(df: DataFrame, order: Sequence[str], how_many: Callable[[int], i
             candidates = candidates.where(F.col("key") >= _literal(cuts.marks[number - 1], key_type))
         if number < len(cuts.marks):
             candidates = candidates.where(F.col("key") < _literal(cuts.marks[number], key_type))
-    (last,) = _keys_at(candidates, f"position = {remaining - 1}").values()
+    (last,) = _keys_at(candidates.repartition(1), f"position = {remaining - 1}").values()
     return key <= _literal(last, key_type)
 
 
@@ -165,7 +164,7 @@ class _Cuts:
         key = sort_key(df, order)
         sample = df.select(*order).sample(slices * stride / rows, seed=0).select(key.alias("key"))
         residues = ", ".join(str(offset % stride) for offset in offsets)
-        sampled = _keys_at(sample, f"position % {stride} in ({residues})")
+        sampled = _keys_at(sample.repartition(1).distinct(), f"position % {stride} in ({residues})")
         cuts = [at for at in sorted(sampled) if at > 0 and at % stride == 0 and at + offsets[-1] in sampled]
         marks = [sampled[at + offset] for at in cuts for offset in offsets]
         return _Cuts(key, _type_of(df, key), marks) if marks else None
@@ -189,8 +188,8 @@ def _literal(json: str, ddl_type: str) -> Column:
 
 
 def _keys_at(keys: DataFrame, wanted: str) -> dict[int, str]:
-    """Sort one sample or one slice of keys and fetch, as JSON, those whose zero-based position is wanted."""
-    numbered = keys.repartition(1).sortWithinPartitions("key").withColumn("position", F.monotonically_increasing_id())
+    """Sort the one partition of a sample or a slice, and fetch as JSON the keys at the wanted zero-based positions."""
+    numbered = keys.sortWithinPartitions("key").withColumn("position", F.monotonically_increasing_id())
     return dict(numbered.where(wanted).select("position", F.to_json("key")).collect())
 
 

@@ -23,28 +23,19 @@ _BUCKETS_PER_SPAN = 16_384
 _HOLDS_RANK = "_below <= _rank and _rank < _below + _rows"
 
 
-def quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    column: str,
-    probabilities: Mapping[str, float | Column],
-    weight: str | None = None,
-) -> DataFrame:
+def quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float | Column]) -> DataFrame:
     """One row per group with values: their number ``n`` and each named, linearly interpolated quantile.
 
     A probability may be an expression over the ``by`` columns.
     """
     positions = {name: (F.col("n") - 1) * probability for name, probability in probabilities.items()}
-    return values_at(df, by, column, positions, weight)
+    return values_at(df, by, column, positions)
 
 
-def column_quantiles(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], probability: float, weight: str | None = None
-) -> DataFrame:
+def column_quantiles(df: DataFrame, by: Sequence[str], columns: Sequence[str], probability: float) -> DataFrame:
     """One row per group, with the quantile of each column as ``<column>_quantile``."""
-    kept = [*by, weight] if weight else by
-    values = df.select(*kept, F.posexplode(F.array(*columns)).alias("_column", "_value"))
-    found = quantiles(values, [*by, "_column"], "_value", {"_quantile": probability}, weight)
+    values = df.select(*by, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    found = quantiles(values, [*by, "_column"], "_value", {"_quantile": probability})
     return found.groupBy(*by).agg(
         *[F.expr(f"max(if(_column = {n}, _quantile, null)) as {name}_quantile") for n, name in enumerate(columns)]
     )
@@ -56,17 +47,14 @@ def overall_quantiles(df: DataFrame, columns: Sequence[str], probability: float)
     return {column: F.lit(value).cast("double") for column, value in zip(columns, found, strict=True)}
 
 
-def values_at(
-    df: DataFrame, by: Sequence[str], column: str, positions: Mapping[str, Column], weight: str | None = None
-) -> DataFrame:
+def values_at(df: DataFrame, by: Sequence[str], column: str, positions: Mapping[str, Column]) -> DataFrame:
     """Per group, the values at zero-based positions in sorted order, interpolated between neighbours.
 
     Positions are expressions over ``n``, the group's number of values. Values must not be NaN;
-    nulls are left out. ``weight`` names a column that says how often its row counts.
+    nulls are left out.
     """
     sort_limit = QUANTILE_SORT_ROWS.get(df.sparkSession)
-    present = df.where(F.col(column).isNotNull())
-    values = present.selectExpr(*by, f"double(`{column}`) as _x", f"{weight or 1} as _weight")
+    values = df.where(F.col(column).isNotNull()).selectExpr(*by, f"double(`{column}`) as _x")
 
     ranks = F.array(*[rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)])
     spans = (
@@ -101,7 +89,7 @@ def _histogram(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
     lower_buckets = Window.partitionBy(*by).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
     return (
         values.groupBy(*by, F.expr(f"{bucket} as _bucket"))
-        .agg(F.expr("sum(_weight) as _rows"), F.expr("min(_x) as _low"), F.expr("max(_x) as _high"))
+        .agg(F.expr("count(*) as _rows"), F.expr("min(_x) as _low"), F.expr("max(_x) as _high"))
         .withColumn("_below", F.coalesce(F.sum("_rows").over(lower_buckets), F.lit(0)))
         .drop("_bucket")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -39,3 +41,14 @@ WHOLE_FILE_BYTES = Setting("spark.wattledger.wholeFileBytes", 128 * 2**20)
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle stage of this session is meant to have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def at_most(spark: SparkSession, key: str, limit: int) -> Iterator[None]:
+    """Lower a Spark setting for the length of a block, for the few that cannot be given as an option."""
+    configured = spark.conf.get(key)
+    spark.conf.set(key, min(int(configured), limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, configured)

@@ -20,7 +20,7 @@ from wattledger.operators.checkpoints import Measured, measure, pin
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import join_lookup, prepare_lookup
 from wattledger.operators.ordered import running_totals
-from wattledger.settings import WHOLE_FILE_BYTES, task_count
+from wattledger.settings import WHOLE_FILE_BYTES, at_most, task_count
 from wattledger.sources import filesystem
 
 FILE_COLUMNS = ("file_id", "path", "collected_at")
@@ -129,14 +129,9 @@ def cycle_folders(spark: SparkSession, root: str) -> dict[datetime, str]:
 
 def _list_files(spark: SparkSession, folders: Sequence[str], names: str) -> DataFrame:
     """Left alone, Spark lists with a task per folder, and the raw zone has a folder for every few files."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), task_count(spark)))
-    try:
-        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names, **_KEEP_GOING)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names, **_KEEP_GOING)
+    with at_most(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
         return reader.load(list(folders))
-    finally:
-        spark.conf.set(setting, configured)
 
 
 def _read_in_splits(spark: SparkSession, paths: Sequence[str], identity: Sequence[Column]) -> RawZone:

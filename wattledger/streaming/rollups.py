@@ -15,10 +15,13 @@ from wattledger.operators.ranking import top_per_group
 from wattledger.reporting import views
 from wattledger.reporting.views import BRANCH
 from wattledger.schemas import HISTORY_ORDER, RUN_ENERGY
+from wattledger.settings import at_most
 from wattledger.sources.tables import valid_rows
 from wattledger.sources.versions import VersionedFolder
 from wattledger.streaming.runtime import start
 
+# Totals grow with the calendar, not with the rows, and every partition of the state costs files in every batch.
+_STATE_PARTITIONS = 8
 _RUN = (*HISTORY_ORDER, "commit_id", RUN_ENERGY)
 
 
@@ -85,4 +88,5 @@ def _keep_totals(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.replace(table.merged_with(pin(changed), key), label=str(batch_id))
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress, every)
+    with at_most(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress, every)
