@@ -9,12 +9,17 @@ from wattledger.sources.versions import VersionedFolder
 HEADER = "date,pipeline_id,repo_name,job_name,total_energy_j,total_pipeline_energy_j\n"
 
 
-def test_ingest_then_report(spark, tmp_path, capsys):
-    raw, data = tmp_path / "raw" / "north", str(tmp_path / "data")
-    raw.mkdir(parents=True)
-    (raw / "master_energy_database.csv").write_text(HEADER + "2030-01-05,1,org_a,build,12,12\n")
+@pytest.fixture
+def raw(tmp_path):
+    folder = tmp_path / "raw" / "north"
+    folder.mkdir(parents=True)
+    (folder / "master_energy_database.csv").write_text(HEADER + "2030-01-05,1,org_a,build,12,12\n")
+    return str(folder.parent)
 
-    cli.main(["ingest", str(raw), data, "--now", "2030-01-06"])
+
+def test_ingest_then_report(spark, raw, tmp_path, capsys):
+    data = str(tmp_path / "data")
+    cli.main(["ingest", raw, data, "--now", "2030-01-06"])
     cli.main(["refresh", data, f"{tmp_path}/dashboards", "--now", "2030-01-06", "--co2", "2"])
     cli.main(["query", "month_deep_dive", data, "--now", "2030-01-06", "--output", f"{tmp_path}/report"])
 
@@ -22,6 +27,13 @@ def test_ingest_then_report(spark, tmp_path, capsys):
     assert set(column_of(VersionedFolder(spark, f"{tmp_path}/report").read(), "energy_j")) == {12}
 
 
+def test_curation_falls_back_to_the_lake(spark, raw, tmp_path):
+    data, lake = f"{tmp_path}/no-store", f"{tmp_path}/lake"
+    cli.main(["lake", raw, data, lake])
+    cli.main(["curate", data, f"{tmp_path}/curated", "--lake", lake])
+    assert column_of(VersionedFolder(spark, f"{tmp_path}/curated").read("curated"), "total_energy_j") == [12]
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "data"])

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.support.sql_comparison import assert_same_rows
 from tests.support.tables import at, column_of, frame, job, rows_of, write_tables
 from wattledger.ingestion import records
 from wattledger.schemas import JOBS, RAW_FILES
+from wattledger.sources import filesystem
 from wattledger.sources.database import embedded_database
 from wattledger.sources.raw_zone import RawZone, cycle_folders
 from wattledger.sources.store import Store, absent_rows
@@ -86,6 +88,22 @@ def test_a_folder_lists_empty_and_unreadable_files(spark, tmp_path):
     assert {row["collected_at"] for row in files} == {at("2026-06-29")}
 
 
+@pytest.mark.parametrize("lines", [1, 500], ids=["read whole", "read in splits"])
+def test_a_stray_byte_costs_nothing_and_a_read_error_the_whole_file(spark, tmp_path, as_if_huge, lines):
+    content = b"job_name\n" + b"build\n" * lines + b"caf\xe9\n"
+    (tmp_path / "history_a.csv").write_bytes(content)
+    # Hadoop stores a checksum beside a file that it writes. Changing the file afterwards makes reading it fail.
+    hadoop, failing = filesystem.resolve(spark, f"{tmp_path}/history_b.csv")
+    with closing(hadoop.create(failing)) as stream:
+        stream.write(bytearray(content))
+    (tmp_path / "history_b.csv").write_bytes(content[:-2] + b"e\n")
+
+    zone = RawZone.from_folders(spark, [str(tmp_path)])
+
+    assert [checksum is None for checksum in column_of(zone.files, "checksum", "path")] == [False, True]
+    assert column_of(records.parse(zone), "job_name") == ["build"] * lines + ["caf\N{REPLACEMENT CHARACTER}"]
+
+
 def test_cycle_folders_date_their_files(spark, tmp_path):
     for name in ("cycle=20260629T001000.5Z", "cycle=20260629T000500Z", "cycle=soon"):
         (tmp_path / name / "raw").mkdir(parents=True)

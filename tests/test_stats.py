@@ -8,7 +8,7 @@ import pytest
 from tests.support.tables import frame, job, rows_of
 from wattledger.schemas import ENERGY, ENERGY_COLUMNS, JOBS
 from wattledger.sources.tables import read_usable_jobs
-from wattledger.statistics import plots, queries, two_sample
+from wattledger.stats import plots, queries, two_sample
 
 
 def by_method(spark, process, ebpf):

@@ -25,7 +25,7 @@ from wattledger.sources.versions import VersionedFolder
 from wattledger.streaming import feeds, rollups
 from wattledger.streaming.runtime import read_inbox
 
-_QUERY_PACKAGES = "sources ingestion cleaning features reporting analysis statistics deferral models plans".split()
+_QUERY_PACKAGES = "sources ingestion cleaning features reporting analysis stats deferral models plans".split()
 _ROLLUPS = {
     "daily-site-energy": (JOBS, rollups.keep_daily_site_energy),
     "ingestion-health": (INGESTION_LOG, rollups.keep_ingestion_health),

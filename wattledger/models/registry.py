@@ -12,7 +12,7 @@ from wattledger.models.matrix import IS_TEST, IS_TRAIN, matrix_from_jobs
 from wattledger.sources import filesystem
 from wattledger.sources.tables import empty_table, small_table
 from wattledger.sources.versions import VersionedFolder, write_parquet
-from wattledger.statistics.two_sample import energy_drift
+from wattledger.stats.two_sample import energy_drift
 
 # How much more of the variance a candidate must explain to replace the champion.
 PROMOTION_MARGIN = 0.01

@@ -84,7 +84,10 @@ def prepare_window(
 def running_totals(
     df: DataFrame | Measured, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, under each name, the sum of that amount over the group's rows up to and including this one."""
+    """Add, under each name, the sum of that amount over the group's rows up to and including this one.
+
+    Amounts must not be null.
+    """
     table, rows = _with_row_count(df)
     cuts = _Cuts.sample(table, rows, [*by, *order])
     if cuts is None:
@@ -121,7 +124,10 @@ def carry_forward(df: DataFrame | Measured, by: Sequence[str], order: Sequence[s
 
 
 def among_first(df: DataFrame, order: Sequence[str], how_many: Callable[[int], int]) -> Column:
-    """A test that holds for the first ``how_many(row count)`` rows. Only one slice is sorted to find it."""
+    """A test that holds for the first ``how_many(row count)`` rows, and any that tie with the last of them.
+
+    Only one slice is sorted to find it.
+    """
     rows = df.count()
     remaining = min(how_many(rows), rows)
     if remaining <= 0:

@@ -22,7 +22,7 @@ from wattledger.operators.concurrency import concurrently
 from wattledger.plans.curation import curated_table, featured_jobs
 from wattledger.sources.tables import small_table
 from wattledger.sources.versions import VersionedFolder, write_parquet
-from wattledger.statistics.two_sample import energy_drift
+from wattledger.stats.two_sample import energy_drift
 
 
 def run_analysis(records: DataFrame, output: str, forest: ForestSpec = FOREST) -> VersionedFolder:

@@ -31,7 +31,7 @@ class Setting:
 # Largest measured size of a table that is broadcast; anything larger is joined with salting.
 BROADCAST_BYTES = Setting("spark.wattledger.broadcastBytes", 32 * 2**20)
 # Ordered work is never cut into slices of fewer rows than this.
-MIN_SLICE_ROWS = Setting("spark.wattledger.minSliceRows", 10_000)
+MIN_SLICE_ROWS = Setting("spark.wattledger.minSliceRows", 1_000)
 # A quantile search sorts the remaining candidates once there are at most this many.
 QUANTILE_SORT_ROWS = Setting("spark.wattledger.quantileSortRows", 1_000_000)
 # Raw files up to this size are read by one task; larger ones are read in splits.

@@ -6,6 +6,7 @@ text is handed on in blocks of lines, so that one huge file is parsed by many ta
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from wattledger.sources import filesystem
 FILE_COLUMNS = ("file_id", "path", "collected_at")
 
 CYCLE_PREFIX = "cycle="
-CYCLE_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
+_CYCLE_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 _IN_CYCLE_FOLDER = rf"(?s)/{CYCLE_PREFIX}(\d{{8}}T\d{{6}}(?:\.\d+)?Z)/(.*)"
 
 _LINES_PER_BLOCK = 1_000
@@ -75,15 +76,19 @@ class RawZone:
 
         A collector may drop each cycle into a folder such as ``cycle=20260629T000500Z``; its files
         are then dated by that name and known by their path below it. Other files keep their full
-        path and count as collected at ``collected_at``, by default now. A file that cannot be read,
-        or is not UTF-8, is unreadable. As in all of Spark, names starting with ``_`` or ``.`` are hidden.
+        path and count as collected at ``collected_at``, by default now. As in all of Spark, names
+        starting with ``_`` or ``.`` are hidden.
+
+        A file is unreadable if reading it fails or if it does not even begin as UTF-8. Stray bytes
+        further on are replaced, so that they do not cost the other lines.
         """
         identity = _identity(collected_at or datetime.now(UTC))
         limit = WHOLE_FILE_BYTES.get(spark)
         scan = _list_files(spark, folders, names)
         csv_files = scan.where(F.col("_metadata.file_name").endswith(".csv"))
         located = csv_files.withColumn("location", _without_scheme(F.col("path")))
-        text = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
+        decoded = F.make_valid_utf8(F.col("content").cast("string"))
+        text = F.when(_begins_as_text(decoded), decoded).alias("content")
         # Collectors keep writing, so each file is read exactly once and all later steps see that copy.
         sizes, contents = concurrently(
             spark,
@@ -147,16 +152,17 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], identity: Sequenc
             _location(F.col("_metadata.file_path")).alias("location"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
-            F.is_valid_utf8("value").alias("is_text"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            (F.octet_length("value") + 1).alias("bytes"),
+            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
         )
     )
-    grouped = lines.groupBy("location", "split", F.expr(f"read_order div {_LINES_PER_BLOCK} as block")).agg(
-        F.expr("sort_array(collect_list(struct(read_order, line))).line as lines"),
-        F.expr("bool_and(is_text) as is_text"),
+    block = F.expr(f"read_order div {_LINES_PER_BLOCK} as block")
+    grouped = lines.groupBy("location", "file_bytes", "split", block).agg(
+        F.expr("sort_array(collect_list(struct(read_order, line))).line as lines"), F.expr("sum(bytes) as bytes")
     )
     numbered = running_totals(measure(grouped), ["location"], ["split", "block"], {"last_line": F.size("lines")})
-    numbered = pin(numbered.selectExpr("location", "is_text", "last_line - size(lines) as lines_before", "lines"))
+    numbered = pin(numbered.withColumn("lines_before", F.expr("last_line - size(lines)")))
 
     first_text = "get(array_remove(lines, ''), 0)"
     first_text_no = f"lines_before + array_position(lines, {first_text})"
@@ -166,22 +172,28 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], identity: Sequenc
         .agg(
             F.expr(f"min_by({first_text}, {first_text_no}) as header"),
             F.expr(f"min({first_text_no}) as header_line_no"),
-            F.expr(f"if(bool_and(is_text), md5(string(bit_xor({block_digest}))), null) as checksum"),
+            F.expr(f"md5(string(bit_xor({block_digest}))) as checksum"),
+            # A split that failed to read shows as missing bytes.
+            F.expr(f"sum(bytes) + {len(codecs.BOM_UTF8)} >= max(file_bytes) as is_whole"),
         )
-        .where("checksum is not null")
+        .where(F.col("is_whole") & _begins_as_text(F.coalesce("header", F.lit(""))))
     )
-    blocks = join_lookup(numbered, readable.drop("checksum"), ["location"], "inner")
+    blocks = join_lookup(numbered, readable.select("location", "header", "header_line_no"), ["location"], "inner")
     return RawZone(
         readable.select(*identity, "checksum"),
         blocks.select(*identity, "header", "header_line_no", "lines_before", "lines"),
     )
 
 
+def _begins_as_text(decoded: Column) -> Column:
+    return ~decoded.startswith("\N{REPLACEMENT CHARACTER}")
+
+
 def _identity(default_time: datetime) -> list[Column]:
     """``FILE_COLUMNS`` of the file at ``location``."""
     location = F.col("location")
     in_cycle = location.rlike(_IN_CYCLE_FOLDER)
-    cycle_time = F.try_to_timestamp(F.regexp_extract(location, _IN_CYCLE_FOLDER, 1), F.lit(CYCLE_TIME_FORMAT))
+    cycle_time = F.try_to_timestamp(F.regexp_extract(location, _IN_CYCLE_FOLDER, 1), F.lit(_CYCLE_TIME_FORMAT))
     collected_at = F.when(in_cycle, cycle_time).otherwise(instant(default_time))
     path = F.when(in_cycle, F.regexp_extract(location, _IN_CYCLE_FOLDER, 2)).otherwise(location)
     return [F.xxhash64(path, collected_at).alias("file_id"), path.alias("path"), collected_at.alias("collected_at")]

@@ -21,7 +21,7 @@ from wattledger.operators.ranking import largest_first
 from wattledger.operators.reshape import stack
 from wattledger.schemas import ENERGY, ENERGY_COLUMNS, JOB_MEASURES, METHODS, RUN_ENERGY
 from wattledger.sources.tables import valid_rows
-from wattledger.statistics import distributions
+from wattledger.stats import distributions
 
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.schemas import ENERGY_COLUMNS, RUNS
 from wattledger.settings import REPORT_MONTH
 from wattledger.sources.tables import read_table, read_usable_jobs
-from wattledger.statistics import distributions, plots, two_sample
+from wattledger.stats import distributions, plots, two_sample
 
 
 def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
