@@ -13,7 +13,7 @@ from tests.support.tables import at, column_of, frame, job, rows_of, write_table
 from wattledger.ingestion import records
 from wattledger.schemas import JOBS, RAW_FILES
 from wattledger.sources import filesystem
-from wattledger.sources.database import embedded_database
+from wattledger.sources.database import Database, embedded_database
 from wattledger.sources.raw_zone import RawZone, cycle_folders
 from wattledger.sources.store import Store, absent_rows
 from wattledger.sources.tables import read_table, usable_jobs, valid_rows
@@ -160,3 +160,16 @@ def test_database_round_trip(spark, database):
     assert spark.read.jdbc(database.url, JOBS.name).count() == 5
     assert_same_rows(database.read_valid(JOBS).toArrow(), valid_rows(frame(spark, JOBS, jobs)).toArrow())
     assert database.read_valid(JOBS).where(F.col("job_name") == "build").count() == 2
+
+
+def test_an_insert_that_runs_twice_doubles_no_key(spark, database):
+    class RepeatingDatabase(Database):
+        """Commits two rows and then tries all of them again, as after the loss of an executor."""
+
+        def _append(self, table, rows):
+            super()._append(table, rows.orderBy("id").limit(2))
+            super()._append(table, rows)
+
+    database.create_if_missing(JOBS)
+    RepeatingDatabase(**vars(database)).insert_absent(JOBS, frame(spark, JOBS, [job(n) for n in range(4)]))
+    assert column_of(database.read_valid(JOBS), "id") == [0, 1, 2, 3]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.numbers import capped, is_finite
+from wattledger.functions.numbers import capped, is_finite, null_if_negative
 from wattledger.operators.checkpoints import Measured
 from wattledger.operators.joins import Transform, prepare_lookup
 from wattledger.operators.ordered import over_window, running_totals
@@ -32,7 +32,7 @@ def prepare_caps(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], probability: float = CAP_QUANTILE
 ) -> Transform:
     """Find the caps of ``winsorize`` and return the step that applies them."""
-    readings = {name: F.expr(f"if({name} >= 0, {name}, null)") for name in columns}
+    readings = {name: null_if_negative(name) for name in columns}
     with_caps = prepare_lookup(df, column_quantiles(df.withColumns(readings), by, columns, probability), by)
     limited = {name: capped(reading, F.col(f"{name}_quantile")) for name, reading in readings.items()}
     return lambda rows: with_caps(rows).withColumns(limited).drop(*[f"{name}_quantile" for name in columns])

@@ -29,6 +29,11 @@ def null_if_non_finite(column: str) -> Column:
     return F.expr(f"if(abs({column}) < double('inf'), {column}, null)")
 
 
+def null_if_negative(column: str) -> Column:
+    """A meter that is down reports a negative value."""
+    return F.expr(f"if({column} >= 0, {column}, null)")
+
+
 def parse_number(cell: Column) -> Column:
     """Read a decimal number written with a point or a comma; anything else gives null. It may overflow to infinity."""
     return F.when(cell.rlike(_DECIMAL), F.replace(cell, F.lit(","), F.lit(".")).cast("double"))

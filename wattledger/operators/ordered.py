@@ -38,7 +38,8 @@ def sort_key(df: DataFrame, order: Sequence[str]) -> Column:
     fields = []
     for number, column in enumerate(order):
         value = f"unix_micros(`{column}`)" if types[column] == "timestamp" else f"`{column}`"
-        fields.append(f"isnull(`{column}`) as n{number}, {value} as v{number}")
+        # In a struct null sorts first, so each value is preceded by a flag that is null if the value is not.
+        fields.append(f"if(`{column}` is null, true, null) as n{number}, {value} as v{number}")
     return F.expr(f"struct({', '.join(fields)})")
 
 
@@ -181,7 +182,7 @@ class _Cuts:
         This is a binary search with one projection per step, which keeps it in generated code.
         Each step holds only the marks that it can be asked about.
         """
-        searched = df.withColumns({"_sought": self.key, name: F.lit(0)})
+        searched = df.withColumns({"_sought": self.key.cast(self.key_type), name: F.lit(0)})
         for bit in reversed(range(len(self.marks).bit_length())):
             pivots = _literal(f"[{','.join(self.marks[2**bit - 1 :: 2 ** (bit + 1)])}]", f"array<{self.key_type}>")
             is_past = F.when(F.get(pivots, name) <= F.col("_sought"), 1).otherwise(0)

@@ -17,8 +17,8 @@ from wattledger.operators.checkpoints import measure
 from wattledger.operators.joins import join_lookup
 from wattledger.settings import QUANTILE_SORT_ROWS
 
-# Sixteen buckets per power of two. The shift keeps the smallest doubles on their own side of zero.
-_MAGNITUDE_BUCKET = "if(_x = 0, 0D, signum(_x) * (floor(log2(abs(_x)) * 16) + 20000D))"
+# Buckets about four percent wide. The shift keeps the smallest doubles on their own side of zero.
+_MAGNITUDE_BUCKET = "if(_x = 0, 0, floor(signum(_x) * (ln(abs(_x)) * 24 + 20000)))"
 _BUCKETS_PER_SPAN = 16_384
 _HOLDS_RANK = "_below <= _rank and _rank < _below + _rows"
 

@@ -130,13 +130,16 @@ def boxes(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def approximate_quantiles(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """Quantiles from one scan and a bounded sketch per series; ranks are off by at most 0.05 percent."""
+def approximate_quantiles(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    """Per group and column with values: quantiles from one scan, whose ranks are off by at most 0.05 percent."""
     listed = ", ".join(f"{probability}D" for probability in probabilities.values())
-    sketched = values.groupBy(*by).agg(
-        F.expr("count(x) as n"), F.expr(f"percentile_approx(x, array({listed}), {_SKETCH_ACCURACY}) as estimates")
-    )
-    return sketched.selectExpr(*by, "n", *[f"estimates[{index}] as {name}" for index, name in enumerate(probabilities)])
+    sketch = "struct(count({0}) as n, percentile_approx({0}, array({1}), {2}) as estimates) as {0}"
+    sketched = df.groupBy(*by).agg(*[F.expr(sketch.format(name, listed, _SKETCH_ACCURACY)) for name in columns])
+    estimates = [f"sketch.estimates[{index}] as {name}" for index, name in enumerate(probabilities)]
+    long_form = sketched.unpivot(list(by), list(columns), "measure", "sketch").where("sketch.n > 0")
+    return long_form.selectExpr(*by, "measure", "sketch.n", *estimates)
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

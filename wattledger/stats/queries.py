@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.numbers import null_if_negative
 from wattledger.schemas import ENERGY_COLUMNS, RUNS
 from wattledger.settings import REPORT_MONTH
 from wattledger.sources.tables import read_table, read_usable_jobs
@@ -43,9 +44,10 @@ def energy_duration_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_job_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of each job name's median and outlier caps, per energy column, without negative readings."""
-    readings = read_usable_jobs(spark, data_dir).unpivot("job_name", list(ENERGY_COLUMNS), "measure", "x")
+    readings = {name: null_if_negative(name) for name in ENERGY_COLUMNS}
+    jobs = read_usable_jobs(spark, data_dir).withColumns(readings)
     wanted = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    return distributions.approximate_quantiles(readings.where("x >= 0"), ["job_name", "measure"], wanted)
+    return distributions.approximate_quantiles(jobs, ["job_name"], ENERGY_COLUMNS, wanted)
 
 
 def measurement_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
