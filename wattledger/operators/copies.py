@@ -20,6 +20,7 @@ def merge_frequent_copies(df: DataFrame, identity: str, weight: str) -> DataFram
     """
     fraction = min(1.0, _SAMPLE_ROWS_PER_TASK * task_count(df.sparkSession) / max(df.count(), 1))
     sampled = df.select(identity).sample(fraction, seed=0).dropna().groupBy(identity).count()
+    # The sample's size bounds this list: there are at most about sixteen frequent rows per task.
     frequent = [row[identity] for row in sampled.where(F.col("count") >= _FREQUENT_IN_SAMPLE).collect()]
     if not frequent:
         return df.withColumn(weight, F.lit(1))

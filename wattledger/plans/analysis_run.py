@@ -13,10 +13,9 @@ from wattledger.cleaning import reports
 from wattledger.cleaning.jobs import clean_jobs
 from wattledger.deferral import policies
 from wattledger.deferral.states import job_states
-from wattledger.models.evaluation import RELIABLE_R2
-from wattledger.models.forest import FOREST, ForestSpec
-from wattledger.models.matrix import IS_TRAIN, model_matrix
-from wattledger.models.registry import train_and_score
+from wattledger.models.evaluation import RELIABLE_R2, score
+from wattledger.models.forest import FOREST, EnergyModel, ForestSpec
+from wattledger.models.matrix import IS_TEST, IS_TRAIN, model_matrix
 from wattledger.operators.checkpoints import pin_columnar
 from wattledger.operators.concurrency import concurrently
 from wattledger.plans.curation import curated_table, featured_jobs
@@ -73,8 +72,10 @@ def _curate_and_model(clean: DataFrame, folder: str, forest: ForestSpec) -> list
     if matrix.where(IS_TRAIN).isEmpty():
         return []
 
-    model, scores = train_and_score(matrix, forest)
-    model.save(spark, f"{folder}/model")
+    model = EnergyModel.fit(matrix.where(IS_TRAIN), forest)
+    scores, _ = concurrently(
+        spark, [lambda: score(model.predict(matrix.where(IS_TEST))), lambda: model.save(spark, f"{folder}/model")]
+    )
     write_parquet(scores.table(spark), f"{folder}/model_scores")
 
     verdict = F.when(F.col("r2") > RELIABLE_R2, "reliable").otherwise("unreliable")
