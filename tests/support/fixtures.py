@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
     config = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -2,9 +2,10 @@
 
 Raw files change after they were converted, and rewriting a site's whole month for each change would
 cost far more than the change itself. So a conversion only appends: first the file's rows, tagged
-with a load id, then an entry in the manifest. A path's newest entry says which load holds its rows.
-``Lake.read`` shows only those, which hides both replaced rows and the leftovers of a stopped run.
-``Lake.compact`` drops the hidden rows for good.
+with a new conversion id, then an entry in the manifest. ``Lake.read`` shows only the rows of each
+path's newest entry, which hides both replaced rows and the leftovers of a stopped run. The ids take
+eight bytes per file, so those of millions of files are broadcast and reading shuffles no records.
+``Lake.compact`` moves on to a copy without the hidden rows.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ from wattledger.sources.versions import VersionedFolder
 
 PARTITIONS = ("site", "year", "month")
 
-_MANIFEST_SCHEMA = "source_file string, checksum string, converted_at timestamp, load_id string"
+_MANIFEST_SCHEMA = "source_file string, checksum string, converted_at timestamp, conversion_id bigint"
 _STORE_ONLY = ("id", "ingested_at", "is_valid", "validation_flags")
 _LAKE_ONLY = {
     "measurement": "string",
     "file_type": "string",
     "line_no": "bigint",
     "converted_at": "timestamp",
-    "load_id": "string",
+    "conversion_id": "bigint",
     "year": "int",
     "month": "int",
 }
@@ -87,11 +88,13 @@ class Lake:
         return self._scan(f"{self.root}/manifest", _MANIFEST_SCHEMA)
 
     def current_files(self) -> DataFrame:
-        """Per path: its number of conversions and the time, checksum and load of the last one."""
+        """Per path: its number of conversions and the time, checksum and id of the last one."""
         return (
             self.manifest()
             .groupBy("source_file")
-            .agg(F.expr("count(*) as conversions"), F.expr("max(struct(converted_at, checksum, load_id)) as last"))
+            .agg(
+                F.expr("count(*) as conversions"), F.expr("max(struct(converted_at, checksum, conversion_id)) as last")
+            )
             .select("source_file", "conversions", "last.*")
         )
 
@@ -101,7 +104,7 @@ class Lake:
 
     def energy_records(self) -> DataFrame:
         """The current records of all file types, with their energy as ``energy_j``."""
-        shared = ("file_type", *PARTITIONS, "source_file", "load_id", "measurement_src")
+        shared = ("file_type", *PARTITIONS, "source_file", "conversion_id", "measurement_src")
         parts = [self._stored(table).selectExpr(*shared, f"{table.energy} as energy_j") for table in FACT_TABLES]
         return self._current(reduce(DataFrame.unionByName, parts))
 
@@ -130,7 +133,7 @@ class Lake:
                 F.expr("sum(energy_j) as energy_j"),
             )
         )
-        return self.current_files().drop("load_id").join(contents, "source_file")
+        return self.current_files().drop("conversion_id").join(contents, "source_file")
 
     def compact(self, table: FactTable) -> None:
         """Rewrite one file type without its hidden rows, merging the small files of many loads."""
@@ -143,9 +146,9 @@ class Lake:
         entries = measure(copies)
         if entries.rows == 0:
             return
-        load_id = F.lit(uuid.uuid4().hex)
+        conversion_id = F.xxhash64(F.lit(uuid.uuid4().hex), "source_file").alias("conversion_id")
         last = deduplicate(entries.table, ["source_file"], _COPY_ORDER, "last")
-        rows = pin(_typed_records(zone.only(last), site_config).withColumn("load_id", load_id))
+        rows = pin(_typed_records(zone.only(last), site_config).select("*", conversion_id))
 
         def write(table: FactTable) -> None:
             own = rows.where(F.col("file_type") == table.file_type).select(*_columns(table))
@@ -153,12 +156,11 @@ class Lake:
 
         concurrently(self.spark, [partial(write, table) for table in FACT_TABLES])
         # The entries of a path share a file, so a stop cannot leave one visible whose rows were never written.
-        manifest = entries.table.select("source_file", "checksum", "converted_at", load_id.alias("load_id"))
+        manifest = entries.table.select("source_file", "checksum", "converted_at", conversion_id)
         manifest.repartition("source_file").write.parquet(f"{self.root}/manifest", mode="append")
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        loads = ["source_file", "load_id"]
-        return join_lookup(rows, self.current_files().select(*loads), loads, "semi")
+        return join_lookup(rows, self.current_files().select("conversion_id"), ["conversion_id"], "semi")
 
     def _stored(self, table: FactTable) -> DataFrame:
         return self._scan(self._folder(table), ", ".join(f"{name} {kind}" for name, kind in _columns(table).items()))
