@@ -131,6 +131,11 @@ SELECT job_name,
     coalesce(avg(watts) FILTER (component NOT IN {COMPONENTS}), 0) AS other_w
 FROM (SELECT *, coalesce(avg_power_w, 0) AS watts FROM {VALID_READINGS}) GROUP BY job_name"""
 
+TOP_REPOSITORIES = f"""
+SELECT repo_name, avg(total_pipeline_energy_j) AS avg_j, count(*) AS runs,
+    row_number() OVER (ORDER BY avg(total_pipeline_energy_j) DESC NULLS LAST, repo_name) AS position
+FROM {VALID_RUNS} GROUP BY repo_name QUALIFY position <= 10"""
+
 LINEAGE_QUALITY = """
 SELECT *, 100 * inserted / nullif(parsed, 0) AS quality_pct,
     CASE WHEN quality_pct >= 95 THEN 'green' WHEN quality_pct >= 80 THEN 'yellow' WHEN quality_pct < 80 THEN 'red' END

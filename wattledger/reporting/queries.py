@@ -92,6 +92,11 @@ def job_component_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.job_component_power(read_table(spark, data_dir, READINGS))
 
 
+def top_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten repositories whose runs cost most on average."""
+    return overview.top_repositories(read_table(spark, data_dir, RUNS))
+
+
 def lineage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the parsed records reached the store, per site and file type."""
     return overview.lineage_quality(read_table(spark, data_dir, LINEAGE))
