@@ -57,6 +57,20 @@ def test_distinct_estimates_are_close(spark, any_data_dir):
         assert estimated[group]["row_count"] == counts["row_count"]
 
 
+def test_merged_sketches_count_shared_values_once(spark):
+    readings = spark.range(600_000).selectExpr(
+        "true as is_valid",
+        "timestamp_seconds(0) as date",
+        "string(id div 200000) as repo_name",
+        "string(id) as pipeline_id",
+        "string(id % 200000) as commit_id",
+        "if(id % 2 = 0, '', null) as job_name",
+    )
+    (overall,) = rows_of(audits.distinct_activity(readings).where("level = 'all'"))
+    estimates = [overall[name] for name in ("distinct_runs", "distinct_commits", "distinct_jobs")]
+    assert estimates == pytest.approx([600_000, 200_000, 0], rel=0.03)
+
+
 def test_the_overall_mix_falls_back_to_the_jobs(spark):
     no_valid_reading = frame(spark, READINGS, [job(1, is_valid=False)])
     mix = profiles.component_mix(frame(spark, JOBS, [job(1, cpu_j=6.0)]), no_valid_reading)

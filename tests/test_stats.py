@@ -8,7 +8,7 @@ import pytest
 from tests.support.tables import frame, job, rows_of
 from wattledger.schemas import ENERGY, ENERGY_COLUMNS, JOBS
 from wattledger.sources.tables import read_usable_jobs
-from wattledger.stats import plots, queries, two_sample
+from wattledger.stats import distributions, plots, queries, two_sample
 
 
 def by_method(spark, process, ebpf):
@@ -85,3 +85,11 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, any_data_dir):
         for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
             lowest, highest = np.clip([math.floor((q - 0.001) * n), math.ceil((q + 0.001) * n) + 1], 1, n)
             assert values[lowest - 1] <= row[name] <= values[highest - 1]
+
+
+def test_approximate_quantiles_of_more_values_than_a_sketch_holds(spark):
+    n = 1_000_003
+    ranks_shuffled = spark.range(0, n, 1, 40).selectExpr("'all' as name", f"double(id * 7919 % {n}) as x")
+    wanted = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    (row,) = rows_of(distributions.approximate_quantiles(ranks_shuffled, ["name"], ["x"], wanted))
+    assert {name: row[name] / n for name in wanted} == pytest.approx(wanted, abs=0.0005)

@@ -24,7 +24,8 @@ _WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 _CELLS_PER_BANDWIDTH = 16
 _KERNEL_REACH = 8
-_SKETCH_ACCURACY = 2_000
+# A sketch can use up all of its rank error, 1 / accuracy, and a row more. This is half the promised error.
+_SKETCH_ACCURACY = 4_000
 
 
 def shapes(values: DataFrame, by: Sequence[str]) -> DataFrame:
