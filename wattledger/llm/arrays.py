@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # An odd multiplier that spreads the bits of a 64-bit value: 2^64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -31,3 +32,23 @@ def in_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = 2**18) -> It
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     for first, last in pairwise([*run_starts(ends // chunk_bytes), len(texts)]):
         yield texts[first:last].to_pylist()
+
+
+def texts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The ``text`` column of a task's batches, in chunks."""
+    for batch in batches:
+        yield from in_chunks(batch["text"])
+
+
+def tally(rows: DataFrame, size: int, add: Callable[[np.ndarray, list[bytes]], None]) -> np.ndarray:
+    """``size`` counters over all of the ``text`` column. Each task counts with ``add``, and a tree sums the tasks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(size, np.int64)
+        for texts in texts_of(batches):
+            add(counters, texts)
+        yield pa.record_batch({"counters": [counters.tobytes()]})
+
+    per_task = rows.select("text").mapInArrow(count, "counters binary").rdd
+    total = per_task.treeAggregate(0, lambda so_far, row: so_far + np.frombuffer(row[0], np.int64), np.add, depth=3)
+    return total + np.zeros(size, np.int64)

@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm import exact_dedup, extraction, search, sharding, simhash
+from wattledger.llm import exact_dedup, extraction, packing, recipe, repeats, search, sharding, simhash, toxicity
 from wattledger.llm.corpus import read_corpus_table, utf8
+from wattledger.llm.tokens import Vocabulary
 from wattledger.operators.checkpoints import pin_columnar
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and its offending sentences, by a model that never saw the held-out labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scored = recipe.toxicity_model(documents, read_corpus_table(spark, data_dir, "labels")).score(documents)
+    held_out = toxicity.is_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", F.array_join("offending", "\n").alias("offending"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes with the strings of 100 bytes that occurred before, and a digest of the rest."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) as n_removed",
+        "cast(size(removed) as long) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of 4-word shingles, and its group of fingerprints linked at up to 4 bits."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -23,6 +43,19 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_matches(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many tokens as the corpus has, at the target weights, reading no document more than twice."""
+    return recipe.target_mix(read_corpus_table(spark, data_dir, "documents"), share=1.0, max_epochs=2)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of 1,024 tokens, each with a checksum in place of its ids."""
+    pieces = packing.pack_documents(read_corpus_table(spark, data_dir, "documents"), Vocabulary(spark))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))

@@ -55,7 +55,7 @@ def near_duplicate_groups(
 
     prints = pin_columnar(one_row_per_id(documents).select("doc_id", fingerprints(utf8()).alias("fingerprint")))
     nodes = pin_columnar(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")))
-    components = connected_components(_links(nodes, max_distance, cell_variants))
+    components = connected_components(link_fingerprints(nodes, max_distance, cell_variants))
     labelled = nodes.join(components, "node", "left")
     groups = labelled.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -76,7 +76,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), signed=True)
 
 
-def _links(nodes: DataFrame, max_distance: int, cell_variants: int) -> DataFrame:
+def link_fingerprints(nodes: DataFrame, max_distance: int, cell_variants: int) -> DataFrame:
     """Links (a, b) that connect exactly the nodes which chains of close fingerprints connect."""
     radius = (max_distance + 1) // 2
 
