@@ -9,7 +9,6 @@ window of a shard needs padding.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,8 @@ def pack_documents(
     the sequence) and ids (little-endian, 32 bits each). Every id is in exactly one piece.
 
     A null or empty text is the end id alone. Each row is a document of its own, also if it is
-    repeated or has no doc_id. Equal scores go to the smaller doc_id, and a seed without neighbours is
-    followed by the next unused document. Other columns are ignored, and no documents give no pieces.
+    repeated or has no doc_id. Equal scores go to the smaller doc_id, and when a seed's neighbours run out
+    the next unused document is the new seed. Other columns are ignored; no documents give no pieces.
     """
     if min(window, query_terms, shard_bytes) < 1:
         raise ValueError("window, query_terms and shard_bytes must be positive.")
@@ -75,17 +74,16 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 def _fill_windows(sizes: Sequence[int], index: IndexShard, window: int, query_terms: int) -> list[int]:
     """The order in which a shard's documents are laid end to end."""
     unused = np.ones(len(sizes), bool)
-    any_unused = (number for number in range(len(sizes)) if unused[number])
-    order, filled = [], 0
-    while len(order) < len(sizes):
-        room = -filled % window
-        neighbours = index.neighbours(order[-1], unused, query_terms) if room else ()
-        for number in chain(neighbours, any_unused):
-            unused[number] = False
-            order.append(number)
-            filled += sizes[number]
-            if (room := room - sizes[number]) <= 0:
-                break
+    fresh_seeds = (number for number in range(len(sizes)) if unused[number])
+    order, filled, neighbours = [], 0, iter(())
+    for _ in sizes:
+        neighbour = next(neighbours, None)
+        number = next(fresh_seeds) if neighbour is None else neighbour
+        unused[number] = False
+        order.append(number)
+        if neighbour is None or filled % window + sizes[number] >= window:
+            neighbours = index.neighbours(number, unused, query_terms)
+        filled += sizes[number]
     return order
 
 
