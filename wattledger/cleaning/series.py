@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.numbers import capped, is_finite, null_if_negative
+from wattledger.functions.numbers import capped, deviation_sql, is_finite, null_if_negative
 from wattledger.operators.checkpoints import Measured
 from wattledger.operators.joins import Transform, prepare_lookup
 from wattledger.operators.ordered import over_window, running_totals
@@ -86,7 +86,7 @@ def zscore_outliers(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("id",), deviations: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
     """One row per reading that is more than ``deviations`` population deviations from its column's mean."""
-    moments = df.selectExpr(*[f"struct(avg({name}), stddev_pop({name}))" for name in columns]).first()
+    moments = df.selectExpr(*[f"struct(avg({name}), {deviation_sql(name)})" for name in columns]).first()
     scores = {
         name: (F.col(name), F.try_divide(F.col(name) - F.lit(mean), F.lit(spread).cast("double")))
         for name, (mean, spread) in zip(columns, moments, strict=True)

@@ -34,6 +34,11 @@ def null_if_negative(column: str) -> Column:
     return F.expr(f"if({column} >= 0, {column}, null)")
 
 
+def deviation_sql(value: str) -> str:
+    """The population deviation as an aggregate; null for a constant, whose rounding errors would not give exactly 0."""
+    return f"if(min({value}) < max({value}), stddev_pop({value}), null)"
+
+
 def parse_number(cell: Column) -> Column:
     """Read a decimal number written with a point or a comma; anything else gives null. It may overflow to infinity."""
     return F.when(cell.rlike(_DECIMAL), F.replace(cell, F.lit(","), F.lit(".")).cast("double"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.bands import Bands
-from wattledger.functions.numbers import capped
+from wattledger.functions.numbers import capped, deviation_sql
 from wattledger.operators.checkpoints import measure
 from wattledger.operators.joins import join_lookup, join_on
 from wattledger.operators.quantiles import quantiles
@@ -145,22 +145,13 @@ def approximate_quantiles(
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation of each pair of columns, over the rows that have both; null if either is constant."""
-    entries = ", ".join(
-        f"named_struct('measure_a', '{a}', 'measure_b', '{b}', 'a', double({a}), 'b', double({b}))" for a, b in pairs
-    )
-    # A row of nulls counts for nothing, but gives every pair its group even if the table is empty.
-    columns = sorted({column for pair in pairs for column in pair})
-    nulls = df.sparkSession.range(0, 1, 1, 1).selectExpr(*[f"null as {column}" for column in columns])
-    return (
-        df.select(*columns)
-        .unionByName(nulls)
-        .selectExpr(f"inline(array({entries}))")
-        .groupBy("measure_a", "measure_b")
-        .agg(
-            F.expr("count(a, b) as n"),
-            F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b)) * sqrt(regr_syy(a, b))) as correlation"),
-        )
-    )
+
+    def figures(a: str, b: str) -> str:
+        spread = " * ".join(deviation_sql(f"if({other} is null, null, {one})") for one, other in ((a, b), (b, a)))
+        pair = f"'{a}' as measure_a, '{b}' as measure_b"
+        return f"struct({pair}, count({a}, {b}) as n, try_divide(covar_pop({a}, {b}), {spread}) as correlation)"
+
+    return df.selectExpr(f"array({', '.join(figures(a, b) for a, b in pairs)}) as pairs").selectExpr("inline(pairs)")
 
 
 def cap_columns(df: DataFrame, caps: dict[str, Column]) -> DataFrame:
