@@ -33,12 +33,11 @@ def spark() -> Iterator[SparkSession]:
 
 @contextmanager
 def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: slices, salted joins, refined quantiles and split files."""
+    """Make small tables take the paths of huge ones: slices, salted joins and refined quantiles."""
     limits = {
         settings.BROADCAST_BYTES.key: 0,
         settings.MIN_SLICE_ROWS.key: 1,
         settings.QUANTILE_SORT_ROWS.key: 8,
-        settings.WHOLE_FILE_BYTES.key: 1500,
     }
     for key, value in limits.items():
         spark.conf.set(key, value)
@@ -64,6 +63,8 @@ def any_size(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -94,6 +95,19 @@ def write_tables(folder: Path, contents: Mapping[Table, Iterable[Mapping]]) -> s
     return str(folder)
 
 
+def write_files(root: Path, contents: Mapping[str, str | bytes | None], modified: int = 1_000) -> str:
+    """Write files, dated ``modified`` seconds after 1970. None gives a named pipe, which cannot be read as a file."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).unlink(missing_ok=True)
+        if content is None:
+            os.mkfifo(root / name)
+        else:
+            (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+            os.utime(root / name, (modified, modified))
+    return str(root)
+
+
 def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
     """Tables with nulls, non-finite values, ties, hot keys, odd text and rows on every time boundary.
 
@@ -239,7 +253,7 @@ def _raw_files(pick: random.Random) -> list[dict]:
         return whole + pick.sample(damaged, 4)
 
     names = ("master_energy_database.csv", "pipeline_summary.csv", "history_unit_test_cpu.csv", "history_lint.csv")
-    folders = ("data/raw/north/n1", "data/raw/north/old rack/a+b%20", "data/raw/süd/raw/x", "data/inbox", "raw/a=b [1]")
+    folders = ("data/raw/north/_n", "data/raw/north/old rack/a+b%20", "data/raw/süd/raw/x", "data/.in:1", "raw/a=b [1]")
     paths = [f"{folder}/{name}" for folder in folders for name in names]
     strays = ("sensors.csv", "history_.csv", "history_a.csv.lock", "history_a.CSV")
     paths += [f"data/raw/north/{name}" for name in strays]

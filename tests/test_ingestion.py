@@ -1,18 +1,20 @@
 """The ingestion service, the lake, maintenance and the source fallback. CSV contents are made up for the tests."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plans import plan_of
 from tests.support.sql_comparison import assert_same_rows, run_sql
-from tests.support.tables import at, column_of, frame, job, rows_of, write_tables
+from tests.support.tables import at, column_of, frame, job, rows_of, write_files, write_tables
 from wattledger.ingestion import duckdb_sql, fallback, maintenance, records, service
 from wattledger.ingestion import lake as lake_module
 from wattledger.ingestion.catalog import catalog
 from wattledger.ingestion.lake import Lake, convert_folder
 from wattledger.schemas import (
+    BEGUN_CYCLES,
     FACT_TABLES,
     INGESTION_LOG,
     JOBS,
@@ -23,6 +25,7 @@ from wattledger.schemas import (
     RUNS,
     SITE_CONFIG,
 )
+from wattledger.sources.database import embedded_database
 from wattledger.sources.raw_zone import RawZone
 from wattledger.sources.store import Store
 from wattledger.sources.tables import read_table, rewrites_of
@@ -46,13 +49,10 @@ def raw_root(tmp_path):
         "cycle=20260629T000500Z/raw/south/a/b/history_unit_test_cpu.csv": (HEADER + APRIL).encode(),
         "cycle=20260629T000500Z/raw/south/notes.csv": b"text",
         f"cycle=20260629T001000Z/{JOB_FILE}": (HEADER + APRIL.replace(",10", ",99") + MAY + UNDATED).encode(),
-        "cycle=20260629T001000Z/raw/north/pipeline_summary.csv": b"\xff",
+        "cycle=20260629T001000Z/raw/north/pipeline_summary.csv": None,
         "cycle=20260629T001000Z/raw/north/pipeline_summary.csv.lock": b"1",
     }
-    for path, content in files.items():
-        (tmp_path / "zone" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "zone" / path).write_bytes(content)
-    return str(tmp_path / "zone")
+    return write_files(tmp_path / "zone", files)
 
 
 def zone_of(spark, contents, cycle=0):
@@ -64,6 +64,19 @@ def zone_of(spark, contents, cycle=0):
     return RawZone.from_table(frame(spark, RAW_FILES, files))
 
 
+def store_that_stops(spark, root, stop_at):
+    """It writes one row of the table ``stop_at`` and then ends the job."""
+
+    class StoppingStore(Store):
+        def insert_absent(self, table, rows):
+            buckets = super().insert_absent(table, rows.limit(1) if table == stop_at else rows)
+            if table == stop_at:
+                raise InterruptedError
+            return buckets
+
+    return StoppingStore(spark, root)
+
+
 def assert_fully_ingested(store):
     log = rows_of(store.read(INGESTION_LOG), "run_at")
     assert [[row[name] for name in LOG_COUNTS] for row in log] == [[3, 2, 0, 1, 0], [2, 1, 1, 1, 1]]
@@ -106,19 +119,45 @@ def test_ingesting_twice_changes_nothing(spark, raw_root, sites, tmp_path):
 
 @pytest.mark.parametrize("stop_at", [JOBS, INGESTION_LOG], ids=lambda table: table.name)
 def test_ingestion_resumes_after_a_stop(spark, raw_root, sites, tmp_path, stop_at):
-    class StoppingStore(Store):
-        def insert_absent(self, table, rows):
-            super().insert_absent(table, rows.limit(1) if table == stop_at else rows)
-            if table == stop_at:
-                raise InterruptedError
-
     with pytest.raises(InterruptedError):
-        service.ingest_folder(raw_root, StoppingStore(spark, str(tmp_path / "store")), sites)
+        service.ingest_folder(raw_root, store_that_stops(spark, str(tmp_path / "store"), stop_at), sites)
     store = Store(spark, str(tmp_path / "store"))
     service.ingest_folder(raw_root, store, sites)
     assert_fully_ingested(store)
 
 
+@pytest.mark.parametrize("stop_at", [BEGUN_CYCLES, *FACT_TABLES, LINEAGE], ids=lambda table: table.name)
+def test_a_stopped_cycle_of_a_plain_tree_is_resumed_under_its_own_time(spark, sites, tmp_path, stop_at):
+    names = (JOB_FILE, "raw/north/history_a_cpu.csv", "raw/north/pipeline_summary.csv")
+    root = write_files(tmp_path / "tree", dict.fromkeys(names, HEADER + APRIL + MAY))
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(InterruptedError):
+        service.ingest_folder(root, store_that_stops(spark, store.root, stop_at), sites, at("2026-06-29"))
+    service.ingest_folder(root, store, sites, at("2026-07-05"))
+
+    (logged,) = rows_of(store.read(INGESTION_LOG).select("run_at", *LOG_COUNTS))
+    assert list(logged.values()) == [at("2026-06-29"), 3, 6, 0, 0, 0]
+    assert column_of(store.read(LINEAGE), "rows_inserted") == [2, 2, 2]
+
+
+def test_files_beside_cycle_folders_are_a_cycle_of_their_own(spark, raw_root, sites, tmp_path):
+    write_files(Path(raw_root), {"raw/south/_work/master_energy_database.csv": HEADER + MAY})
+    store = Store(spark, str(tmp_path / "store"))
+    service.ingest_folder(raw_root, store, sites, at("2026-06-30"))
+    assert column_of(store.read(INGESTION_LOG), "rows_ingested", "run_at") == [2, 1, 1]
+
+
+def test_a_file_of_the_same_length_and_time_is_not_opened_again(spark, sites, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    for day, (record, modified, energies) in enumerate([(APRIL, 1, [10]), (MAY, 1, [10]), (MAY, 2, [10, 20])], 1):
+        root = write_files(tmp_path / "tree", {JOB_FILE: HEADER + record}, modified)
+        service.ingest_folder(root, store, sites, at(f"2026-07-0{day}"))
+        lake = convert_folder(spark, root, str(tmp_path / "lake"), sites)
+        assert column_of(store.read(JOBS), "total_energy_j") == energies
+        assert column_of(lake.read(JOBS), "total_energy_j") == energies[-1:]
+    assert column_of(store.read(INGESTION_LOG), "rows_duplicate", "run_at") == [0, 1, 0]
+
+
 def test_an_unchanged_file_is_counted_without_being_parsed(spark, sites, tmp_path):
     store, contents = Store(spark, str(tmp_path)), {JOB_FILE: HEADER + APRIL + UNDATED}
     service.ingest(zone_of(spark, contents), store, sites)
@@ -154,6 +193,13 @@ def test_lake_layout_and_second_conversion(spark, raw_root, sites, tmp_path):
     assert "PartitionFilters: [isnotnull(month" in plan_of(lake.read(JOBS).where("month = 4"))
 
 
+def test_unknown_columns_reach_the_lake_and_replace_none_of_its_own(spark, sites, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.convert(zone_of(spark, {JOB_FILE: "Fan-RPM,site,,job_name,fan rpm\n1, moon ,2,a,3,4\n5,\n"}), sites)
+    rows = [(row.site, row.extra) for row in lake.read(JOBS).orderBy("line_no").collect()]
+    assert rows == [("north", {"site": "moon", "fan_rpm": "3"}), ("north", {"site": ""})]
+
+
 def test_a_changed_file_replaces_only_its_own_rows(spark, sites, tmp_path):
     lake, other = Lake(spark, str(tmp_path)), "raw/north/backup/master_energy_database.csv"
     cycles = [
@@ -211,6 +257,16 @@ def test_repair_keeps_other_rows_and_is_done_once(spark, tmp_path):
     assert store.read(JOBS).count() == 3
 
 
+def test_repairing_one_row_rewrites_one_bucket(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.insert_absent(JOBS, frame(spark, JOBS, [job(1), job(2, date=at("2026-05-01"), arch="")]))
+    assert maintenance.repair_table(store, JOBS).count() == 1
+    assert [path.name for path in tmp_path.glob("*.rewrites/*/bucket=*")] == ["bucket=202605"]
+
+    store.insert_absent(JOBS, frame(spark, JOBS, [job(1), job(3)]))
+    assert column_of(read_table(spark, store.root, JOBS), "arch") == ["x86_64"] * 3
+
+
 def test_seeding_twice_adds_nothing(spark, tmp_path):
     days = ["2026-06-22", "2026-06-23", "2026-06-23", "2026-06-30"]
     log = frame(spark, INGESTION_LOG, [{"id": n, "run_at": at(day), "rows_ingested": n} for n, day in enumerate(days)])
@@ -224,21 +280,37 @@ def test_every_fallback_source_gives_the_same_columns(spark, sites, tmp_path):
     zone, lake = zone_of(spark, {JOB_FILE: HEADER + MAY + APRIL}), Lake(spark, str(tmp_path / "lake"))
     (tmp_path / "energy_jobs.parquet").write_text("made-up damage")
     sources = {
-        "missing": lambda: fallback.jobs_from_store(read_table(spark, str(tmp_path / "nowhere"), JOBS)),
-        "damaged": lambda: fallback.jobs_from_store(read_table(spark, str(tmp_path), JOBS)),
-        "invalid": lambda: fallback.jobs_from_store(frame(spark, JOBS, [job(1, is_valid=False)])),
-        "lake": lambda: fallback.jobs_from_lake(lake),
+        "missing": lambda: fallback.from_store(read_table(spark, str(tmp_path / "nowhere"), JOBS)),
+        "damaged": lambda: fallback.from_store(read_table(spark, str(tmp_path), JOBS)),
+        "invalid": lambda: fallback.from_store(frame(spark, JOBS, [job(1, is_valid=False)])),
+        "lake": lambda: fallback.from_lake(lake),
     }
 
     def load(expected_source, expected_energies):
         loaded = fallback.load_first_available(spark, sources)
-        assert (loaded.source, dict(loaded.jobs.dtypes)) == (expected_source, LAKE_JOBS.types)
-        assert column_of(loaded.jobs, "total_energy_j", "record_id") == expected_energies
+        assert (loaded.source, dict(loaded.rows.dtypes)) == (expected_source, LAKE_JOBS.types)
+        assert column_of(loaded.rows, "total_energy_j", "record_id") == expected_energies
 
     load("none", [])
-    sources["csv"] = lambda: fallback.jobs_from_raw_files(zone, sites)
+    sources["csv"] = lambda: fallback.from_raw_files(zone, sites)
     load("csv", [20, 10])
     lake.convert(zone, sites)
     load("lake", [20, 10])
-    sources = {"store": lambda: fallback.jobs_from_store(frame(spark, JOBS, [job(1, 7.0)]))} | sources
+    sources = {"store": lambda: fallback.from_store(frame(spark, JOBS, [job(1, 7.0)]))} | sources
     load("store", [7])
+
+
+def test_each_dataset_falls_back_on_its_own(spark, sites, tmp_path):
+    history, summary = "raw/north/history_a_cpu.csv", "raw/north/pipeline_summary.csv"
+    raw = write_files(tmp_path / "tree", dict.fromkeys([JOB_FILE, history, summary], HEADER + MAY))
+    lake = str(tmp_path / "lake")
+    Lake(spark, lake).convert(zone_of(spark, dict.fromkeys([JOB_FILE, history], HEADER + APRIL)), sites)
+    with embedded_database(spark) as database:
+        database.create_if_missing(JOBS)
+        database.insert_absent(JOBS, frame(spark, JOBS, [job(7)]))
+        loaded = fallback.load_datasets(database, lake, raw, sites)
+    missing = fallback.load_datasets(*[f"{tmp_path}/nowhere"] * 3, sites)
+
+    found = {name: (one.source, column_of(one.rows, "pipeline_id")) for name, one in loaded.items()}
+    assert found == {"jobs": ("store", ["7"]), "components": ("lake", ["1"]), "runs": ("csv", ["2"])}
+    assert all((one.source, one.rows.dtypes) == ("none", loaded[name].rows.dtypes) for name, one in missing.items())

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
-from tests.support.plans import plan_of
+from tests.support.sql_comparison import assert_same_rows
 from tests.support.tables import at, column_of, job, rows_of, write_tables
 from wattledger.models.forest import EnergyModel, ForestSpec
 from wattledger.plans import analysis_run, curation, dashboards
+from wattledger.reporting import queries as reporting
 from wattledger.schemas import JOBS, LAKE_JOBS, RUNS
+from wattledger.settings import AS_OF
 from wattledger.sources.tables import read_table
 
 NOW = at("2026-04-02")
@@ -32,6 +34,12 @@ def test_an_overview_refresh_replaces_the_last_and_takes_filters(spark, tmp_path
     assert len(parts_of(dashboard)) == 10
 
 
+def test_panels_from_the_shared_totals_equal_those_from_the_jobs(spark, awkward_dir, tmp_path):
+    dashboard = dashboards.refresh_overview(spark, awkward_dir, str(tmp_path), AS_OF)
+    for panel in ("recent_daily_trends", "weekly_energy_delta", "monthly_category_energy", "energy_by_dimension"):
+        assert_same_rows(dashboard.read(panel).toArrow(), getattr(reporting, panel)(spark, awkward_dir).toArrow())
+
+
 def test_one_repository_can_be_read_and_refreshed_alone(spark, tmp_path):
     names = ["org_a", "org_A", "", "a/b=" + "x" * 300]
     facts = [job(n, repo_name=name) for n, name in enumerate(names)]
@@ -41,11 +49,14 @@ def test_one_repository_can_be_read_and_refreshed_alone(spark, tmp_path):
     for n, name in enumerate(names):
         timeline = dashboards.repository_panel(dashboard, "commit_timeline", name)
         assert column_of(timeline, "commit_id") == [f"c{n}"]
-        assert "PartitionFilters: [isnotnull(repo_bucket" in plan_of(timeline)
+        assert len(timeline.inputFiles()) == 1
     assert dashboards.repository_panel(dashboard, "recent_changes_per_repo", "org_a").isEmpty()
 
-    dashboards.refresh_repositories(spark, data_dir, output, NOW, repo="org_A")
-    assert set(column_of(dashboards.panel_sizes(dashboard), "repo_name")) == {"org_A"}
+    later = write_tables(tmp_path / "later", {RUNS: [fact | {"commit_id": "new"} for fact in facts]})
+    dashboards.refresh_repositories(spark, later, output, NOW, repo="org_A")
+    assert column_of(dashboard.read("commit_timeline"), "commit_id") == ["c0", "c2", "c3", "new"]
+    assert set(column_of(dashboard.read("job_structure_evolution"), "repo_name")) == set(names) - {"org_A"}
+    assert dashboard.superseded() == []
 
 
 def test_curation_replaces_its_tables_and_keeps_every_snapshot(spark, tmp_path):

@@ -1,21 +1,23 @@
 """Versioned outputs, the store, the raw zone and the database. File contents are made up for the tests."""
 
 import hashlib
+import io
 import math
-from contextlib import closing
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plans import plan_of
 from tests.support.sql_comparison import assert_same_rows
-from tests.support.tables import at, column_of, frame, job, rows_of, write_tables
+from tests.support.tables import at, column_of, frame, job, rows_of, write_files, write_tables
 from wattledger.ingestion import records
-from wattledger.schemas import JOBS, RAW_FILES
-from wattledger.sources import filesystem
+from wattledger.schemas import JOBS, RAW_FILES, RUNS
+from wattledger.sources import file_tasks, raw_zone
 from wattledger.sources.database import Database, embedded_database
-from wattledger.sources.raw_zone import RawZone, cycle_folders
-from wattledger.sources.store import Store, absent_rows
+from wattledger.sources.raw_zone import RawZone
+from wattledger.sources.store import Store, absent_rows, measure_batch
 from wattledger.sources.tables import read_table, usable_jobs, valid_rows
 from wattledger.sources.versions import VersionedFolder
 
@@ -36,6 +38,22 @@ def test_a_version_counts_only_when_it_is_complete(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/version=00000001", f"{tmp_path}/version=00000002"]
 
 
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = VersionedFolder(spark, f"{tmp_path}/first")
+
+    def add(*ids):
+        rows = spark.range(10).where(F.col("id").isin(*ids))
+        table.update(rows, F.col("id") % 3, lambda stored: rows if stored is None else stored.union(rows))
+
+    for ids in ((0, 1), (4,), (), (7, 2)):
+        add(*ids)
+
+    assert table.superseded() == [f"{table.root}/version=00000002", f"{table.root}/version=00000003"]
+    moved = VersionedFolder(spark, str(Path(table.root).rename(tmp_path / "moved")))
+    assert column_of(moved.read(), "id") == [0, 1, 2, 4, 7]
+    assert sorted(path.name for path in Path(moved.path()).glob("bucket=*")) == ["bucket=1", "bucket=2"]
+
+
 def test_usable_jobs(spark):
     energies = [5.0, None, math.nan, math.inf, -1.0, 1e6]
     jobs = [*[job(n, energy) for n, energy in enumerate(energies)], job(8, is_valid=False), job(9, is_valid=None)]
@@ -67,76 +85,95 @@ def test_compaction_keeps_the_rows_and_their_keys(spark, tmp_path):
 
 
 def test_the_key_check_reads_only_key_columns_in_the_time_span(spark, sample_dir):
-    plan = plan_of(absent_rows(frame(spark, JOBS, [job(1)]), read_table(spark, sample_dir, JOBS), JOBS.key))
+    batch = measure_batch(frame(spark, JOBS, [job(1)]), JOBS.key)
+    plan = plan_of(absent_rows(batch, read_table(spark, sample_dir, JOBS), JOBS.key))
     assert "GreaterThanOrEqual(date" in plan
     assert "ReadSchema: struct<date:timestamp,pipeline_id:string,job_name:string,site:string>" in plan
 
 
-def test_a_folder_lists_empty_and_unreadable_files(spark, tmp_path):
-    folder = tmp_path / "raw" / "north" / "old rack+1%20"
-    folder.mkdir(parents=True)
-    for name, content in {"good.csv": b"a\n1", "empty.csv": b"", "binary.csv": b"\xff\xfe"}.items():
-        (folder / name).write_bytes(content)
+@pytest.mark.parametrize("table", [JOBS, RUNS], ids=lambda table: table.name)
+def test_the_key_check_opens_only_the_buckets_of_the_batch(spark, tmp_path, table):
+    old, middle, new = (job(n, date=at(f"2026-0{n}-01"), pipeline_id=f"{n}000000") for n in (1, 2, 3))
+    store = Store(spark, str(tmp_path))
+    (bucket,) = store.insert_absent(table, frame(spark, table, [middle]))
+    store.insert_absent(table, frame(spark, table, [old]))
+    for file in tmp_path.glob(f"*/bucket={bucket}/*.parquet"):
+        file.write_text("made-up damage, which any read would trip over")
+
+    buckets = store.insert_absent(table, frame(spark, table, [old, new]))
+    assert column_of(store.read(table, buckets), "pipeline_id") == ["1000000", "3000000"]
+
+
+def test_a_flat_table_stays_readable_and_gets_buckets_by_compaction(spark, tmp_path):
+    frame(spark, JOBS, [job(1)]).write.parquet(f"{tmp_path}/{JOBS.name}.parquet")
+    store = Store(spark, str(tmp_path))
+    store.insert_absent(JOBS, frame(spark, JOBS, [job(1), job(2, date=at("2026-05-01"))]))
+    assert store.read(JOBS).count() == 2
+    store.compact(JOBS)
+    assert column_of(store.read(JOBS, [202605]), "pipeline_id") == ["2"]
 
-    files = rows_of(RawZone.from_folders(spark, [str(tmp_path)], at("2026-06-29")).files, "path")
+
+def test_a_folder_lists_every_file_at_any_depth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_zone, "_FOLDERS_PER_TASK", 1)
+    root = tmp_path / "süd rack+1%20"
+    contents = {".cache/.a.csv": b"", "_work/a/b/c/d:e/_b.csv": b"a\n1", "binary.csv": b"\xff\xfe", "pipe.csv": None}
+
+    files = rows_of(RawZone.from_folder(spark, write_files(root, contents), at("2026-06-29")).files, "path")
 
     assert [(row["path"], row["checksum"]) for row in files] == [
-        (f"{folder}/binary.csv", None),
-        (f"{folder}/empty.csv", hashlib.md5(b"").hexdigest()),
-        (f"{folder}/good.csv", hashlib.md5(b"a\n1").hexdigest()),
+        (f"{root}/{name}", None if data is None else hashlib.md5(data).hexdigest()) for name, data in contents.items()
     ]
     assert {row["collected_at"] for row in files} == {at("2026-06-29")}
 
 
-@pytest.mark.parametrize("lines", [1, 500], ids=["read whole", "read in splits"])
-def test_a_stray_byte_costs_nothing_and_a_read_error_the_whole_file(spark, tmp_path, as_if_huge, lines):
-    content = b"job_name\n" + b"build\n" * lines + b"caf\xe9\n"
-    (tmp_path / "history_a.csv").write_bytes(content)
-    # Hadoop stores a checksum beside a file that it writes. Changing the file afterwards makes reading it fail.
-    hadoop, failing = filesystem.resolve(spark, f"{tmp_path}/history_b.csv")
-    with closing(hadoop.create(failing)) as stream:
-        stream.write(bytearray(content))
-    (tmp_path / "history_b.csv").write_bytes(content[:-2] + b"e\n")
+def test_stray_bytes_and_a_byte_order_mark_cost_no_record(spark, tmp_path):
+    contents = {"history_a.csv": b"\xff,job_name\n1,caf\xe9\n", "history_b.csv": b"\xef\xbb\xbfjob_name\nbuild"}
+    zone = RawZone.from_folder(spark, write_files(tmp_path, contents))
+    assert column_of(records.parse(zone), "job_name") == ["build", "caf\N{REPLACEMENT CHARACTER}"]
+
 
-    zone = RawZone.from_folders(spark, [str(tmp_path)])
+def test_a_read_that_fails_midway_gives_no_checksum_and_stops_nothing(monkeypatch):
+    class Disk:
+        def open_input_stream(self, location, compression):
+            return (FailingFile if location == "bad" else io.BytesIO)(b"line\n" * 50_000)
 
-    assert [checksum is None for checksum in column_of(zone.files, "checksum", "path")] == [False, True]
-    assert column_of(records.parse(zone), "job_name") == ["build"] * lines + ["caf\N{REPLACEMENT CHARACTER}"]
+    class FailingFile(io.BytesIO):
+        def readinto(self, buffer):
+            if self.tell():
+                raise OSError("made-up failure")
+            return super().readinto(buffer)
+
+    monkeypatch.setattr(file_tasks, "open_filesystem", lambda uri: Disk())
+    rows = pa.Table.from_batches(file_tasks.read_contents("", [pa.record_batch({"location": ["bad", "good"]})]))
+    assert [row["location"] for row in rows.to_pylist() if row["checksum"]] == ["good"]
 
 
 def test_cycle_folders_date_their_files(spark, tmp_path):
-    for name in ("cycle=20260629T001000.5Z", "cycle=20260629T000500Z", "cycle=soon"):
-        (tmp_path / name / "raw").mkdir(parents=True)
-        (tmp_path / name / "raw" / "a.csv").write_text("a")
-    times = [at("2026-06-29T00:05"), at("2026-06-29T00:10:00.5")]
-
-    cycles = cycle_folders(spark, str(tmp_path))
-    files = rows_of(RawZone.from_folders(spark, list(cycles.values())).files, "collected_at")
-
-    assert list(cycles) == times
-    assert [(row["path"], row["collected_at"]) for row in files] == [("raw/a.csv", time) for time in times]
-
-
-def test_a_file_read_in_splits_parses_like_one_read_whole(spark, tmp_path, as_if_huge):
-    lines = [f'{n},"job, {n}"' if n % 50 else 'broken"' for n in range(2500)]
-    content = "\n" * 1200 + "\r\n".join(["Pipeline ID,job_name", *lines])
-    path = tmp_path / "raw [1]" / "master_energy_database.csv"
-    path.parent.mkdir()
-    path.write_bytes(content.encode())
-    whole = RawZone.from_table(frame(spark, RAW_FILES, [{"file_id": 1, "path": str(path), "content": content}]))
-
-    checksums = set()
-    for split_bytes in (1000, 30_000):
-        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        try:
-            split = RawZone.from_folders(spark, [str(tmp_path)])
-        finally:
-            spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        checksums.add(split.files.first().checksum)
-        assert_same_rows(*(records.parse(zone).drop("file_id", "collected_at").toArrow() for zone in (split, whole)))
-
-    assert len(checksums - {None}) == 1
-    assert records.parse(whole).count() == 2450
+    names = ("cycle=20260629T001000.5Z", "cycle=20260629T000500Z", "cycle=soon", "cycle=20261399T000000Z")
+    root = write_files(tmp_path, {f"{name}/raw/a.csv": "a" for name in names})
+
+    files = rows_of(RawZone.from_folder(spark, root, at("2027-01-01")).files, "collected_at", "path")
+
+    assert [(row["path"], row["collected_at"]) for row in files] == [
+        ("raw/a.csv", at("2026-06-29T00:05")),
+        ("raw/a.csv", at("2026-06-29T00:10:00.5")),
+        *[(f"{root}/{name}/raw/a.csv", at("2027-01-01")) for name in sorted(names[2:])],
+    ]
+
+
+@pytest.mark.parametrize("end", ["", "\n", "\r"])
+def test_a_file_of_many_blocks_reads_alike_from_a_folder_and_a_table(spark, tmp_path, end):
+    lines = [f'{n},"job,\r{n}"' if n % 50 else 'broken"' for n in range(2500)]
+    content = "\ufeff" + "\n" * 1200 + "\r\n".join(["Pipeline ID,job_name", *lines]) + end
+    name = "raw [1]/master_energy_database.csv"
+    zones = (
+        RawZone.from_folder(spark, write_files(tmp_path, {name: content})),
+        RawZone.from_table(frame(spark, RAW_FILES, [{"file_id": 1, "path": f"{tmp_path}/{name}", "content": content}])),
+    )
+
+    assert_same_rows(*(records.parse(zone).drop("file_id", "collected_at").toArrow() for zone in zones))
+    assert {zone.files.first().checksum for zone in zones} == {hashlib.md5(content.encode()).hexdigest()}
+    assert records.parse(zones[0]).where("pipeline_id is not null").count() == 2450
 
 
 @pytest.fixture

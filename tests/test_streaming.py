@@ -1,13 +1,14 @@
 """Each stream ends with the result of its batch job, after late rows, restarts and a replayed batch."""
 
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.sql_comparison import assert_same_rows, run_sql
-from tests.support.tables import arrow_table, awkward_tables, column_of, frame, job, rows_of
+from tests.support.tables import arrow_table, awkward_tables, column_of, frame, job, rows_of, write_files
 from wattledger.ingestion import duckdb_sql as ingestion_sql
 from wattledger.ingestion import service
 from wattledger.ingestion.lake import Lake
@@ -18,15 +19,15 @@ from wattledger.schemas import ENERGY, FACT_TABLES, INGESTION_LOG, JOBS, LINEAGE
 from wattledger.sources.store import Store
 from wattledger.sources.tables import read_table
 from wattledger.sources.versions import VersionedFolder
-from wattledger.streaming import feeds, rollups
+from wattledger.streaming import feeds, rollups, watcher
 from wattledger.streaming.runtime import read_inbox
 
 
 class StoppingFolder(VersionedFolder):
     """Stops the job after a batch is stored but before its progress is saved, so that the batch is replayed."""
 
-    def replace(self, table, label="ok"):
-        super().replace(table, label)
+    def update(self, *arguments):
+        super().update(*arguments)
         raise InterruptedError
 
 
@@ -67,6 +68,47 @@ def test_totals_are_current_after_every_batch(spark, tmp_path, source, keep, in_
         assert_same_rows(stored.toArrow(), in_batch(frame(spark, source, rows[:end])).toArrow())
 
 
+def test_state_partitions_are_an_argument_and_leave_the_session_alone(spark, tmp_path):
+    deliver(spark, tmp_path, JOBS, [job(1)])
+    stream = read_inbox(spark, f"{tmp_path}/inbox", JOBS.schema, state_partitions=11)
+    query = rollups.keep_daily_site_energy(stream, VersionedFolder(spark, f"{tmp_path}/table"), f"{tmp_path}/progress")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 11
+
+
+def test_a_watched_tree_reaches_the_store_and_the_lake_once_across_a_restart(spark, tmp_path):
+    # Made-up files: none at first, then one that grows and one that is unreadable for a while.
+    header = "date,pipeline_id,total_energy_j\n"
+    grown, late = "raw/a/master_energy_database.csv", "raw/b/.sync/master_energy_database.csv"
+    changes = [
+        {grown: header + "2026-04-01,1,10\n", late: None},
+        {grown: header + "2026-04-01,1,11\n2026-05-01,2,20\n", late: header + "2020-01-01,3,30\n"},
+    ]
+    store, lake, tree = Store(spark, f"{tmp_path}/store"), Lake(spark, f"{tmp_path}/lake"), tmp_path / "tree"
+    tree.mkdir()
+
+    class Collector(Event):
+        def wait(self, timeout):
+            assert 0 < timeout < watcher.POLL_SECONDS
+            return not (changes and write_files(tree, changes.pop(0)))
+
+    class StoppingLake(Lake):
+        def refresh(self, zone, site_config):
+            if not changes:
+                raise InterruptedError
+            super().refresh(zone, site_config)
+
+    with pytest.raises(InterruptedError):
+        watcher.watch(str(tree), store, StoppingLake(spark, lake.root), stop=Collector())
+    watcher.watch(str(tree), store, lake, stop=Collector())
+
+    assert column_of(store.read(JOBS), ENERGY) == [10, 20, 30]
+    assert column_of(lake.read(JOBS), ENERGY) == [11, 20, 30]
+    log = store.read(INGESTION_LOG).orderBy("run_at").select("rows_ingested", "rows_duplicate", "errors")
+    assert log.collect() == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (0, 3, 0)]
+
+
 def test_a_late_run_becomes_the_predecessor(spark, tmp_path):
     deliveries = [
         ([job(9, 110.0)], (1, 110, None, None)),
@@ -83,9 +125,10 @@ def test_a_late_run_becomes_the_predecessor(spark, tmp_path):
 def test_streamed_ingestion_equals_batch_ingestion(spark, awkward_dir, tmp_path):
     class StoppingStore(Store):
         def insert_absent(self, table, rows):
-            super().insert_absent(table, rows)
+            buckets = super().insert_absent(table, rows)
             if table == INGESTION_LOG:
                 raise InterruptedError
+            return buckets
 
     def ingest(stream, store):
         sites = read_table(spark, awkward_dir, SITE_CONFIG)

@@ -18,11 +18,10 @@ from wattledger.reporting.overview import CO2_GRAMS_PER_JOULE
 from wattledger.schemas import FACT_TABLES, INGESTION_LOG, JOBS, RAW_FILES, RUNS, SITE_CONFIG
 from wattledger.session import build_session
 from wattledger.sources.database import Database
-from wattledger.sources.raw_zone import RawZone
 from wattledger.sources.store import Store
 from wattledger.sources.tables import read_table, read_usable_jobs
 from wattledger.sources.versions import VersionedFolder
-from wattledger.streaming import feeds, rollups
+from wattledger.streaming import feeds, rollups, watcher
 from wattledger.streaming.runtime import read_inbox
 
 _QUERY_PACKAGES = "sources ingestion cleaning features reporting analysis stats deferral models plans".split()
@@ -52,8 +51,15 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def lake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert new and changed raw CSV files into the Parquet lake."""
-    zone = RawZone.from_folders(spark, [args.raw], args.now)
-    Lake(spark, args.lake).refresh(zone, Store(spark, args.data).read(SITE_CONFIG))
+    target = Lake(spark, args.lake)
+    zone = target.read_changed_files(args.raw, args.now)
+    target.refresh(zone, Store(spark, args.data).read(SITE_CONFIG))
+    target.remember(zone)
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the data folder and the lake current while raw CSV files appear and change."""
+    watcher.watch(args.raw, Store(spark, args.data), Lake(spark, args.lake), args.interval)
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +125,7 @@ def stream_lake(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a dashboard table current while rows arrive in an inbox."""
     source, keep = _ROLLUPS[args.rollup]
-    arriving = read_inbox(spark, args.inbox, source.schema)
+    arriving = read_inbox(spark, args.inbox, source.schema, state_partitions=args.state_partitions)
     keep(arriving, VersionedFolder(spark, args.output), args.progress, args.every).awaitTermination()
 
 
@@ -154,6 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
         "inbox": {"help": "folder in which Parquet files arrive"},
         "progress": {"help": "folder in which the stream saves its progress"},
         "jdbc_url": {"help": "JDBC URL of the database"},
+        "database": {"help": "JDBC URL of a database to read in place of the stored tables"},
+        "interval": {"type": float, "default": watcher.POLL_SECONDS, "help": "seconds from one poll to the next"},
+        "state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
         "rollup": {"choices": list(_ROLLUPS)},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time, by default in UTC"},
@@ -165,16 +174,17 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = {
         ingest: "raw data --now",
         lake: "raw data lake --now",
+        watch: "raw data lake --interval",
         repair: "data",
         compact: "data --lake",
         sync: "data jdbc_url",
         refresh: "data output --now --co2 --site --category --repo",
-        curate: "data output --lake --raw",
-        analyze: "data output --lake --raw",
+        curate: "data output --database --lake --raw",
+        analyze: "data output --database --lake --raw",
         retrain: "data models --force",
         stream_ingest: "inbox data progress --every",
         stream_lake: "inbox data lake progress --every",
-        stream_rollup: "rollup inbox output progress --every",
+        stream_rollup: "rollup inbox output progress --every --state-partitions",
         stream_score: "inbox models output progress --every",
         query: "name data --now --output",
     }
@@ -195,11 +205,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _job_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The stored jobs, or those of the lake or the raw files if they are given and the store has none."""
-    sources = {"store": lambda: fallback.jobs_from_store(read_table(spark, args.data, JOBS))}
-    if args.lake:
-        sources["lake"] = lambda: fallback.jobs_from_lake(Lake(spark, args.lake))
-    if args.raw:
-        sources["csv"] = lambda: fallback.jobs_from_raw_files(
-            RawZone.from_folders(spark, [args.raw]), Store(spark, args.data).read(SITE_CONFIG)
-        )
-    return fallback.load_first_available(spark, sources).jobs
+    store = Database(spark, args.database) if args.database else args.data
+    site_config = Store(spark, args.data).read(SITE_CONFIG)
+    return fallback.load_datasets(store, args.lake, args.raw, site_config, ["jobs"])["jobs"].rows

@@ -6,8 +6,6 @@ Raw files each have their own header and damaged lines must be skipped, so lines
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,10 +50,10 @@ def header_names(header: Column) -> Column:
     return F.transform(split_cells(header), lambda cell: F.translate(F.lower(strip(cell)), " -", "__"))
 
 
-def last_positions(names: Column, wanted: Sequence[str]) -> Column:
+def last_positions(names: Column, wanted: Column) -> Column:
     """For each wanted name, its last zero-based position among ``names``, or null."""
     return F.transform(
-        F.lit(list(wanted)),
+        wanted,
         lambda name: F.when(
             F.array_contains(names, name), (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
         ),

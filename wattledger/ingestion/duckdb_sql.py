@@ -111,13 +111,15 @@ WITH_ADDED = f"""{WITH_RECORDS}, added AS (
 )"""
 
 WITH_LAKE_RECORDS = f"""{WITH_RECORDS}, lake_records AS (
-    SELECT file_id, {_timestamp("left(date, 19)")} AS date,
+    SELECT file_id, line_no, job_name AS written_job, {_timestamp("left(date, 19)")} AS date,
         {method_of("coalesce(measurement, measurement_source)")} AS measurement_src,
         CASE WHEN file_type = 'pipeline' THEN {_number("total_pipeline_energy_j")}
             ELSE {_number("total_energy_j")} END AS energy
     FROM parsed JOIN (SELECT file_id, file_type FROM files) USING (file_id)
 ), convertible AS (
     SELECT * EXCLUDE (content) FROM files WHERE file_id IN (SELECT file_id FROM parsed)
+), newest_convertible AS (
+    SELECT * FROM convertible QUALIFY row_number() OVER (PARTITION BY path ORDER BY collected_at DESC) = 1
 )"""
 
 CATALOG_RAW_FILES = f"{WITH_RECORDS} SELECT * EXCLUDE (collected_at, content) FROM files"
@@ -146,6 +148,20 @@ SELECT path AS source_file, conversions, collected_at AS converted_at, checksum,
     count(DISTINCT date_trunc('month', date)) AS months, sum(energy) AS energy_j
 FROM newest JOIN lake_records USING (file_id) GROUP BY ALL"""
 
+KEEP_EXTRA_LAKE_COLUMNS = f"""{WITH_LAKE_RECORDS}, extra_headers AS (
+    SELECT file_id, column_name, max(place) AS place
+    FROM (SELECT file_id, unnest(names) AS column_name, generate_subscripts(names, 1) AS place FROM headers)
+    WHERE column_name NOT IN {("", "date", *_LABELS, *_NUMBERS)} GROUP BY ALL
+), extra_cells AS (
+    SELECT file_type, site, path, column_name, date, cells[place] AS cell
+    FROM newest_convertible JOIN lake_records USING (file_id) JOIN split_lines USING (file_id, line_no)
+        JOIN extra_headers USING (file_id)
+)
+SELECT file_type, site, column_name, count(DISTINCT path) AS files, count(*) AS row_count,
+    count(*) FILTER (cell != '') AS filled_rows, count(DISTINCT cell) FILTER (cell != '') AS distinct_values,
+    min(date) FILTER (cell != '') AS first_date, max(date) FILTER (cell != '') AS last_date
+FROM extra_cells WHERE cell IS NOT NULL GROUP BY ALL"""
+
 REPAIR_STORED_TABLES = """
 SELECT 'energy_jobs' AS table_name, id, coalesce(nullif(measurement_src, ''), 'unknown') AS measurement_src,
     coalesce(nullif(arch, ''), 'x86_64') AS arch, coalesce(nullif(category, ''), 'UNKNOWN') AS category, is_valid

@@ -1,13 +1,15 @@
-"""Job records for analysis from the best source that is up: the store, the lake, or the raw files.
+"""Records for analysis from the best source that is up: the store or a database, the lake, or the raw files.
 
-Every source is brought into the columns of ``LAKE_JOBS``, so later stages need not know which it was.
+Jobs, component readings and runs each fall back on their own. Every source is brought into the
+dataset's ``record_schema``, so later stages need not know which it was.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,61 +20,99 @@ from wattledger.ingestion import records
 from wattledger.ingestion.catalog import file_type, with_arch
 from wattledger.ingestion.lake import Lake
 from wattledger.operators.checkpoints import pin_columnar
+from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import join_lookup
 from wattledger.operators.ordered import with_position
 from wattledger.operators.ranking import deduplicate
-from wattledger.schemas import JOBS, LAKE_JOBS
+from wattledger.schemas import JOBS, READINGS, RUNS, FactTable
+from wattledger.sources.database import Database
 from wattledger.sources.raw_zone import FILE_COLUMNS, RawZone
-from wattledger.sources.tables import empty_table
+from wattledger.sources.tables import empty_table, read_table
 
+DATASETS = {"jobs": JOBS, "components": READINGS, "runs": RUNS}
 NO_SOURCE = "none"
 
+_AS_RECORD = {"id": "record_id", "measurement_src": "measurement", "ingested_at": "converted_at"}
+_VERDICT = ("is_valid", "validation_flags")
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class LoadedJobs:
+class Loaded:
     source: str
-    jobs: DataFrame
+    rows: DataFrame
+
+
+def record_schema(table: FactTable) -> dict[str, str]:
+    """The columns and types in which a dataset is delivered; for jobs, those of ``LAKE_JOBS``."""
+    return {_AS_RECORD.get(name, name): kind for name, kind in table.types.items() if name not in _VERDICT}
+
+
+def load_datasets(
+    store: str | Database,
+    lake_root: str | None,
+    raw_root: str | None,
+    site_config: DataFrame,
+    names: Sequence[str] = tuple(DATASETS),
+) -> dict[str, Loaded]:
+    """Each dataset from its first usable source. ``store`` is a data folder or a database."""
+    spark = site_config.sparkSession
+
+    def load(table: FactTable) -> Loaded:
+        read_stored = store.read_valid if isinstance(store, Database) else partial(read_table, spark, store)
+        sources = {"store": lambda: from_store(read_stored(table), table)}
+        if lake_root:
+            sources["lake"] = lambda: from_lake(Lake(spark, lake_root), table)
+        if raw_root:
+            read_zone = partial(RawZone.from_folder, spark, raw_root, wanted=file_type() == table.file_type)
+            sources["csv"] = lambda: from_raw_files(read_zone(), site_config, table)
+        return load_first_available(spark, sources, table)
+
+    return dict(zip(names, concurrently(spark, [partial(load, DATASETS[name]) for name in names]), strict=True))
 
 
-def load_first_available(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]]) -> LoadedJobs:
+def load_first_available(
+    spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], table: FactTable = JOBS
+) -> Loaded:
     """Try the sources in order and take the first that can be read and has a row; else an empty table."""
+    schema = record_schema(table)
     for name, read in sources.items():
         try:
-            jobs = read().select(*LAKE_JOBS.columns)
-            if not jobs.isEmpty():
-                return LoadedJobs(name, jobs)
-            _log.warning("Job source %r is empty", name)
+            rows = read().select(*schema)
+            if not rows.isEmpty():
+                return Loaded(name, rows)
+            _log.warning("Source %r has no rows for %s", name, table.name)
         except (PySparkException, Py4JJavaError, OSError) as error:
-            _log.warning("Job source %r cannot be read: %s", name, str(error).partition("\n")[0])
-    return LoadedJobs(NO_SOURCE, empty_table(spark, LAKE_JOBS.schema))
+            _log.warning("Source %r of %s cannot be read: %s", name, table.name, str(error).partition("\n")[0])
+    return Loaded(NO_SOURCE, empty_table(spark, ", ".join(f"{name} {kind}" for name, kind in schema.items())))
 
 
-def jobs_from_store(stored: DataFrame) -> DataFrame:
-    """The valid rows of the job table, be it Parquet or in a database."""
-    names = {"id": "record_id", "measurement_src": "measurement", "ingested_at": "converted_at"}
-    return stored.where("is_valid").withColumnsRenamed(names).select(*LAKE_JOBS.columns)
+def from_store(stored: DataFrame, table: FactTable = JOBS) -> DataFrame:
+    """The valid rows of a fact table, be it Parquet or in a database."""
+    return stored.where("is_valid").withColumnsRenamed(_AS_RECORD).select(*record_schema(table))
 
 
-def jobs_from_lake(lake: Lake) -> DataFrame:
-    return _with_record_ids(lake.read(JOBS), lake.current_files())
+def from_lake(lake: Lake, table: FactTable = JOBS) -> DataFrame:
+    if not lake.holds(table):
+        raise FileNotFoundError(f"The lake at {lake.root} has no {table.file_type} files")
+    return _with_record_ids(lake.read(table), lake.current_files(), table)
 
 
-def jobs_from_raw_files(zone: RawZone, site_config: DataFrame) -> DataFrame:
-    """The records of the newest copy of each job file, typed as for ingestion but not validated."""
+def from_raw_files(zone: RawZone, site_config: DataFrame, table: FactTable = JOBS) -> DataFrame:
+    """The records of the newest copy of each file, typed as for ingestion but not validated."""
     as_converted = {"path": "source_file", "collected_at": "converted_at"}
-    copies = zone.files.select(*FILE_COLUMNS).where(file_type() == JOBS.file_type)
+    copies = zone.files.select(*FILE_COLUMNS).where(file_type() == table.file_type)
     newest = deduplicate(copies, ["path"], ["collected_at", "file_id"], "last")
-    typed = records.normalize(records.parse(zone.only(newest), [JOBS]))
-    jobs = with_arch(typed, site_config).withColumnsRenamed(as_converted)
+    typed = records.normalize(records.parse(zone.only(newest), [table]))
+    rows = with_arch(typed, site_config).withColumnsRenamed(as_converted)
     # Analysis scans its source several times, and the text should be parsed only once.
-    return pin_columnar(_with_record_ids(jobs, newest.withColumnsRenamed(as_converted)))
+    return pin_columnar(_with_record_ids(rows, newest.withColumnsRenamed(as_converted), table))
 
 
-def _with_record_ids(jobs: DataFrame, files: DataFrame) -> DataFrame:
+def _with_record_ids(rows: DataFrame, files: DataFrame, table: FactTable) -> DataFrame:
     """Ids in load order: the file's place in the high half and the line number in the low half."""
     load_order = ["converted_at", "source_file"]
     numbered = with_position(files.select(*load_order), [], load_order, "file_no").drop("converted_at")
-    joined = join_lookup(jobs, numbered, ["source_file"])
-    return joined.withColumn("record_id", F.expr("shiftleft(file_no, 32) + line_no")).select(*LAKE_JOBS.columns)
+    joined = join_lookup(rows, numbered, ["source_file"])
+    return joined.withColumn("record_id", F.expr("shiftleft(file_no, 32) + line_no")).select(*record_schema(table))

@@ -1,5 +1,7 @@
 """The lake: every raw record, typed but not validated, as Parquet by file type, site, year and month.
 
+Cells under headers that the schema does not know are kept as text in the map ``extra``.
+
 Raw files change after they were converted, and rewriting a site's whole month for each change would
 cost far more than the change itself. So a conversion only appends: first the file's rows, tagged
 with a new conversion id, then an entry in the manifest. ``Lake.read`` shows only the rows of each
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.dates import utc_day
 from wattledger.ingestion import records
-from wattledger.ingestion.catalog import with_arch
+from wattledger.ingestion.catalog import UNKNOWN, file_type, with_arch
 from wattledger.operators.checkpoints import measure, pin
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import join_lookup, join_on
@@ -34,9 +36,11 @@ from wattledger.sources.versions import VersionedFolder
 PARTITIONS = ("site", "year", "month")
 
 _MANIFEST_SCHEMA = "source_file string, checksum string, converted_at timestamp, conversion_id bigint"
+_SEEN_SCHEMA = "stamp bigint, checksum string"
 _STORE_ONLY = ("id", "ingested_at", "is_valid", "validation_flags")
 _LAKE_ONLY = {
     "measurement": "string",
+    "extra": "map<string,string>",
     "file_type": "string",
     "line_no": "bigint",
     "converted_at": "timestamp",
@@ -53,9 +57,11 @@ _LENGTH_TO_SECONDS = len("yyyy-MM-dd HH:mm:ss")
 def convert_folder(
     spark: SparkSession, raw_root: str, lake_root: str, site_config: DataFrame, collected_at: datetime | None = None
 ) -> Lake:
-    """Convert the CSV files under ``raw_root`` into the lake at ``lake_root``."""
+    """``Lake.convert`` the CSV files under ``raw_root`` into the lake at ``lake_root``, opening only changed ones."""
     lake = Lake(spark, lake_root)
-    lake.convert(RawZone.from_folders(spark, [raw_root], collected_at), site_config)
+    zone = lake.read_changed_files(raw_root, collected_at)
+    lake.convert(zone, site_config)
+    lake.remember(zone)
     return lake
 
 
@@ -83,6 +89,22 @@ class Lake:
         unseen = measure(first.join(self.manifest(), _CONTENT, "anti"))
         self._load(zone, _having_records(unseen.table, zone.only(unseen)), site_config)
 
+    def read_changed_files(self, raw_root: str, collected_at: datetime | None = None) -> RawZone:
+        return RawZone.from_folder(self.spark, raw_root, collected_at, file_type() != UNKNOWN, self.seen_files())
+
+    def seen_files(self) -> DataFrame:
+        """The stamps and checksums of the files that need not be opened again."""
+        return self._scan(f"{self.root}/seen", _SEEN_SCHEMA)
+
+    def remember(self, zone: RawZone) -> None:
+        """Add a zone's readable files to ``seen_files``, once it has been converted or refreshed."""
+        unseen = measure(zone.files.select("stamp", "checksum").dropna().join(self.seen_files(), "stamp", "anti"))
+        if unseen.rows:
+            unseen.table.hint("rebalance").write.parquet(f"{self.root}/seen", mode="append")
+
+    def holds(self, table: FactTable) -> bool:
+        return filesystem.exists(self.spark, self._folder(table))
+
     def manifest(self) -> DataFrame:
         """One row per conversion of a file."""
         return self._scan(f"{self.root}/manifest", _MANIFEST_SCHEMA)
@@ -135,6 +157,23 @@ class Lake:
         )
         return self.current_files().drop("conversion_id").join(contents, "source_file")
 
+    def extra_columns(self) -> DataFrame:
+        """Which headers beyond the schema each site delivers in each file type, how fully, and since when."""
+        shared = ("file_type", "site", "source_file", "conversion_id", "date", "extra")
+        rows = self._current(reduce(DataFrame.union, [self._stored(table).select(*shared) for table in FACT_TABLES]))
+        return (
+            rows.select("*", F.explode("extra").alias("column_name", "cell"))
+            .groupBy("file_type", "site", "column_name")
+            .agg(
+                F.expr("count(distinct source_file) as files"),
+                F.expr("count(*) as row_count"),
+                F.expr("count_if(cell != '') as filled_rows"),
+                F.expr("count(distinct nullif(cell, '')) as distinct_values"),
+                F.expr("min(if(cell != '', date, null)) as first_date"),
+                F.expr("max(if(cell != '', date, null)) as last_date"),
+            )
+        )
+
     def compact(self, table: FactTable) -> None:
         """Rewrite one file type without its hidden rows, merging the small files of many loads."""
         rows = self.read(table)
@@ -189,7 +228,8 @@ def _having_records(copies: DataFrame, zone: RawZone) -> DataFrame:
 
 def _typed_records(zone: RawZone, site_config: DataFrame) -> DataFrame:
     """Dates are cut to whole seconds first, which also drops a zone suffix."""
-    typed = records.with_types(records.parse(zone).withColumn("date", F.substring("date", 1, _LENGTH_TO_SECONDS)))
+    parsed = records.parse(zone, with_extra=True)
+    typed = records.with_types(parsed.withColumn("date", F.substring("date", 1, _LENGTH_TO_SECONDS)))
     dated = typed.withColumns({"year": F.year(utc_day()), "month": F.month(utc_day())})
     return with_arch(dated.withColumnsRenamed(_AS_CONVERTED), site_config)
 

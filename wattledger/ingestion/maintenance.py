@@ -40,13 +40,15 @@ def repair_store(store: Store) -> DataFrame:
 
 
 def repair_table(store: Store, table: FactTable) -> DataFrame:
-    """Rewrite the table if any row needs a repair; return those rows as they are stored now."""
+    """Rewrite the buckets in which a row needs a repair; return those rows as they are stored now."""
     rows, fixes = store.read(table), repairs(table)
     is_sound = F.struct(*fixes).eqNullSafe(F.struct(*[fix.alias(name) for name, fix in fixes.items()]))
-    faulty = measure(rows.where(~is_sound).select("id"))
-    if faulty.rows:
-        store.rewrite(table, rows.withColumns(fixes))
-    changed = join_lookup(store.read(table), faulty, ["id"], "semi")
+    found = rows.where(~is_sound).selectExpr("id", f"{table.bucket} as bucket")
+    faulty = measure(found, buckets=F.collect_set("bucket"))
+    buckets = list(faulty.metrics["buckets"])
+    if buckets:
+        store.rewrite(table, lambda stored: stored.withColumns(fixes), buckets)
+    changed = join_lookup(store.read(table, buckets), faulty.select("id"), ["id"], "semi")
     return changed.selectExpr(f"'{table.name}' as table_name", "id", "measurement_src", "arch", "category", "is_valid")
 
 

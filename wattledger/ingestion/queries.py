@@ -61,6 +61,13 @@ def refresh_lake_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.file_summary()
 
 
+def keep_extra_lake_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the raw zone into a new lake and report the columns it keeps that the schema does not know."""
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake.convert(_raw_zone(spark, data_dir), read_table(spark, data_dir, SITE_CONFIG))
+    return lake.extra_columns()
+
+
 def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill default labels and invalidate runs without energy; returns the rows that changed."""
     return maintenance.repair_store(Store(spark, scratch_folder(spark, "store"), data_dir, FACT_TABLES))

@@ -27,7 +27,8 @@ from wattledger.sources.raw_zone import RawZone
 
 LABEL_CELLS = ("pipeline_id", "commit_id", "repo_name", "project_name", "category", "branch", "trigger", "job_name")
 NUMBER_CELLS = ("duration_s", *COMPONENT_COLUMNS, ENERGY, "avg_power_w", "samples", RUN_ENERGY)
-CELLS = ("date", *LABEL_CELLS, *NUMBER_CELLS, "measurement", "measurement_source")
+_SCHEMA_CELLS = ("date", *LABEL_CELLS, *NUMBER_CELLS)
+CELLS = (*_SCHEMA_CELLS, "measurement", "measurement_source")
 
 # Flag, its condition, and whether it makes the record invalid. Flags are reported in this order.
 VALIDATION_RULES = (
@@ -51,7 +52,10 @@ def record_lines(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES, balan
         blocks = blocks.repartition("file_id", "lines_before")
     header = F.col("header")
     blocks = blocks.withColumns({**path_labels(), "_names": F.when(is_well_quoted(header), header_names(header))})
-    blocks = blocks.withColumn("_positions", last_positions(F.col("_names"), CELLS))
+    extra_names = F.array_except("_names", F.lit(["", *_SCHEMA_CELLS]))
+    extra_positions = F.map_from_arrays(extra_names, last_positions(F.col("_names"), extra_names))
+    positions = last_positions(F.col("_names"), F.lit(list(CELLS)))
+    blocks = blocks.withColumns({"_positions": positions, "_extra_positions": extra_positions})
     lines = blocks.selectExpr(
         "* except (header, _names, lines)", "posexplode(nvl2(_names, lines, null)) as (_nth, line)"
     )
@@ -62,14 +66,18 @@ def record_lines(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES, balan
     )
 
 
-def parse(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES) -> DataFrame:
+def parse(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES, with_extra: bool = False) -> DataFrame:
     """Records with the file's columns and path labels, ``line_no``, and ``CELLS`` bound by the file's own header.
 
     A cell is trimmed text, or null if the file has no such column or the line is too short.
+    ``with_extra`` adds ``extra``, a map from every other header to its cell.
     """
     lines = record_lines(zone, tables).withColumn("_cells", split_cells(F.col("line")))
     cells = {name: strip(F.expr(f"get(_cells, _positions[{index}])")) for index, name in enumerate(CELLS)}
-    return lines.withColumns(cells).drop("line", "_cells", "_positions")
+    if with_extra:
+        present = F.map_filter("_extra_positions", lambda _, position: position < F.size("_cells"))
+        cells["extra"] = F.transform_values(present, lambda _, position: strip(F.col("_cells")[position]))
+    return lines.withColumns(cells).drop("line", "_cells", "_positions", "_extra_positions")
 
 
 def with_types(parsed: DataFrame, date_layout: str = ANY_LAYOUT) -> DataFrame:

@@ -9,12 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators.checkpoints import pin
 from wattledger.operators.concurrency import concurrently
 from wattledger.reporting import overview, repositories, views
 from wattledger.schemas import FACT_TABLES, INGESTION_LOG, LINEAGE
 from wattledger.sources import filesystem
-from wattledger.sources.tables import narrowed, read_table, read_tables
-from wattledger.sources.versions import VersionedFolder, write_parquet
+from wattledger.sources.buckets import carry_over, write_buckets
+from wattledger.sources.tables import narrowed, read_table, read_tables, small_table
+from wattledger.sources.versions import VersionedFolder
 
 Choice = str | Sequence[str] | None
 
@@ -37,14 +39,15 @@ def refresh_overview(
         for facts in read_tables(spark, data_dir, *FACT_TABLES)
     )
     log = read_table(spark, data_dir, INGESTION_LOG)
+    totals = pin(overview.job_totals(jobs, now))
     dashboard = VersionedFolder(spark, output)
     dashboard.replace_parts(
         {
-            "headline_figures": overview.headline_figures(jobs, log, now, co2_grams_per_joule),
-            "recent_daily_trends": overview.recent_daily_trends(jobs, readings, now),
-            "weekly_energy_delta": views.weekly_energy_delta(jobs),
-            "monthly_category_energy": overview.monthly_category_energy(jobs),
-            "energy_by_dimension": overview.energy_by_dimension(jobs, now),
+            "headline_figures": overview.headline_figures(totals, log, now, co2_grams_per_joule),
+            "recent_daily_trends": overview.recent_daily_trends(totals, readings, now),
+            "weekly_energy_delta": views.weekly_energy_delta(totals),
+            "monthly_category_energy": overview.monthly_category_energy(totals),
+            "energy_by_dimension": overview.energy_by_dimension(totals, now),
             "job_component_power": overview.job_component_power(readings),
             "top_jobs": overview.top_jobs(jobs),
             "top_repositories": overview.top_repositories(runs),
@@ -58,7 +61,7 @@ def refresh_overview(
 def refresh_repositories(
     spark: SparkSession, data_dir: str, output: str, now: datetime, repo: Choice = None
 ) -> VersionedFolder:
-    """Publish the history panels of all repositories, or of some, as parts of ``output``.
+    """Publish the history panels as parts of ``output``: of all repositories, or of some while the others stay.
 
     A folder per repository would mean millions of tiny files, and not every name is a legal path.
     Panels are instead split by a hash of the name and sorted by it; see ``repository_panel``.
@@ -73,37 +76,36 @@ def refresh_repositories(
         "repo_trigger_and_branch_energy": repositories.trigger_and_branch_energy(jobs),
     }
     dashboard = VersionedFolder(spark, output)
-    with dashboard.publishing() as folder:
-        concurrently(spark, [partial(_write_by_repository, df, f"{folder}/{name}") for name, df in panels.items()])
+    names = [repo] if isinstance(repo, str) else repo
+    touched = _buckets(spark, names) if names is not None and dashboard.current() else None
+
+    def write(name: str, panel: DataFrame, folder: str) -> None:
+        if touched is not None:
+            panel = panel.unionByName(dashboard.read(name, touched).where(~F.col("repo_name").isin(list(names))))
+            carry_over(spark, dashboard.path(name), folder, touched)
+        write_buckets(panel, _bucket(), folder, ["repo_name"])
+
+    with dashboard.publishing() as version:
+        concurrently(spark, [partial(write, name, panel, f"{version}/{name}") for name, panel in panels.items()])
     return dashboard
 
 
 def repository_panel(dashboard: VersionedFolder, panel: str, repo: str) -> DataFrame:
     """One repository's rows of a panel. Only one folder is opened, and only its matching row groups are read."""
-    own = (F.col("repo_bucket") == _bucket(F.lit(repo))) & (F.col("repo_name") == repo)
-    return dashboard.read(panel).where(own).drop("repo_bucket")
+    return dashboard.read(panel, _buckets(dashboard.spark, [repo])).where(F.col("repo_name") == repo)
 
 
 def panel_sizes(dashboard: VersionedFolder) -> DataFrame:
     """The published rows per repository and panel."""
-    spark, folder = dashboard.spark, dashboard.path()
-    panels = [
-        spark.read.schema("repo_name string").parquet(f"{folder}/{name}").selectExpr("repo_name", f"'{name}' as panel")
-        for name in filesystem.child_names(spark, folder)
-        if not name.startswith(("_", "."))
-    ]
+    names = filesystem.child_names(dashboard.spark, dashboard.path(), "[a-z]*")
+    panels = [dashboard.read(name).selectExpr("repo_name", f"'{name}' as panel") for name in names]
     return reduce(DataFrame.unionByName, panels).groupBy("repo_name", "panel").agg(F.expr("count(*) as row_count"))
 
 
-def _bucket(repo: Column) -> Column:
-    return F.pmod(F.xxhash64(repo), F.lit(_REPO_BUCKETS)).cast("int")
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("repo_name"), F.lit(_REPO_BUCKETS))
 
 
-def _write_by_repository(panel: DataFrame, folder: str) -> None:
-    # Rebalancing splits the bucket of a huge repository over several tasks.
-    bucketed = panel.withColumn("repo_bucket", _bucket(F.col("repo_name"))).hint("rebalance", "repo_bucket")
-    ordered = bucketed.sortWithinPartitions("repo_bucket", "repo_name")
-    ordered.write.parquet(folder, partitionBy="repo_bucket", compression="zstd")
-    if not any(name.startswith("repo_bucket=") for name in filesystem.child_names(panel.sparkSession, folder)):
-        # A partitioned write of no rows leaves no file from which readers could learn the columns.
-        write_parquet(panel.limit(0), f"{folder}/repo_bucket=0")
+def _buckets(spark: SparkSession, repos: Sequence[str]) -> list[int]:
+    listed = small_table(spark, [(name,) for name in repos], "repo_name string")
+    return [row[0] for row in listed.select(_bucket()).collect()]

@@ -14,7 +14,7 @@ from wattledger.functions.numbers import percent
 from wattledger.operators.ordered import with_position
 from wattledger.operators.ranking import largest_first, top
 from wattledger.operators.reshape import stack
-from wattledger.reporting.views import costliest_jobs_first, job_energy, success_rate, total_and_mean
+from wattledger.reporting.views import costliest_jobs_first, job_energy, success_rate
 from wattledger.schemas import COMPONENTS, ENERGY, RUN_ENERGY
 from wattledger.sources.tables import valid_rows
 
@@ -33,6 +33,26 @@ HEADLINE_BANDS = {
 }
 LINEAGE_BANDS = higher_is_better(yellow_from=80, green_from=95)
 
+_MEAN = f"try_divide(sum({ENERGY}), sum(measured))"
+
+
+def job_totals(jobs: DataFrame, now: datetime) -> DataFrame:
+    """The valid jobs summed per day and label, which all panels but ``top_jobs`` accept in place of the jobs.
+
+    A row is dated by its last job. It stands for ``jobs`` jobs, of which ``measured`` have an energy.
+    """
+    labels = ("is_valid", "site", "arch", "category", "measurement_src")
+    return (
+        valid_rows(jobs)
+        .groupBy(*labels, utc_day().alias("day"), in_last_days(now, RECENT_DAYS).alias("is_recent"))
+        .agg(
+            F.expr("max(date) as date"),
+            F.expr(f"sum({ENERGY}) as {ENERGY}"),
+            F.expr("count(*) as jobs"),
+            F.expr(f"count({ENERGY}) as measured"),
+        )
+    )
+
 
 def headline_figures(
     jobs: DataFrame, log: DataFrame, now: datetime, co2_grams_per_joule: float = CO2_GRAMS_PER_JOULE
@@ -40,12 +60,12 @@ def headline_figures(
     """Recent energy and carbon, all-time eBPF coverage and the last day's ingestion, each with its colour."""
     recent = in_last_days(now, RECENT_DAYS)
     recent_energy = F.when(recent, F.col(ENERGY))
-    energy = valid_rows(jobs).agg(
+    energy = _counted(jobs).agg(
         F.sum(recent_energy).alias("total_j"),
-        F.avg(recent_energy).alias("avg_j"),
-        F.count_if(recent).alias("job_count"),
+        F.try_divide(F.sum(recent_energy), F.sum(F.when(recent, F.col("measured")))).alias("avg_j"),
+        F.coalesce(F.sum(F.when(recent, F.col("jobs"))), F.lit(0)).alias("job_count"),
         (F.sum(recent_energy) * co2_grams_per_joule).alias("co2_g"),
-        percent(F.expr("count_if(measurement_src = 'ebpf')"), F.count("*")).alias("ebpf_pct"),
+        percent(F.expr("sum(if(measurement_src = 'ebpf', jobs, 0))"), F.sum("jobs")).alias("ebpf_pct"),
     )
     ingestion = (
         log.where(in_last_days(now, 1, "run_at"))
@@ -74,11 +94,11 @@ def energy_by_dimension(jobs: DataFrame, now: datetime) -> DataFrame:
         "measurement_src": stored_method(),
     }
     totals = (
-        valid_rows(jobs)
-        .select(stack(["dimension", "value"], values), ENERGY)
+        _counted(jobs)
+        .select(stack(["dimension", "value"], values), ENERGY, "jobs", "measured")
         .where("value is not null")
         .groupBy("dimension", "value")
-        .agg(*total_and_mean(), F.expr("count(*) as job_count"))
+        .agg(F.expr(f"sum({ENERGY}) as total_j"), F.expr(f"{_MEAN} as avg_j"), F.expr("sum(jobs) as job_count"))
     )
     all_jobs = F.sum("job_count").over(Window.partitionBy("dimension"))
     return totals.withColumn("job_share_pct", percent(F.col("job_count"), all_jobs))
@@ -97,14 +117,14 @@ def recent_daily_trends(jobs: DataFrame, readings: DataFrame, now: datetime) ->
     }
     reading_series = {"component_total": (whole_day, F.col("component"), no_arch)}
     job_points, reading_points = (
-        valid_rows(facts).where(in_last_days(now, RECENT_DAYS)).select(stack(columns, series), "date", ENERGY)
+        _counted(facts).where(in_last_days(now, RECENT_DAYS)).select(stack(columns, series), "date", ENERGY, "measured")
         for facts, series in ((jobs, job_series), (readings, reading_series))
     )
     return (
         job_points.unionByName(reading_points)
         .where("counts")
         .groupBy("series", utc_day().alias("day"), "label", "arch")
-        .agg(F.expr(f"if(series = 'method_mean', avg({ENERGY}), sum({ENERGY})) as energy_j"))
+        .agg(F.expr(f"if(series = 'method_mean', {_MEAN}, sum({ENERGY})) as energy_j"))
     )
 
 
@@ -139,3 +159,10 @@ def lineage_quality(lineage: DataFrame) -> DataFrame:
     )
     quality = percent(F.col("inserted"), F.col("parsed"))
     return totals.withColumns({"quality_pct": quality, "status": LINEAGE_BANDS.label(quality)})
+
+
+def _counted(facts: DataFrame) -> DataFrame:
+    """``job_totals`` as they are, or the valid rows of a fact table as totals of one row each."""
+    if "measured" in facts.columns:
+        return facts
+    return valid_rows(facts).withColumns({"jobs": F.lit(1), "measured": F.col(ENERGY).isNotNull().cast("int")})

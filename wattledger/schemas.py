@@ -26,11 +26,12 @@ SUSPECT_DURATION_S = 10.0
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the columns that identify a row."""
+    """A table's name, its columns as DDL, the columns that identify a row, and its bucket as SQL over those."""
 
     name: str
     schema: str
     key: tuple[str, ...]
+    bucket: str = "0"
 
     @property
     def types(self) -> dict[str, str]:
@@ -41,7 +42,7 @@ class Table:
         return list(self.types)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class FactTable(Table):
     """A table of measurements, fed by one kind of raw file."""
 
@@ -49,6 +50,12 @@ class FactTable(Table):
     energy: str
 
 
+def _period(column: str, digits: int) -> str:
+    """The UTC month (6 digits) or day (8 digits) of a timestamp as a number such as 202604; 0 for null."""
+    day = f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))"
+    return f"coalesce((year({day}) * 10000L + month({day}) * 100 + day({day})) div {10 ** (8 - digits)}, 0)"
+
+
 _RUN_LABELS = (
     "date timestamp, pipeline_id string, commit_id string, repo_name string, "
     "project_name string, category string, branch string, trigger string"
@@ -66,6 +73,7 @@ JOBS = FactTable(
     name="energy_jobs",
     schema=f"id bigint, {_RUN_LABELS}, {_JOB_READINGS}, {_PROVENANCE}",
     key=("pipeline_id", "job_name", "site", "date"),
+    bucket=_period("date", 6),
     file_type="master",
     energy=ENERGY,
 )
@@ -76,6 +84,7 @@ READINGS = FactTable(
         f"avg_power_w double, total_energy_j double, samples int, {_PROVENANCE}"
     ),
     key=("pipeline_id", "job_name", "component", "site", "date"),
+    bucket=_period("date", 6),
     file_type="granularity",
     energy=ENERGY,
 )
@@ -83,6 +92,8 @@ RUNS = FactTable(
     name="energy_runs",
     schema=f"id bigint, {_RUN_LABELS}, total_pipeline_energy_j double, {_PROVENANCE}",
     key=("pipeline_id", "site"),
+    # The key has no date, but ids count upwards, so the runs of one cycle differ only in their last digits.
+    bucket="pmod(xxhash64(left(pipeline_id, length(pipeline_id) - 6)), 1024)",
     file_type="pipeline",
     energy=RUN_ENERGY,
 )
@@ -95,15 +106,18 @@ INGESTION_LOG = Table(
         "rows_rejected bigint, rows_duplicate bigint, errors bigint"
     ),
     key=("run_at",),
+    bucket=_period("run_at", 6),
 )
+BEGUN_CYCLES = Table(name="begun_cycles", schema="run_at timestamp", key=("run_at",), bucket=_period("run_at", 8))
 LINEAGE = Table(
     name="data_lineage",
     schema=(
         "id bigint, file_id bigint, recorded_at timestamp, source_file string, site string, "
-        "file_type string, checksum string, rows_parsed bigint, rows_inserted bigint, "
+        "file_type string, checksum string, stamp bigint, rows_parsed bigint, rows_inserted bigint, "
         "rows_invalid bigint, notes string"
     ),
     key=("recorded_at", "source_file"),
+    bucket=_period("recorded_at", 8),
 )
 RAW_FILES = Table(
     name="raw_files",

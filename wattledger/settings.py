@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -34,8 +33,6 @@ BROADCAST_BYTES = Setting("spark.wattledger.broadcastBytes", 32 * 2**20)
 MIN_SLICE_ROWS = Setting("spark.wattledger.minSliceRows", 1_000)
 # A quantile search sorts the remaining candidates once there are at most this many.
 QUANTILE_SORT_ROWS = Setting("spark.wattledger.quantileSortRows", 1_000_000)
-# Raw files up to this size are read by one task; larger ones are read in splits.
-WHOLE_FILE_BYTES = Setting("spark.wattledger.wholeFileBytes", 128 * 2**20)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -43,12 +40,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def at_most(spark: SparkSession, key: str, limit: int) -> Iterator[None]:
-    """Lower a Spark setting for the length of a block, for the few that cannot be given as an option."""
-    configured = spark.conf.get(key)
-    spark.conf.set(key, min(int(configured), limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, configured)
+def session_with(spark: SparkSession, overrides: Mapping[str, str | int]) -> SparkSession:
+    """A sibling session with a few other settings, for those that cannot be given as an option of a job."""
+    sibling = spark.newSession()
+    initial = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if initial.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling

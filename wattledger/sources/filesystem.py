@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+# Arrow's paths on these file systems leave out the host; on object stores they begin with the bucket.
+_SCHEMES_WITHOUT_BUCKET = ("file", "hdfs", "viewfs")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, target = resolve(spark, path)
     return filesystem.exists(target)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in a folder; none if it does not exist."""
-    filesystem, target = resolve(spark, folder)
-    if not filesystem.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
+def child_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names directly in a folder that match a glob; none if the folder does not exist."""
+    return [status.getPath().getName() for status in _children(spark, folder, glob)]
+
+
+def last_child_name(spark: SparkSession, folder: str, glob: str) -> str | None:
+    """The last of ``child_names``, without fetching the others from the JVM."""
+    children = _children(spark, folder, glob)
+    return children[-1].getPath().getName() if children else None
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -23,13 +32,40 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(target)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is already there."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, and fail if it is already there."""
+    filesystem, target = resolve(spark, path)
+    with closing(filesystem.create(target, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     filesystem, target = resolve(spark, path)
-    filesystem.create(target, False).close()
+    with closing(filesystem.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def normalized(spark: SparkSession, path: str) -> str:
+    """The path without ``..`` and doubled slashes."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path).toString()
+
+
+def arrow_address(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The full URI of an existing folder, and its path in Arrow's file system for that URI."""
+    filesystem, target = resolve(spark, folder)
+    if not filesystem.exists(target):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    uri = filesystem.makeQualified(target).toUri()
+    bucket = "" if uri.getScheme() in _SCHEMES_WITHOUT_BUCKET else uri.getAuthority().partition("@")[0]
+    return uri.toASCIIString(), bucket + uri.getPath().rstrip("/")
 
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _children(spark: SparkSession, folder: str, glob: str):
+    filesystem, pattern = resolve(spark, re.sub(r"([*?\[\]{}\\])", r"\\\1", folder) + f"/{glob}")
+    return filesystem.globStatus(pattern) or []

@@ -1,44 +1,47 @@
 """The raw zone: the CSV files of all sites, as each collection cycle saw them.
 
 It can be read from a folder tree or from a table with one row per copy of a file. Either way the
-text is handed on in blocks of lines, so that one huge file is parsed by many tasks.
+text is handed on in blocks of lines, so that one huge file is parsed by many tasks. A byte-order
+mark counts for the checksum but is no part of the first line.
 """
 
 from __future__ import annotations
 
-import codecs
-import re
-from collections.abc import Sequence
+import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.functions.dates import instant
 from wattledger.operators.checkpoints import Measured, measure, pin
-from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import join_lookup, prepare_lookup
-from wattledger.operators.ordered import running_totals
-from wattledger.settings import WHOLE_FILE_BYTES, at_most, task_count
-from wattledger.sources import filesystem
+from wattledger.settings import task_count
+from wattledger.sources import file_tasks, filesystem
+from wattledger.sources.file_tasks import BYTE_ORDER_MARK, LINES_PER_BLOCK
+from wattledger.sources.tables import small_table
 
 FILE_COLUMNS = ("file_id", "path", "collected_at")
 
 CYCLE_PREFIX = "cycle="
 _CYCLE_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
-_IN_CYCLE_FOLDER = rf"(?s)/{CYCLE_PREFIX}(\d{{8}}T\d{{6}}(?:\.\d+)?Z)/(.*)"
+_IN_CYCLE_FOLDER = rf"(?s)^{CYCLE_PREFIX}(\d{{8}}T\d{{6}}(?:\.\d{{1,6}})?Z)(?:/|\z)(.*)"
 
-_LINES_PER_BLOCK = 1_000
-_KEEP_GOING = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+# A task descends into this many folders before it leaves the rest to a further round of tasks.
+_FOLDERS_PER_TASK = 2_000
+# Clocks tick coarsely, so a file this fresh may change again without getting a new modification time.
+_SETTLING_NANOSECONDS = 2 * 10**9
 
 
 @dataclass(frozen=True)
 class RawZone:
     """Both tables start with ``FILE_COLUMNS``.
 
-    ``files`` has one row per copy and adds ``checksum``, which is null if the file is unreadable.
+    ``files`` has one row per copy. It adds ``checksum``, the MD5 or null if the file is unreadable, and
+    ``stamp``, a hash of the file's place, length and modification time where these can be relied on.
     ``blocks`` adds ``header`` and ``header_line_no`` (the file's first line that is not empty),
     ``lines``, and ``lines_before``, the number of the file's lines that precede the block.
     """
@@ -49,8 +52,9 @@ class RawZone:
     @staticmethod
     def from_table(raw_files: DataFrame) -> RawZone:
         """From rows of ``FILE_COLUMNS`` and ``content``, the whole text or null."""
-        files = raw_files.select(*FILE_COLUMNS, F.md5("content").alias("checksum"))
-        unix_text = F.replace(F.concat("content", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+        files = raw_files.selectExpr(*FILE_COLUMNS, "md5(content) as checksum", "bigint(null) as stamp")
+        text = F.expr(f"if(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content)")
+        unix_text = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
         blocks = (
             raw_files.where("content is not null")
             .select(*FILE_COLUMNS, F.split(unix_text, "\n").alias("all_lines"))
@@ -60,8 +64,8 @@ class RawZone:
                 "header",
                 "array_position(all_lines, header) as header_line_no",
                 f"""transform(
-                    sequence(0, size(all_lines) - 1, {_LINES_PER_BLOCK}),
-                    at -> struct(bigint(at) as lines_before, slice(all_lines, at + 1, {_LINES_PER_BLOCK}) as lines)
+                    sequence(0, size(all_lines) - 1, {LINES_PER_BLOCK}),
+                    at -> struct(bigint(at) as lines_before, slice(all_lines, at + 1, {LINES_PER_BLOCK}) as lines)
                 ) as blocks""",
             )
             .selectExpr(*FILE_COLUMNS, "header", "header_line_no", "inline_outer(blocks)")
@@ -69,49 +73,49 @@ class RawZone:
         return RawZone(files, blocks)
 
     @staticmethod
-    def from_folders(
-        spark: SparkSession, folders: Sequence[str], collected_at: datetime | None = None, names: str = "*"
+    def from_folder(
+        spark: SparkSession,
+        root: str,
+        collected_at: datetime | None = None,
+        wanted: Column | None = None,
+        seen: DataFrame | None = None,
+        done_cycles: DataFrame | None = None,
     ) -> RawZone:
-        """From the files that match the glob ``names`` at any depth under ``folders``; only CSV is opened.
+        """From all files under ``root``, at any depth and of any name; only CSV is opened.
 
-        A collector may drop each cycle into a folder such as ``cycle=20260629T000500Z``; its files
-        are then dated by that name and known by their path below it. Other files keep their full
-        path and count as collected at ``collected_at``, by default now. As in all of Spark, names
-        starting with ``_`` or ``.`` are hidden.
+        A collector may drop each cycle into a folder such as ``<root>/cycle=20260629T000500Z``; its
+        files are then dated by that name and known by their path below it. Other files keep their
+        full path and count as collected at ``collected_at``, by default now.
 
-        A file is unreadable if reading it fails or if it does not even begin as UTF-8. Stray bytes
-        further on are replaced, so that they do not cost the other lines.
+        ``wanted`` is a condition on ``FILE_COLUMNS``. A file whose stamp is in ``seen`` (stamp,
+        checksum) is not opened and has no blocks. The folders of ``done_cycles`` (collected_at) are
+        not even listed. A file is unreadable only if reading it fails; stray bytes are replaced.
         """
-        identity = _identity(collected_at or datetime.now(UTC))
-        limit = WHOLE_FILE_BYTES.get(spark)
-        scan = _list_files(spark, folders, names)
-        csv_files = scan.where(F.col("_metadata.file_name").endswith(".csv"))
-        located = csv_files.withColumn("location", _without_scheme(F.col("path")))
-        decoded = F.make_valid_utf8(F.col("content").cast("string"))
-        text = F.when(_begins_as_text(decoded), decoded).alias("content")
+        uri, base = filesystem.arrow_address(spark, root)
+        identity = _identity(base, collected_at or datetime.now(UTC))
+        is_settled = F.col("modified") < time.time_ns() - _SETTLING_NANOSECONDS
+        stamp = F.when(is_settled, F.xxhash64("location", "length", "modified")).alias("stamp")
+        listed = _list_tree(spark, uri, base, done_cycles).select("location", "length", stamp, *identity)
+        if wanted is not None:
+            listed = listed.where(wanted)
+        if seen is None:
+            listed = listed.withColumn("known", F.lit(None).cast("string"))
+        else:
+            listed = pin(listed.join(seen.groupBy("stamp").agg(F.max("checksum").alias("known")), "stamp", "left"))
+
         # Collectors keep writing, so each file is read exactly once and all later steps see that copy.
-        sizes, contents = concurrently(
-            spark,
-            [
-                lambda: measure(located.select("location", "path", "length"), longest=F.max("length")),
-                lambda: pin(located.where(F.col("length") <= limit).select(*identity, text)),
-            ],
+        to_open = listed.where("known is null and length is not null and endswith(path, '.csv')").select("location")
+        read = to_open.repartition(task_count(spark), "location").mapInArrow(
+            partial(file_tasks.read_contents, uri), from_arrow_schema(file_tasks.CONTENTS)
         )
-        zone = RawZone.from_table(contents)
-        if (sizes.metrics["longest"] or 0) > limit:
-            large = [row.path for row in sizes.table.where(F.col("length") > limit).select("path").collect()]
-            zone = zone.union(_read_in_splits(spark, large, identity))
-
-        # A scan skips empty and failing files; only Spark's own listing still has their names.
-        listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        files = (
-            listing.select(_location(F.col("uri")).alias("location"))
-            .join(sizes.table.drop("path"), "location", "left")
-            .select(*identity, "length")
-            .join(zone.files.select("file_id", "checksum"), "file_id", "left")
-            .selectExpr(*FILE_COLUMNS, "if(length > 0, checksum, md5('')) as checksum")
+        contents = pin(read.select(*identity, "*").drop("location"))
+        whole = measure(contents.where("checksum is not null").select("file_id", "checksum"))
+        files = listed.join(whole.table, "file_id", "left")
+        blocks = contents.where("lines is not null").drop("checksum")
+        return RawZone(
+            files.selectExpr(*FILE_COLUMNS, "coalesce(known, checksum) as checksum", "stamp"),
+            join_lookup(blocks, whole.select("file_id"), ["file_id"], "semi"),
         )
-        return RawZone(files, zone.blocks)
 
     def where(self, condition: Column) -> RawZone:
         """The copies that satisfy a condition on ``FILE_COLUMNS``."""
@@ -122,86 +126,35 @@ class RawZone:
         keep = prepare_lookup(self.blocks, copies.select("file_id"), ["file_id"], "semi")
         return RawZone(keep(self.files), keep(self.blocks))
 
-    def union(self, other: RawZone) -> RawZone:
-        return RawZone(self.files.unionByName(other.files), self.blocks.unionByName(other.blocks))
-
-
-def cycle_folders(spark: SparkSession, root: str) -> dict[datetime, str]:
-    """The cycle folders directly under ``root`` by their time, oldest first."""
-    names = [name for name in filesystem.child_names(spark, root) if re.match(_IN_CYCLE_FOLDER, f"/{name}/")]
-    return dict(sorted((datetime.fromisoformat(name.removeprefix(CYCLE_PREFIX)), f"{root}/{name}") for name in names))
-
-
-def _list_files(spark: SparkSession, folders: Sequence[str], names: str) -> DataFrame:
-    """Left alone, Spark lists with a task per folder, and the raw zone has a folder for every few files."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names, **_KEEP_GOING)
-    with at_most(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        return reader.load(list(folders))
-
-
-def _read_in_splits(spark: SparkSession, paths: Sequence[str], identity: Sequence[Column]) -> RawZone:
-    """Read files of any size with the text source.
-
-    MD5 cannot be computed in parallel, so their checksum is a digest of their numbered lines.
-    """
-    literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
-    lines = (
-        spark.read.options(**_KEEP_GOING)
-        .text(literal_paths, lineSep="\n")
-        .select(
-            _location(F.col("_metadata.file_path")).alias("location"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-            (F.octet_length("value") + 1).alias("bytes"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-        )
-    )
-    block = F.expr(f"read_order div {_LINES_PER_BLOCK} as block")
-    grouped = lines.groupBy("location", "file_bytes", "split", block).agg(
-        F.expr("sort_array(collect_list(struct(read_order, line))).line as lines"), F.expr("sum(bytes) as bytes")
-    )
-    numbered = running_totals(measure(grouped), ["location"], ["split", "block"], {"last_line": F.size("lines")})
-    numbered = pin(numbered.withColumn("lines_before", F.expr("last_line - size(lines)")))
-
-    first_text = "get(array_remove(lines, ''), 0)"
-    first_text_no = f"lines_before + array_position(lines, {first_text})"
-    block_digest = "aggregate(transform(lines, (line, i) -> xxhash64(lines_before + i, line)), 0L, (a, b) -> a ^ b)"
-    readable = pin(
-        numbered.groupBy("location")
-        .agg(
-            F.expr(f"min_by({first_text}, {first_text_no}) as header"),
-            F.expr(f"min({first_text_no}) as header_line_no"),
-            F.expr(f"md5(string(bit_xor({block_digest}))) as checksum"),
-            # A split that failed to read shows as missing bytes.
-            F.expr(f"sum(bytes) + {len(codecs.BOM_UTF8)} >= max(file_bytes) as is_whole"),
-        )
-        .where(F.col("is_whole") & _begins_as_text(F.coalesce("header", F.lit(""))))
-    )
-    blocks = join_lookup(numbered, readable.select("location", "header", "header_line_no"), ["location"], "inner")
-    return RawZone(
-        readable.select(*identity, "checksum"),
-        blocks.select(*identity, "header", "header_line_no", "lines_before", "lines"),
-    )
-
-
-def _begins_as_text(decoded: Column) -> Column:
-    return ~decoded.startswith("\N{REPLACEMENT CHARACTER}")
-
 
-def _identity(default_time: datetime) -> list[Column]:
+def _list_tree(spark: SparkSession, uri: str, base: str, done_cycles: DataFrame | None) -> DataFrame:
+    """Tasks list the tree and hand on the folders they do not get to; no name passes through the driver."""
+    schema = from_arrow_schema(file_tasks.ENTRIES)
+    root = small_table(spark, [(base,)], "location string")
+    entries = pin(root.mapInArrow(partial(file_tasks.list_entries, uri, 0), schema))
+    folders = entries.where("is_folder")
+    if done_cycles is not None:
+        folders = folders.withColumn("collected_at", _cycle_time(base)).join(done_cycles, "collected_at", "anti")
+    while True:
+        spread = folders.select("location").repartition(task_count(spark), "location")
+        deeper = spread.mapInArrow(partial(file_tasks.list_entries, uri, _FOLDERS_PER_TASK), schema)
+        found = measure(deeper, folders=F.count_if("is_folder"))
+        entries, folders = entries.union(found.table), found.table.where("is_folder")
+        if not found.metrics["folders"]:
+            return entries.where("not is_folder")
+
+
+def _identity(base: str, default_time: datetime) -> list[Column]:
     """``FILE_COLUMNS`` of the file at ``location``."""
-    location = F.col("location")
-    in_cycle = location.rlike(_IN_CYCLE_FOLDER)
-    cycle_time = F.try_to_timestamp(F.regexp_extract(location, _IN_CYCLE_FOLDER, 1), F.lit(_CYCLE_TIME_FORMAT))
-    collected_at = F.when(in_cycle, cycle_time).otherwise(instant(default_time))
-    path = F.when(in_cycle, F.regexp_extract(location, _IN_CYCLE_FOLDER, 2)).otherwise(location)
+    cycle_time = _cycle_time(base)
+    collected_at = F.coalesce(cycle_time, instant(default_time))
+    path = F.when(cycle_time.isNull(), F.col("location")).otherwise(_cycle_part(base, 2))
     return [F.xxhash64(path, collected_at).alias("file_id"), path.alias("path"), collected_at.alias("collected_at")]
 
 
-def _location(uri: Column) -> Column:
-    return _without_scheme(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
+def _cycle_time(base: str) -> Column:
+    return F.try_to_timestamp(_cycle_part(base, 1), F.lit(_CYCLE_TIME_FORMAT))
 
 
-def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+def _cycle_part(base: str, group: int) -> Column:
+    return F.regexp_extract(F.substr("location", F.lit(len(base) + 2)), _IN_CYCLE_FOLDER, group)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import zero_if_missing, zero_if_non_finite
 from wattledger.schemas import ENERGY, JOB_MEASURES, JOBS, MAX_ENERGY_J, Table
+from wattledger.sources.buckets import data_folders
 from wattledger.sources.versions import VersionedFolder
 
 
 def rewrites_of(spark: SparkSession, data_dir: str, table: Table) -> VersionedFolder:
-    """Where a table moves to when it is rewritten as a whole, for example by a repair."""
+    """Where a table moves to when it is rewritten, for example by a repair."""
     return VersionedFolder(spark, f"{data_dir}/{table.name}.rewrites")
 
 
@@ -24,9 +25,10 @@ def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     return rewrite.path if rewrite else f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema; columns that older files lack are null."""
-    return spark.read.schema(table.schema).parquet(table_path(spark, data_dir, table))
+def read_table(spark: SparkSession, data_dir: str, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
+    """Read a table, or at least some of its buckets, by its declared schema; columns that older files lack are null."""
+    folders = data_folders(spark, table_path(spark, data_dir, table), buckets)
+    return spark.read.schema(table.schema).parquet(*folders) if folders else empty_table(spark, table.schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -1,4 +1,4 @@
-"""Outputs that are replaced as a whole, without a moment in which they are missing or half written.
+"""Outputs that are replaced without a moment in which they are missing or half written.
 
 Each replacement goes to a new ``version=N`` folder and counts once its marker file exists. Readers
 take the newest marked folder. Nothing is overwritten or deleted; ``superseded`` tells a retention
@@ -7,16 +7,16 @@ job what is no longer needed. A folder has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattledger.operators.concurrency import concurrently
-from wattledger.operators.joins import join_on
 from wattledger.sources import filesystem
+from wattledger.sources.buckets import carry_over, data_folders, write_buckets
 
 _VERSION = "version="
 _MARKER = "_PUBLISHED-"
@@ -35,10 +35,9 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The newest version that was written to its end."""
-        for name in reversed(self._version_names()):
-            for child in filesystem.child_names(self.spark, f"{self.root}/{name}"):
-                if child.startswith(_MARKER):
-                    return Version(f"{self.root}/{name}", child.removeprefix(_MARKER))
+        for number in range(self._last_number(), 0, -1):
+            for marker in filesystem.child_names(self.spark, self._folder(number), f"{_MARKER}*"):
+                return Version(self._folder(number), marker.removeprefix(_MARKER))
         return None
 
     def path(self, part: str = "") -> str:
@@ -48,17 +47,19 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
         return f"{current.path}/{part}" if part else current.path
 
-    def read(self, part: str = "") -> DataFrame:
-        return self.spark.read.parquet(self.path(part))
+    def read(self, part: str = "", buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some buckets if the table has buckets."""
+        path = self.path(part)
+        if folders := data_folders(self.spark, path, buckets):
+            return self.spark.read.parquet(*folders)
+        return self.spark.read.parquet(data_folders(self.spark, path)[0]).limit(0)
 
     @contextmanager
     def publishing(self, label: str = "ok") -> Iterator[str]:
         """Yield a new folder, which becomes the current version if the block ends without an error."""
-        names = self._version_names()
-        number = int(names[-1].removeprefix(_VERSION)) + 1 if names else 1
-        folder = f"{self.root}/{_VERSION}{number:08d}"
+        folder = self._folder(self._last_number() + 1)
         yield folder
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}{label}")
+        filesystem.write_text(self.spark, f"{folder}/{_MARKER}{label}")
 
     def replace(self, table: DataFrame, label: str = "ok") -> None:
         with self.publishing(label) as folder:
@@ -69,22 +70,34 @@ class VersionedFolder:
         with self.publishing() as folder:
             concurrently(self.spark, [partial(write_parquet, df, f"{folder}/{name}") for name, df in parts.items()])
 
-    def merged_with(self, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The current table with ``changes`` in place of the rows of the same key."""
+    def update(
+        self, changes: DataFrame, bucket: Column, merge: Callable[[DataFrame | None], DataFrame], label: str = "ok"
+    ) -> None:
+        """Replace only the buckets that ``changes`` touch, by ``merge`` of their rows, or of None at first."""
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
         current = self.current()
-        if current is None:
-            return changes
-        stored = self.spark.read.schema(changes.schema).parquet(current.path)
-        return changes.unionByName(join_on(stored, changes.select(*key), key, "anti"))
+        merged = merge(self.read(buckets=touched) if current else None)
+        with self.publishing(label) as folder:
+            if current:
+                carry_over(self.spark, current.path, folder, touched)
+            write_buckets(merged, bucket, folder)
 
     def superseded(self) -> list[str]:
-        """The folders older than the current version, which no new reader will open."""
+        """The older folders from which the current version carries nothing, so that no new reader will open them."""
         current = self.current()
-        folders = [f"{self.root}/{name}" for name in self._version_names()]
-        return [folder for folder in folders if current and folder < current.path]
-
-    def _version_names(self) -> list[str]:
-        return [name for name in filesystem.child_names(self.spark, self.root) if name.startswith(_VERSION)]
+        if current is None:
+            return []
+        parts = [current.path, *[f"{current.path}/{name}" for name in filesystem.child_names(self.spark, current.path)]]
+        in_use = {name for part in parts for path in data_folders(self.spark, part) for name in path.split("/")}
+        names = filesystem.child_names(self.spark, self.root, f"{_VERSION}*")
+        return [path for name in names if name not in in_use and (path := f"{self.root}/{name}") < current.path]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/{_VERSION}{number:08d}"
+
+    def _last_number(self) -> int:
+        name = filesystem.last_child_name(self.spark, self.root, f"{_VERSION}*")
+        return int(name.removeprefix(_VERSION)) if name else 0
 
 
 def write_parquet(table: DataFrame, folder: str) -> None:

@@ -1,4 +1,4 @@
-"""Dashboard tables that are brought up to date after every batch."""
+"""Dashboard tables that are brought up to date after every batch. Only the buckets that it touches are rewritten."""
 
 from __future__ import annotations
 
@@ -15,13 +15,12 @@ from wattledger.operators.ranking import top_per_group
 from wattledger.reporting import views
 from wattledger.reporting.views import BRANCH
 from wattledger.schemas import HISTORY_ORDER, RUN_ENERGY
-from wattledger.settings import at_most
 from wattledger.sources.tables import valid_rows
 from wattledger.sources.versions import VersionedFolder
 from wattledger.streaming.runtime import start
 
-# Totals grow with the calendar, not with the rows, and every partition of the state costs files in every batch.
-_STATE_PARTITIONS = 8
+_DAYS_PER_BUCKET = 30
+_BRANCH_BUCKETS = 32
 _RUN = (*HISTORY_ORDER, "commit_id", RUN_ENERGY)
 
 
@@ -49,7 +48,8 @@ def keep_branch_regressions(
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = table.current()
         if current is None or current.label != str(batch_id):
-            table.replace(advance_branches(table.read() if current else None, batch), label=str(batch_id))
+            bucket = F.pmod(F.xxhash64(*BRANCH), F.lit(_BRANCH_BUCKETS))
+            table.update(batch, bucket, lambda branches: advance_branches(branches, batch), str(batch_id))
 
     return start(runs.writeStream.foreachBatch(apply), progress, every)
 
@@ -83,10 +83,20 @@ def advance_branches(branches: DataFrame | None, new_runs: DataFrame) -> DataFra
 def _keep_totals(
     totals: DataFrame, key: Sequence[str], table: VersionedFolder, progress: str, every: str | None
 ) -> StreamingQuery:
-    """Spark's state holds the sums and emits the changed ones in full, so replaying a batch changes nothing."""
+    """Spark's state holds the sums and emits the changed ones in full, so replaying a batch changes nothing.
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.replace(table.merged_with(pin(changed), key), label=str(batch_id))
+    The key begins with a day or an hour.
+    """
+    days = F.unix_date(key[0]) if dict(totals.dtypes)[key[0]] == "date" else F.unix_seconds(key[0]) / 86_400
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = pin(batch)
+
+        def merge(stored: DataFrame | None) -> DataFrame:
+            if stored is None:
+                return changed
+            return changed.unionByName(join_on(stored, changed.select(*key), key, "anti"))
+
+        table.update(changed, F.coalesce(F.floor(days / _DAYS_PER_BUCKET), F.lit(0)), merge, str(batch_id))
 
-    with at_most(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress, every)
+    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress, every)

@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattledger.settings import session_with
 
-def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear at any depth under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+
+def read_inbox(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """The rows of the Parquet files that appear at any depth under a folder.
+
+    A stateful job on them keeps ``state_partitions``, by default the session's shuffle partitions. Each
+    costs files in every batch, so a few are enough for totals, which grow only with the calendar.
+    """
+    session = session_with(spark, {"spark.sql.shuffle.partitions": state_partitions}) if state_partitions else spark
+    reader = session.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
