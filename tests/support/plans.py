@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
@@ -17,5 +19,17 @@ def plan_of(df: DataFrame) -> str:
 
 
 def assert_no_product_or_python(df: DataFrame) -> None:
-    plan = plan_of(df)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
     assert not [operator for operator in _UNWANTED_OPERATORS if operator in plan]
+
+
+@contextmanager
+def intermediate_results(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that is checkpointed or written, since later plans no longer show how it was made."""
+    frame, seen = type(spark.range(0)), []
+
+    def recording(original):
+        return lambda df, *arguments: seen.append(df) or original(df, *arguments)
+
+    with patch.multiple(frame, checkpoint=recording(frame.checkpoint), write=property(recording(frame.write.fget))):
+        yield seen

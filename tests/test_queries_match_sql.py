@@ -8,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.support.fixtures import tiny_size_limits
-from tests.support.plans import assert_no_product_or_python
+from tests.support.plans import assert_no_product_or_python, intermediate_results
 from tests.support.sql_comparison import assert_same_rows, run_sql
 from wattledger.cli import named_queries
 
@@ -32,8 +32,12 @@ def outcomes(request, spark):
         result = query(spark, data_dir)
         return result, result.toArrow(), run_sql(statement, data_dir)
 
-    with tiny_size_limits(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in sorted(selected)}
+    limits = tiny_size_limits(spark) if request.param == "awkward" else nullcontext()
+    with limits, intermediate_results(spark) as intermediates, ThreadPoolExecutor(4) as pool:
+        futures = {name: pool.submit(run, name) for name in sorted(selected)}
+    for intermediate in intermediates:
+        assert_no_product_or_python(intermediate)
+    return futures
 
 
 @pytest.mark.parametrize("name", _STATED)

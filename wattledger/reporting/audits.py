@@ -94,3 +94,23 @@ def distinct_activity(readings: DataFrame) -> DataFrame:
         *[F.expr(f"hll_sketch_estimate(hll_union_agg({name})) as {name}") for name in counted],
     )
     return levels.select("level", "repo_name", "month", "row_count", *counted)
+
+
+def mirrored_jobs(jobs: DataFrame) -> DataFrame:
+    """Per repository and month, how much energy is counted again because several sites report one execution.
+
+    Rows that agree in run, job, start and energy are one execution, unless the run has no id. A missing energy is 0.
+    """
+    reports = valid_rows(jobs).withColumn(ENERGY, F.coalesce(ENERGY, F.lit(0.0)))
+    execution = ("repo_name", "pipeline_id", "job_name", "date", ENERGY, F.expr("if(pipeline_id = '', id, null)"))
+    executions = reports.groupBy(*execution).agg(F.expr("count(*) as reports"), F.expr("collect_set(site) as sites"))
+    mirror_sites = "array_sort(array_distinct(flatten(collect_set(if(size(sites) > 1, sort_array(sites), null)))))"
+    return executions.groupBy("repo_name", month_label().alias("month")).agg(
+        F.expr("sum(reports) as reported_jobs"),
+        F.expr("count(*) as executions"),
+        F.expr("count_if(size(sites) > 1) as mirrored_executions"),
+        F.expr(f"sum({ENERGY} * reports) as reported_j"),
+        F.expr(f"sum({ENERGY}) as distinct_j"),
+        F.expr(f"sum({ENERGY} * (reports - 1)) as surplus_j"),
+        F.expr(f"array_join({mirror_sites}, ',') as mirror_sites"),
+    )

@@ -227,3 +227,14 @@ SELECT ['repo_month', 'repo', 'month', 'all'][grouping(repo_name, month) + 1] AS
     count(DISTINCT nullif(commit_id, '')) AS distinct_commits, count(DISTINCT nullif(job_name, '')) AS distinct_jobs
 FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM {VALID_READINGS})
 GROUP BY CUBE (repo_name, month) HAVING count(*) > 0"""
+
+AUDIT_MIRRORED_JOBS = f"""
+SELECT repo_name, strftime(date, '%Y-%m') AS month, count(*) AS reported_jobs, count(*) FILTER (nth = 1) AS executions,
+    count(*) FILTER (nth = 1 AND mirrored) AS mirrored_executions, sum(e) AS reported_j,
+    sum(e) FILTER (nth = 1) AS distinct_j, coalesce(sum(e) FILTER (nth > 1), 0) AS surplus_j,
+    coalesce(string_agg(DISTINCT site, ',' ORDER BY site) FILTER (mirrored), '') AS mirror_sites
+FROM (
+    SELECT *, row_number() OVER w AS nth, min(site) OVER w < max(site) OVER w AS mirrored
+    FROM (SELECT *, coalesce(total_energy_j, 0) AS e FROM {VALID_JOBS})
+    WINDOW w AS (PARTITION BY pipeline_id, repo_name, job_name, date, e, CASE WHEN pipeline_id = '' THEN id END))
+GROUP BY ALL"""

@@ -140,3 +140,8 @@ def explain_commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many runs, commits and jobs were metered, per repository, per month, per both and overall."""
     return audits.distinct_activity(read_table(spark, data_dir, READINGS))
+
+
+def audit_mirrored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each repository's monthly energy is counted more than once, and which sites mirror it."""
+    return audits.mirrored_jobs(read_table(spark, data_dir, JOBS))
