@@ -12,7 +12,9 @@ from wattledger.functions.labels import analysis_category, analysis_project, mea
 from wattledger.functions.numbers import zero_if_missing
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.copies import merge_frequent_copies
-from wattledger.operators.ordered import prepare_window
+from wattledger.operators.joins import Transform
+from wattledger.operators.ordered import prepare_window, window_sample_rows
+from wattledger.operators.sampling import Sample
 from wattledger.schemas import COMPONENT_COLUMNS, ENERGY, ENERGY_COLUMNS, JOB_MEASURES, MAX_ENERGY_J
 from wattledger.settings import ORGANISATION_PREFIX
 
@@ -34,15 +36,16 @@ def clean_jobs(records: DataFrame, prefix: str = ORGANISATION_PREFIX) -> DataFra
     in the caps and takes a place in the gaps.
     """
     complete = records.withColumns({name: zero_if_missing(name) for name in JOB_MEASURES})
-    # These three scan a few columns each. The records themselves are then shuffled just once.
-    weighted, cap, repair = concurrently(
-        records.sparkSession,
-        [
-            lambda: merge_frequent_copies(complete, "record_id", weight="copies"),
-            lambda: prepare_caps(complete, ENERGY_COLUMNS, ["job_name"]),
-            lambda: prepare_window(complete, ["job_name"], RECORD_ORDER, _repair, MAX_CARRIED_GAP, MAX_CARRIED_GAP),
-        ],
-    )
+    spark, reach = records.sparkSession, MAX_CARRIED_GAP
+
+    def balance() -> tuple[DataFrame, Transform]:
+        keys = Sample.whole(complete.select("job_name", *RECORD_ORDER)).stored(window_sample_rows(spark, 2 * reach))
+        weighted = merge_frequent_copies(complete, "record_id", "copies", keys)
+        return weighted, prepare_window(complete, ["job_name"], RECORD_ORDER, _repair, reach, reach, keys)
+
+    # These scan a few columns each. The records themselves are then shuffled just once.
+    preparations = [balance, lambda: prepare_caps(complete, ENERGY_COLUMNS, ["job_name"])]
+    (weighted, repair), cap = concurrently(spark, preparations)
     first_records = repair(cap(fill_labels(weighted, prefix))).where("not is_repeat")
     return filter_and_tag(first_records).select(*CLEAN_COLUMNS, *PROVENANCE)
 

@@ -9,7 +9,7 @@ from wattledger.functions.dates import utc_hour
 from wattledger.functions.energy import mean_power
 from wattledger.functions.labels import UNKNOWN_CATEGORY
 from wattledger.functions.text import or_default
-from wattledger.operators.checkpoints import pin
+from wattledger.operators.checkpoints import pin_columnar
 from wattledger.operators.ordered import over_window
 from wattledger.operators.quantiles import values_at
 from wattledger.schemas import ENERGY, HISTORY_ORDER
@@ -29,8 +29,6 @@ OFF_PEAK_BONUS = 2.0
 FLAT_DISCOUNT = 0.15
 DEFERRAL_BONUS = 0.5
 
-_QUANTILE_BINS = ("load_bin", "lag1_bin", "energy_bin")
-
 
 def off_peak_reward(delay: int) -> Column:
     """Deferring earns a discount only if it moves the job into the night."""
@@ -51,8 +49,8 @@ def flat_reward(delay: int) -> Column:
 REWARD_MODELS = {"off_peak": off_peak_reward, "flat": flat_reward}
 
 
-def job_states(jobs: DataFrame) -> DataFrame:
-    """Each job's ``id``, ``STATE``, ``energy_bin``, ``hour`` and energy.
+def job_states(jobs: DataFrame, per_job: bool = False) -> DataFrame:
+    """Each job's ``STATE``, ``hour`` and energy; ``per_job`` adds ``id`` and ``energy_bin``, which no policy needs.
 
     Load is the job's mean power and lag the energy of its previous execution. Their bins hold about
     equally many jobs; equal values always share a bin, so a bin may be empty.
@@ -61,25 +59,22 @@ def job_states(jobs: DataFrame) -> DataFrame:
     def with_lag(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return rows.withColumn("lag1_bin", F.lag(ENERGY, 1, 0.0).over(history))
 
-    unbinned = pin(
-        over_window(jobs, ["job_name"], HISTORY_ORDER, with_lag, before=1).select(
-            "id",
-            "site",
-            or_default(F.col("category"), UNKNOWN_CATEGORY).alias("category"),
-            F.floor(utc_hour() / HOURS_PER_BIN).cast("int").alias("hour_bin"),
-            mean_power().alias("load_bin"),
-            "lag1_bin",
-            F.col(ENERGY).alias("energy_bin"),
-            utc_hour().alias("hour"),
-            ENERGY,
-        )
+    states = over_window(jobs, ["job_name"], HISTORY_ORDER, with_lag, before=1).select(
+        "id",
+        "site",
+        or_default(F.col("category"), UNKNOWN_CATEGORY).alias("category"),
+        F.floor(utc_hour() / HOURS_PER_BIN).cast("int").alias("hour_bin"),
+        mean_power().alias("load_bin"),
+        "lag1_bin",
+        F.col(ENERGY).alias("energy_bin"),
+        utc_hour().alias("hour"),
+        ENERGY,
     )
-    edges = _bin_edges(unbinned)
+    unbinned = pin_columnar(states if per_job else states.drop("id", "energy_bin"))
+    names = [name for name in ("load_bin", "lag1_bin", "energy_bin") if name in unbinned.columns]
+    edges = _bin_edges(unbinned, names)
     return unbinned.withColumns(
-        {
-            name: sum([(F.col(name) > edge).cast("int") for edge in edges.get(name, [])], F.lit(0))
-            for name in _QUANTILE_BINS
-        }
+        {name: sum([(F.col(name) > edge).cast("int") for edge in edges.get(name, [])], F.lit(0)) for name in names}
     )
 
 
@@ -89,11 +84,11 @@ def with_rewards(states: DataFrame, reward_model: str = "off_peak") -> DataFrame
     return states.withColumns({f"reward_{action}": reward(action) for action in ACTIONS})
 
 
-def _bin_edges(unbinned: DataFrame) -> dict[str, list[float]]:
+def _bin_edges(unbinned: DataFrame, names: list[str]) -> dict[str, list[float]]:
     """The inner edges of each quantile bin, taken from the data; nothing for an empty table."""
-    fractions = {(k, BIN_COUNTS[name]) for name in _QUANTILE_BINS for k in range(1, BIN_COUNTS[name])}
+    fractions = {(k, BIN_COUNTS[name]) for name in names for k in range(1, BIN_COUNTS[name])}
     positions = {f"edge_{k}_{bins}": F.expr(f"{k} * (n - 1) div {bins}") for k, bins in sorted(fractions)}
-    found = values_at(unbinned.unpivot([], list(_QUANTILE_BINS), "name", "x"), ["name"], "x", positions).collect()
+    found = values_at(unbinned.unpivot([], names, "name", "x"), ["name"], "x", positions).collect()
     edges = {}
     for row in found:
         bins = BIN_COUNTS[row.name]

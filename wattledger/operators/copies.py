@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.sampling import Sample
 from wattledger.settings import task_count
 
 # A row is frequent if the sample has it this often, which takes about a sixteenth of one task's rows.
@@ -12,14 +13,14 @@ _FREQUENT_IN_SAMPLE = 16
 _SAMPLE_ROWS_PER_TASK = 256
 
 
-def merge_frequent_copies(df: DataFrame, identity: str, weight: str) -> DataFrame:
+def merge_frequent_copies(df: DataFrame, identity: str, weight: str, sample: Sample | None = None) -> DataFrame:
     """Let one row stand for all copies of a frequent row; ``weight`` says how many rows each stands for.
 
     Rows of equal ``identity`` must be copies. Rare copies stay separate rows of weight 1, so only the
     frequent ones are aggregated and, as a rule, nothing is shuffled.
     """
-    fraction = min(1.0, _SAMPLE_ROWS_PER_TASK * task_count(df.sparkSession) / max(df.count(), 1))
-    sampled = df.select(identity).sample(fraction, seed=0).dropna().groupBy(identity).count()
+    drawn = (sample or Sample.whole(df.select(identity))).draw(_SAMPLE_ROWS_PER_TASK * task_count(df.sparkSession))
+    sampled = drawn.select(identity).dropna().groupBy(identity).count()
     # The sample's size bounds this list: there are at most about sixteen frequent rows per task.
     frequent = [row[identity] for row in sampled.where(F.col("count") >= _FREQUENT_IN_SAMPLE).collect()]
     if not frequent:

@@ -18,11 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.operators.checkpoints import Measured, measure
 from wattledger.operators.joins import Transform, join_on
+from wattledger.operators.sampling import Sample
 from wattledger.settings import MIN_SLICE_ROWS, task_count
 
 _MAX_SLICES = 20_000
@@ -62,13 +63,15 @@ def prepare_window(
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
     before: int,
     after: int = 0,
+    sample: Sample | None = None,
 ) -> Transform:
     """Choose the cuts for ``df`` and return the step that applies ``compute`` to its rows.
 
     ``compute`` gets the rows and a window, and adds columns that look at most ``before`` rows back
-    and ``after`` rows ahead. Rows that tie in ``order`` stay in one slice.
+    and ``after`` rows ahead. Rows that tie in ``order`` stay in one slice. A ``sample`` that
+    other operators share should have ``window_sample_rows``.
     """
-    cuts = _Cuts.sample(df, df.count(), [*by, *order], offsets=(-before, 0, after))
+    cuts = _Cuts.sample(sample or Sample.whole(df), [*by, *order], offsets=(-before, 0, after))
     if cuts is None:
         return lambda rows: compute(rows, _window(by, order))
 
@@ -82,6 +85,11 @@ def prepare_window(
     return apply
 
 
+def window_sample_rows(spark: SparkSession, reach: int) -> int:
+    """The most rows that ``prepare_window`` draws for a window of ``reach`` rows before and after together."""
+    return _most_slices(spark) * _stride(reach)
+
+
 def running_totals(
     df: DataFrame | Measured, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -90,7 +98,7 @@ def running_totals(
     Amounts must not be null.
     """
     table, rows = _with_row_count(df)
-    cuts = _Cuts.sample(table, rows, [*by, *order])
+    cuts = _Cuts.sample(Sample(table, rows), [*by, *order])
     if cuts is None:
         return table.withColumns({name: F.sum(amount).over(_so_far(by, order)) for name, amount in amounts.items()})
 
@@ -114,7 +122,7 @@ def carry_forward(df: DataFrame | Measured, by: Sequence[str], order: Sequence[s
         return F.last(name, ignorenulls=True)
 
     table, rows = _with_row_count(df)
-    cuts = _Cuts.sample(table, rows, [*by, *order])
+    cuts = _Cuts.sample(Sample(table, rows), [*by, *order])
     if cuts is None:
         return table.withColumn(column, last_value(column).over(_so_far(by, order)))
 
@@ -137,7 +145,7 @@ def among_first(df: DataFrame, order: Sequence[str], how_many: Callable[[int], i
     key = sort_key(df, order)
     key_type = _type_of(df, key)
     candidates = df.select(key.alias("key"))
-    if cuts := _Cuts.sample(df, rows, order):
+    if cuts := _Cuts.sample(Sample(df, rows), order):
         sizes = dict(cuts.count_passed(df, _SLICE).groupBy(_SLICE).count().collect())
         number = 0
         while remaining > sizes.get(number, 0):
@@ -160,16 +168,15 @@ class _Cuts:
     marks: Sequence[str]
 
     @staticmethod
-    def sample(df: DataFrame, rows: int, order: Sequence[str], offsets: Sequence[int] = (0,)) -> _Cuts | None:
+    def sample(source: Sample, order: Sequence[str], offsets: Sequence[int] = (0,)) -> _Cuts | None:
         """Mark the sampled rows at ``offsets`` from each cut; None if the table is a single slice."""
-        spark = df.sparkSession
-        stride = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_OVERLAP_ROW * (offsets[-1] - offsets[0]))
-        slices = min(rows // max(MIN_SLICE_ROWS.get(spark), stride), _SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+        df, stride = source.table, _stride(offsets[-1] - offsets[0])
+        slices = min(source.rows // max(MIN_SLICE_ROWS.get(df.sparkSession), stride), _most_slices(df.sparkSession))
         if slices < 2:
             return None
 
         key = sort_key(df, order)
-        sample = df.select(*order).sample(slices * stride / rows, seed=0).select(key.alias("key"))
+        sample = source.draw(slices * stride).select(key.alias("key"))
         residues = ", ".join(str(offset % stride) for offset in offsets)
         sampled = _keys_at(sample.repartition(1).distinct(), f"position % {stride} in ({residues})")
         cuts = [at for at in sorted(sampled) if at > 0 and at % stride == 0 and at + offsets[-1] in sampled]
@@ -190,6 +197,14 @@ class _Cuts:
         return searched.drop("_sought")
 
 
+def _stride(reach: int) -> int:
+    return max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_OVERLAP_ROW * reach)
+
+
+def _most_slices(spark: SparkSession) -> int:
+    return min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+
+
 def _literal(json: str, ddl_type: str) -> Column:
     return F.from_json(F.lit(json), ddl_type)
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_AXIS_LABELS = 100_000
+
 
 def stack(names: Sequence[str], rows: Mapping[object, Column | Sequence[Column]]) -> Column:
     """Turn each input row into one row per entry of ``rows``, for use in ``select``.
@@ -25,9 +27,13 @@ def along_axis(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Repeat each row for every distinct label of a one-column table, to lay out a complete grid.
 
     ``labels`` is the short axis of the grid, such as hours, months or sites; its distinct values
-    travel as one array. The long axis, ``rows``, stays distributed and is not shuffled.
+    travel as one array, and more than ``MAX_AXIS_LABELS`` are refused before they are gathered. The
+    long axis, ``rows``, stays distributed and is not shuffled.
     """
-    axis = labels.agg(F.collect_set(F.struct(*labels.columns))).scalar()
+    found = F.collect_list(F.struct(*labels.columns))
+    too_many = F.raise_error(f"A complete grid cannot have over {MAX_AXIS_LABELS} values of {labels.columns}.")
+    bounded = labels.distinct().limit(MAX_AXIS_LABELS + 1)
+    axis = bounded.agg(F.when(F.size(found) > MAX_AXIS_LABELS, too_many).otherwise(found)).scalar()
     return rows.withColumn("_axis", axis).select(*rows.columns, F.inline("_axis"))
 
 
