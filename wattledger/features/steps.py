@@ -7,14 +7,14 @@ prepared side by side and each scans only a few columns. Jobs need a unique ``id
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions.energy import mean_power
-from wattledger.operators.checkpoints import measure
+from wattledger.operators.checkpoints import measure, pin
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.joins import Transform, prepare_lookup
 from wattledger.operators.ordered import prepare_window, running_totals, sort_key, with_position
@@ -22,6 +22,7 @@ from wattledger.operators.quantiles import overall_quantiles
 from wattledger.schemas import COMPONENT_COLUMNS, ENERGY, HISTORY_ORDER
 
 Step = Callable[[DataFrame], Transform]
+Dictionaries = Mapping[str, DataFrame]
 
 HEAVY_QUANTILE = 0.75
 ROLLING_COLUMNS = (ENERGY, "cpu_j", "ram_j")
@@ -33,6 +34,13 @@ ARCH_CODES = {"x86_64": 0, "aarch64": 1, "arm64": 1}
 METHOD_CODES = {"process": 0, "ebpf": 1}
 NO_CODE = -1
 
+# Codes that are learned from the jobs: the labelled column, and the order of first appearance if it is not sorted.
+DICTIONARY_CODES = {
+    "category_code": ("category", None),
+    "job_encoded": ("job_name", None),
+    "repo_encoded": ("repo_name", ("job_name", *HISTORY_ORDER)),
+}
+
 
 def with_features(jobs: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """The jobs, followed by the columns of each step."""
@@ -121,6 +129,14 @@ def run_position(jobs: DataFrame, order: Sequence[str] = ("job_name", *HISTORY_O
     )
 
 
+def earlier_run_jobs(jobs: DataFrame) -> Transform:
+    """How many jobs of the ``pipeline_id`` started before this one. Unlike their total, it is known in advance."""
+    key = ["pipeline_id", "date"]
+    starts = measure(jobs.groupBy(*key).agg(F.expr("count(*) as _together")))
+    counted = running_totals(starts, ["pipeline_id"], ["date"], {"_up_to": F.col("_together")})
+    return prepare_lookup(jobs, counted.selectExpr(*key, "_up_to - _together as earlier_run_jobs"), key)
+
+
 def fixed_codes(jobs: DataFrame) -> Transform:
     """The codes of the architecture and the measurement method."""
 
@@ -132,24 +148,39 @@ def fixed_codes(jobs: DataFrame) -> Transform:
     return lambda df: df.withColumns(columns)
 
 
-def dictionary_code(jobs: DataFrame, column: str, name: str, appearance: Sequence[str] | None = None) -> Transform:
-    """Number the labels of a column from 0: in sorted order, or as they first appear in the order ``appearance``."""
+def label_dictionary(jobs: DataFrame, name: str) -> DataFrame:
+    """The labels behind one of the ``DICTIONARY_CODES``, numbered from 0."""
+    column, appearance = DICTIONARY_CODES[name]
     labelled = jobs.where(F.col(column).isNotNull())
     if appearance:
         labels, order = labelled.groupBy(column).agg(F.min(sort_key(jobs, appearance)).alias("_seen")), "_seen"
     else:
         labels, order = labelled.select(column).distinct(), column
-    attach = prepare_lookup(jobs, with_position(labels, [], [order], name).select(column, name), [column])
-    return lambda df: attach(df).withColumn(name, F.expr(f"coalesce({name} - 1, {NO_CODE})"))
+    return with_position(labels, [], [order]).selectExpr(column, f"position - 1 as {name}")
+
+
+def label_dictionaries(jobs: DataFrame) -> Dictionaries:
+    """All dictionaries. A new label renumbers others, so a model must keep those that it was trained with."""
+    builds = [lambda name=name: pin(label_dictionary(jobs, name)) for name in DICTIONARY_CODES]
+    return dict(zip(DICTIONARY_CODES, concurrently(jobs.sparkSession, builds), strict=True))
+
+
+def dictionary_code(jobs: DataFrame, name: str, dictionaries: Dictionaries | None = None) -> Transform:
+    """A label's number in the given dictionaries, or else in one of the jobs' own; ``NO_CODE`` if it has none."""
+    dictionary = dictionaries[name] if dictionaries else label_dictionary(jobs, name)
+    attach = prepare_lookup(jobs, dictionary, [DICTIONARY_CODES[name][0]])
+    return lambda df: attach(df).withColumn(name, F.coalesce(name, F.lit(NO_CODE)))
+
+
+def encoding_steps(dictionaries: Dictionaries | None = None) -> tuple[Step, ...]:
+    return fixed_codes, *[partial(dictionary_code, name=name, dictionaries=dictionaries) for name in DICTIONARY_CODES]
 
 
-category_code = partial(dictionary_code, column="category", name="category_code")
-job_code = partial(dictionary_code, column="job_name", name="job_encoded")
-repo_code = partial(dictionary_code, column="repo_name", name="repo_encoded", appearance=("job_name", *HISTORY_ORDER))
+category_code, job_code, repo_code = (partial(dictionary_code, name=name) for name in DICTIONARY_CODES)
 
 RATIO_STEPS = (energy_ratios, job_flags)
 CONTEXT_STEPS = (site_relative_energy, job_percentile, efficiency_score, run_position)
-ENCODING_STEPS = (fixed_codes, category_code, job_code, repo_code)
+ENCODING_STEPS = encoding_steps()
 
 
 def all_steps(decimals: int | None = None) -> list[Step]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.models import evaluation, explanation, registry
-from wattledger.models.forest import PREDICTION, EnergyModel
+from wattledger.models.forest import CHALLENGER, FOREST, PREDICTION, EnergyModel, ForestSpec
 from wattledger.models.matrix import IS_TEST, IS_TRAIN, Scaling, matrix_from_jobs
 from wattledger.operators.checkpoints import pin, scratch_folder
 from wattledger.schemas import ENERGY
@@ -19,10 +19,11 @@ def model_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.withColumn("scaled", Scaling.fit(matrix.where(IS_TRAIN)).scaled())
 
 
-def train_energy_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_energy_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, forest: ForestSpec = FOREST
+) -> DataFrame:
     """Train and save the forest; returns its prediction for every row and its scores on the test rows."""
-    matrix = _matrix(spark, data_dir)
-    model = EnergyModel.fit(matrix.where(IS_TRAIN))
+    model, matrix = registry.train(read_usable_jobs(spark, data_dir), forest)
     predictions = pin(model.predict(matrix).select("id", "split", ENERGY, PREDICTION))
     scores = evaluation.score(predictions.where(IS_TEST))
     _store(spark, output).promote(model, scores)
@@ -31,45 +32,54 @@ def train_energy_model(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def score_and_recommend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_and_recommend(
+    spark: SparkSession, data_dir: str, output: str | None = None, forest: ForestSpec = FOREST
+) -> DataFrame:
     """Advise on every job with the saved champion, training one first if the store has none."""
-    matrix, store = _matrix(spark, data_dir), _store(spark, output)
+    jobs, store = read_usable_jobs(spark, data_dir), _store(spark, output)
     champion = store.champion()
     if champion is None:
-        store.promote(*registry.train_and_score(matrix))
+        store.promote(*registry.train_and_score(jobs, forest))
         champion = store.champion()
-    return evaluation.recommend(champion.predict(matrix).select("id", ENERGY, PREDICTION))
+    return evaluation.recommend(registry.predict_jobs(champion, jobs).select("id", ENERGY, PREDICTION))
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output: str | None = None, forest: ForestSpec = FOREST
+) -> DataFrame:
     """Set up a model store with a forced training, then make the regular drift-gated attempt; returns both."""
     jobs, store = read_usable_jobs(spark, data_dir), _store(spark, output)
-    registry.retrain_and_promote(jobs, store, force=True)
-    registry.retrain_and_promote(jobs, store)
+    registry.retrain_and_promote(jobs, store, force=True, spec=forest)
+    registry.retrain_and_promote(jobs, store, spec=forest)
     return store.attempts()
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, forest: ForestSpec = FOREST, challenger: ForestSpec = CHALLENGER
+) -> DataFrame:
     """The forest's five-fold scores, and how it and an unbagged challenger do on the test rows."""
-    return evaluation.compare_models(_matrix(spark, data_dir))
+    return evaluation.compare_models(_matrix(spark, data_dir), forest=forest, challenger=challenger)
 
 
-def forecast_job_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_job_energy(spark: SparkSession, data_dir: str, forest: ForestSpec = FOREST) -> DataFrame:
     """How well the newest jobs' energy could have been predicted before they ran."""
-    return evaluation.backtest_forecast(read_usable_jobs(spark, data_dir))
+    return evaluation.backtest_forecast(read_usable_jobs(spark, data_dir), forest)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, forest: ForestSpec = FOREST) -> DataFrame:
     """The features ranked by their share of the error that the forest removes."""
     matrix = _matrix(spark, data_dir)
-    return explanation.feature_importance(EnergyModel.fit(matrix.where(IS_TRAIN)), matrix)
+    return explanation.feature_importance(EnergyModel.fit(matrix.where(IS_TRAIN), forest), matrix)
 
 
-def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_attribution(
+    spark: SparkSession, data_dir: str, forest: ForestSpec = FOREST, background_rows: int = explanation.BACKGROUND_ROWS
+) -> DataFrame:
     """How many joules each feature adds to or takes from the prediction of each test row."""
     matrix = _matrix(spark, data_dir)
     train = matrix.where(IS_TRAIN)
-    return explanation.feature_attribution(EnergyModel.fit(train), matrix.where(IS_TEST), train)
+    model = EnergyModel.fit(train, forest)
+    return explanation.feature_attribution(model, matrix.where(IS_TEST), train, background_rows)
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.features.steps import label_dictionaries
 from wattledger.models.evaluation import Scores, score
 from wattledger.models.forest import FOREST, EnergyModel, ForestSpec
 from wattledger.models.matrix import IS_TEST, IS_TRAIN, matrix_from_jobs
@@ -57,12 +58,24 @@ class ModelStore:
         return VersionedFolder(self.spark, f"{self.root}/champion")
 
 
-def train_and_score(matrix: DataFrame, spec: ForestSpec = FOREST) -> tuple[EnergyModel, Scores]:
-    """Fit a model on the training rows of a model matrix and score it on the test rows."""
-    model = EnergyModel.fit(matrix.where(IS_TRAIN), spec)
+def train(jobs: DataFrame, spec: ForestSpec = FOREST) -> tuple[EnergyModel, DataFrame]:
+    """Fit a model on the training rows of the jobs' model matrix; returns both."""
+    dictionaries = label_dictionaries(jobs)
+    matrix = matrix_from_jobs(jobs, dictionaries)
+    return EnergyModel.fit(matrix.where(IS_TRAIN), spec, dictionaries=dictionaries), matrix
+
+
+def train_and_score(jobs: DataFrame, spec: ForestSpec = FOREST) -> tuple[EnergyModel, Scores]:
+    """Fit a model and score it on the test rows."""
+    model, matrix = train(jobs, spec)
     return model, score(model.predict(matrix.where(IS_TEST)))
 
 
+def predict_jobs(model: EnergyModel, jobs: DataFrame) -> DataFrame:
+    """The jobs' model matrix, in the label codes that ``model`` was trained with, and its predictions."""
+    return model.predict(matrix_from_jobs(jobs, model.dictionaries))
+
+
 def retrain_and_promote(jobs: DataFrame, store: ModelStore, force: bool = False, spec: ForestSpec = FOREST) -> bool:
     """Retrain if the energy of the jobs has drifted, or if forced; returns whether the champion was replaced.
 
@@ -74,10 +87,9 @@ def retrain_and_promote(jobs: DataFrame, store: ModelStore, force: bool = False,
         store.record_attempt(drift_columns, None, None, retrained=False, promoted=False)
         return False
 
-    matrix = matrix_from_jobs(jobs)
-    candidate, scores = train_and_score(matrix, spec)
+    candidate, scores = train_and_score(jobs, spec)
     champion = store.champion()
-    champion_r2 = score(champion.predict(matrix.where(IS_TEST))).r2 if champion else 0.0
+    champion_r2 = score(predict_jobs(champion, jobs).where(IS_TEST)).r2 if champion else 0.0
     promoted = scores.r2 is not None and scores.r2 > champion_r2 + PROMOTION_MARGIN
     if promoted:
         store.promote(candidate, scores)

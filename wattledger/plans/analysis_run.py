@@ -13,6 +13,7 @@ from wattledger.cleaning import reports
 from wattledger.cleaning.jobs import clean_jobs
 from wattledger.deferral import policies
 from wattledger.deferral.states import job_states
+from wattledger.features.steps import DICTIONARY_CODES
 from wattledger.models.evaluation import RELIABLE_R2, score
 from wattledger.models.forest import FOREST, EnergyModel, ForestSpec
 from wattledger.models.matrix import IS_TEST, IS_TRAIN, model_matrix
@@ -72,7 +73,8 @@ def _curate_and_model(clean: DataFrame, folder: str, forest: ForestSpec) -> list
     if matrix.where(IS_TRAIN).isEmpty():
         return []
 
-    model = EnergyModel.fit(matrix.where(IS_TRAIN), forest)
+    codes = {name: stored.select(label, name).dropna().distinct() for name, (label, _) in DICTIONARY_CODES.items()}
+    model = EnergyModel.fit(matrix.where(IS_TRAIN), forest, dictionaries=codes)
     scores, _ = concurrently(
         spark, [lambda: score(model.predict(matrix.where(IS_TEST))), lambda: model.save(spark, f"{folder}/model")]
     )
