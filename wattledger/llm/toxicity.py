@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import in_chunks, run_starts, tally, texts_of
+from wattledger.llm.arrays import SPREAD, in_chunks, run_starts, tally, texts_of
 from wattledger.llm.corpus import utf8
 from wattledger.llm.words import Words
 from wattledger.operators.checkpoints import pin_columnar
@@ -28,9 +28,10 @@ _STEM_BYTES = range(3, 13)
 # The log-odds of a sentence before its cues are counted. A sentence without any cue scores 0.
 _BIAS = -8.0
 _MIN_TOXIC_DOCUMENTS = 3
-_MIN_EVIDENCE = 7.0
+# The least log-likelihood ratio with which a feature must go with toxic documents to become a cue.
+_MIN_EVIDENCE = 6.0
 _MAX_CANDIDATES = 2**20
-_STEPS, _STEP_SIZE, _SPARSITY = 400, 0.3, 0.3
+_STEPS, _STEP_SIZE, _FIRST_WEIGHT = 400, 0.3, 10.0
 _VERDICT = pa.struct([("score", pa.float64()), ("offending", pa.list_(pa.string()))])
 
 
@@ -84,16 +85,22 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 100_000,
 
     At most ``max_documents`` labels are used, drawn by a hash of the id. Spark counts their words and
     finds the ``max_cues`` that go most with toxic documents; only the occurrences of those are
-    collected for the fit. Null labels and ids are ignored, and a text counts once, as toxic if any of
-    its labels says so. Without both kinds of label the model has no cues and rejects nothing.
+    collected for the fit. Null labels and ids are ignored, an id is toxic if any of its labels says
+    so, and copies and most near copies of a text count once. Without both kinds of label the model
+    has no cues and rejects nothing.
     """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-    drawn = known.agg((F.max("toxic").cast("int") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    labelled = documents.select("doc_id", utf8().alias("text")).join(F.broadcast(drawn), "doc_id")
-    distinct = labelled.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    sample = pin_columnar(labelled.drop("toxic").join(F.broadcast(distinct.select("doc_id", "toxic")), "doc_id"))
 
-    cues = _choose_cues(sample, max_cues)
+    @F.arrow_udf("long")
+    def min_hash(texts: pa.Array) -> pa.Array:
+        return pa.array([_min_hash(text.as_py()) for text in texts], pa.int64())
+
+    known = labels.where("doc_id is not null and toxic is not null")
+    verdicts = known.groupBy("doc_id").agg(F.expr("int(max(toxic)) > 0 as toxic"))
+    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    labelled = pin_columnar(documents.select("doc_id", utf8().alias("text")).join(F.broadcast(drawn), "doc_id"))
+    alike = labelled.withColumn("min_hash", min_hash("text")).groupBy("min_hash", "toxic")
+    sample = labelled.join(F.broadcast(pin_columnar(alike.agg(F.min("doc_id").alias("doc_id")))), "doc_id", "semi")
+    cues, evidence = _choose_cues(sample, max_cues)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _CueFinder(cues)
@@ -102,12 +109,12 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 100_000,
             yield batch.drop_columns("text").append_column("found", pa.array(found, pa.list_(pa.int64())))
 
     rows = sample.mapInArrow(encode, "doc_id long, toxic boolean, found array<long>").toArrow().sort_by("doc_id")
-    weights, leak = _fit(_Bags.gathered(rows["found"].combine_chunks()), rows["toxic"].to_numpy(), len(cues))
+    weights, leak = _fit(_Bags.gathered(rows["found"].combine_chunks()), rows["toxic"].to_numpy(), evidence)
     return ToxicityModel(cues[weights != 0], weights[weights != 0], leak)
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose documents are toxic so much more often than others that chance is no explanation."""
+def _choose_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose documents are toxic far more often than chance explains, and the evidence for each."""
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_of(batches):
@@ -134,24 +141,27 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     precision = in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(precision / base) + in_clean * np.log(np.maximum(1 - precision, 1e-12) / (1 - base))
     telling = np.flatnonzero((precision > (1 + 2 * base) / 3) & (evidence >= _MIN_EVIDENCE))
-    return np.sort(candidates[telling[np.argsort(-evidence[telling], kind="stable")[:max_cues]]])
+    chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_cues]])
+    return candidates[chosen], evidence[chosen]
 
 
-def _fit(bags: _Bags, toxic: np.ndarray, cues: int) -> tuple[np.ndarray, float]:
+def _fit(bags: _Bags, toxic: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and leak by gradient descent (RMSProp) on the labels' log loss, with an L1 penalty.
 
     A document's rate is the leak plus -ln(1 - p) of each sentence, and it is clean with probability
-    exp(-rate). Every cue starts out suspect; those that other cues make needless fall to 0.
+    exp(-rate). Every cue starts out suspect; those that other cues make needless fall to 0, the
+    sooner the less evidence there is for them.
     """
-    values, mean_square = np.append(np.full(cues, -_BIAS), np.log(0.01)), 0.0
+    cues, penalty = len(evidence), _MIN_EVIDENCE / evidence
+    values, mean_square = np.append(np.full(cues, _FIRST_WEIGHT), np.log(0.01)), 0.0
     for step in range(_STEPS):
         logits, leak = bags.logits(values[:-1]), np.exp(values[-1])
         rates = np.minimum(bags.rates(logits, len(toxic)) + leak, 50)
         by_rate = np.where(toxic, -1 / np.expm1(rates), 1.0)
         by_logit = by_rate[bags.document] * np.exp(-np.logaddexp(0, -logits))
-        gradient = np.append(np.bincount(bags.cue, by_logit[bags.sentence], cues) + _SPARSITY, leak * by_rate.sum())
+        gradient = np.append(np.bincount(bags.cue, by_logit[bags.sentence], cues) + penalty, leak * by_rate.sum())
         mean_square = 0.9 * mean_square + 0.1 * gradient**2
-        values -= _STEP_SIZE * (1 - step / _STEPS) * gradient / np.sqrt(mean_square + 1e-12)
+        values -= _STEP_SIZE * (1 - step / _STEPS) * gradient / np.sqrt(mean_square + 0.01)
         values[:-1], values[-1] = np.maximum(values[:-1], 0), np.clip(values[-1], np.log(1e-4), np.log(0.5))
     return values[:-1], float(np.exp(values[-1]))
 
@@ -223,6 +233,12 @@ def _folded_words(texts: Sequence[bytes]) -> Words:
     return Words.of([text if text.isascii() else text.decode(errors="replace").casefold().encode() for text in texts])
 
 
+def _min_hash(text: bytes) -> int:
+    """The smallest hash of three words in a row, which near copies are likely to share."""
+    words = np.append(Words.of([text]).hashes(), np.zeros(2, np.uint64))
+    return int(((words[:-2] * SPREAD + words[1:-1]) * SPREAD + words[2:]).view(np.int64).min(initial=2**63 - 1))
+
+
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.arange(len(words.starts)), words.hashes()
     yield from map(words.stem_hashes, _STEM_BYTES)
