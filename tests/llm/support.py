@@ -15,7 +15,7 @@ def prose(rng: random.Random, words: int) -> str:
     return " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(words))
 
 
-def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string", clash: str = "") -> DataFrame:
+def table(spark: SparkSession, rows: list, schema: str = "doc_id long, text string", clash: str = "") -> DataFrame:
     """The rows in three partitions, with a further column for each name in ``clash``."""
     further = [f"'other' as {name}" for name in clash.split()]
     return small_table(spark, rows, schema).repartition(3).selectExpr("*", *further)

@@ -25,7 +25,8 @@ SCHEMA = "page_id long, url string, html string"
         (f"{FURNITURE}<div class='page has-sidebar'><p>{LONG}</div>{FURNITURE}", [LONG]),
         (f"<p>{LONG}</p><article><header><h1>Mills</h1></header><div class=ad>Buy</div>A</article>", ["Mills", "A"]),
         (f"<article>A teaser</article><p>{LONG}", [LONG]),
-        ("<main><p><b>fl</b>our &amp;lt;\n &#233;<br>b<br> <br>c<ul><li>d<li>e</ul>", ["flour &lt; é b", "c", "d", "e"]),
+        ("<main><p><b>fl</b>our &amp;lt;\n &#233;", ["flour &lt; é"]),
+        ("<main>a<br>b<br> <br>c<ul><li>d<li>e</ul>", ["a b", "c", "d", "e"]),
         ("<article><p>1 < 2 <![odd]>&copy</p></div>cut <a hre", ["1 < 2 ©", "cut"]),
     ],
 )

@@ -60,7 +60,7 @@ def test_pieces_restore_every_document_and_fill_their_sequences(spark):
         assert piece.start == len(restored[piece.doc_id])
         restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert restored == {doc_id: [*plain_ids(text), 0] for doc_id, text in rows}
-    assert all((piece.length * 4, piece.doc_tokens) == (len(piece.ids), len(restored[piece.doc_id])) for piece in pieces)
+    assert all((p.length * 4, p.doc_tokens) == (len(p.ids), len(restored[p.doc_id])) for p in pieces)
 
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == len(contents[piece.sequence_id])
@@ -78,8 +78,8 @@ def test_a_repeated_row_is_packed_twice_and_no_rows_give_no_pieces(spark):
 def test_documents_on_one_topic_are_packed_together(spark):
     rng = random.Random(2)
     rows = [(n, " ".join(f"t{n % 4}w{rng.randrange(12)}" for _ in range(20))) for n in range(80)]
-    pieces = pack_documents(table(spark, rows), Vocabulary(spark), window=256).orderBy("sequence_id", "offset").collect()
-    assert sum(a.doc_id % 4 != b.doc_id % 4 for a, b in pairwise(pieces)) == 3
+    pieces = pack_documents(table(spark, rows), Vocabulary(spark), window=256).orderBy("sequence_id", "offset")
+    assert sum(a.doc_id % 4 != b.doc_id % 4 for a, b in pairwise(pieces.collect())) == 3
 
 
 def test_neighbours_come_in_the_order_of_plain_bm25_and_none_is_lost(spark):

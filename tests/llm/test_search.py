@@ -20,7 +20,8 @@ def test_many_tiles_and_merge_levels_equal_brute_force(spark):
     rng = random.Random(1)
     vectors = [(n, [rng.randint(-2, 2) for _ in range(3)] if n % 3 else [2, 2, 2]) for n in range(-20, 130)]
     vectors += [(200, []), (201, [5]), (202, [2**40 + 1, 3, 0, 9]), (203, [2**20 + 1, 1, 1]), (204, [-(2**62), 0, 0])]
-    rows = table(spark, [*vectors, vectors[0], (300, None), (301, [1, None, 1]), (None, [9, 9, 9])], SCHEMA, "shard score")
+    odd = [vectors[0], (300, None), (301, [1, None, 1]), (None, [9, 9, 9])]
+    rows = table(spark, vectors + odd, SCHEMA, clash="shard score")
 
     found = top_matches(rows.where("vec_id % 5 = 0 or vec_id > 199"), rows, k=4, block_rows=16, fan_in=2)
     queries = [(n, vector) for n, vector in vectors if n % 5 == 0 or n > 199]

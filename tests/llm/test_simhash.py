@@ -49,7 +49,8 @@ def test_every_close_pair_is_connected_also_when_cells_are_split(spark, distance
     centres = [rng.getrandbits(64) for _ in range(4)]
     values = {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 4))) for centre in centres * 60}
     prints = dict(enumerate(values))
-    nodes = table(spark, [(n, (value + 2**63) % 2**64 - 2**63) for n, value in prints.items()], "node long, fingerprint long")
+    signed = [(n, (value + 2**63) % 2**64 - 2**63) for n, value in prints.items()]
+    nodes = table(spark, signed, "node long, fingerprint long")
 
     found = dict(connected_components(simhash.link_fingerprints(nodes, distance, cell_variants)).collect())
     assert {node: found.get(node, node) for node in prints} == plain_components(prints, distance)

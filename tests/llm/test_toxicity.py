@@ -49,7 +49,8 @@ def test_whole_texts_are_read_and_length_alone_is_no_offence(spark, model):
     rows = [(1, None), (2, ""), (3, long_text), (4, f"{long_text} {STEM.upper()}S"), (None, WORD), (None, WORD)]
     scored = model.score(table(spark, rows, clash="score predicted offending")).collect()
 
-    assert sorted((row.doc_id or 0, row.predicted) for row in scored) == [(0, 1), (0, 1), (1, 0), (2, 0), (3, 0), (4, 1)]
+    verdicts = sorted((row.doc_id or 0, row.predicted) for row in scored)
+    assert verdicts == [(0, 1), (0, 1), (1, 0), (2, 0), (3, 0), (4, 1)]
     assert all(0 <= row.score <= 1 for row in scored)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.llm.corpus import or_empty
 from wattledger.operators.checkpoints import pin_columnar, scratch_folder
 from wattledger.operators.joins import join_lookup
+from wattledger.settings import session_with
 from wattledger.sources.filesystem import make_folder
 
 # The characters that are ignored when texts are compared.
@@ -82,11 +83,8 @@ class DedupStore:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in the deliveries not yet seen and stop, or keep doing so at an interval such as "1 minute"."""
-        session = self.spark.newSession()
-        inherited = {key: value for key, value in self.spark.conf.getAll.items() if self._is_inherited(key)}
-        for key, value in (_STATE_SETTINGS | inherited).items():
-            session.conf.set(key, value)
-
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        session = session_with(self.spark, settings)
         arrivals = self._located(session.readStream.schema(_SCHEMAS["content"]).parquet(f"{self.folder}/content"))
         timed = arrivals.withColumn("arrived_at", F.current_timestamp())
         first_seen = F.min(F.struct("arrived_at", "locator"))["locator"]
@@ -145,10 +143,6 @@ class DedupStore:
         locator = F.expr("struct(_metadata.file_name as file, _metadata.row_index as row)")
         return content.withColumns({"digest": F.substring("sha256", 1, self.digest_bytes), "locator": locator})
 
-    def _is_inherited(self, key: str) -> bool:
-        """The stream has a session of its own, so that its state settings do not leak into the caller's."""
-        return key.startswith(_STATE_STORE) or self.spark.conf.isModifiable(key)
-
 
 def _group_figures() -> list[Column]:
     preference = F.expr("struct(-n_chars as rank, doc_id is null as unnamed, doc_id, locator)")

@@ -26,8 +26,8 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
 
 def target_mix(documents: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Draw ``share`` times the documents' tokens at the target weights. A document's end counts as a token."""
-    tokens = Vocabulary(documents.sparkSession).count() + 1
-    sized = pin_columnar(documents.select("doc_id", _domain().alias("domain"), "lang", "source", tokens.alias("n_tokens")))
+    tokens = (Vocabulary(documents.sparkSession).count() + 1).alias("n_tokens")
+    sized = pin_columnar(documents.select("doc_id", _domain().alias("domain"), "lang", "source", tokens))
     levels = {
         "domain": mixing.weights_by("domain", DOMAIN_WEIGHTS),
         "lang": mixing.weights_by("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),

@@ -9,10 +9,11 @@ that is run again puts every record where it was before.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ from wattledger.operators.checkpoints import pin_columnar
 from wattledger.settings import task_count
 
 _RANGES_PER_TASK = 4
-_SAMPLES_PER_RANGE = 8
+_SAMPLES_PER_RANGE = 12
 # Bounds the splitters and, with the samples per range, the sample.
 _MAX_RANGES = 50_000
 # A range is subdivided if it is this many times the intended size.
-_OVERFULL = 2
+_OVERFULL = 3
 
 
 def assign_shards(
@@ -67,36 +68,37 @@ def write_shards(sharded: DataFrame, folder: str, slots_per_part: int = 100_000)
 class _Load:
     rows: int = 0
     size: int = 0
+    # The size without the largest record, which no splitter can divide.
+    divisible: int = 0
 
 
 def _choose_splitters(keys: DataFrame, ranges: int) -> tuple[list[str], list[_Load]]:
     """Ascending splitters as JSON, and the exact load of each range, starting from one range that holds all."""
     splitters: list[str] = []
     loads = _weigh(keys, splitters)
-    intended = loads[0].size / ranges
+    intended, excess = loads[0].size / ranges, math.inf
     for attempt in count():
-        overfull = [n for n, load in enumerate(loads) if load.size >= _OVERFULL * intended and load.rows > 1]
-        samples = _sample(_with_range(keys, splitters), overfull, intended / _SAMPLES_PER_RANGE, attempt)
-        refined = []
-        for number in range(len(loads)):
-            refined += [*_quantiles(samples[number], intended), *splitters[number : number + 1]]
-        if len(refined) == len(splitters):
+        overfull = [number for number, load in enumerate(loads) if load.divisible > _OVERFULL * intended]
+        # What a further sample does not make smaller is records that are equal in key and tiebreak.
+        previous, excess = excess, sum(loads[number].divisible for number in overfull)
+        if not 0 < excess < previous - intended:
             break
-        splitters, loads = refined, _weigh(keys, refined)
+        samples = _sample(_with_range(keys, splitters), overfull, intended / _SAMPLES_PER_RANGE, attempt)
+        parts = [[*_quantiles(samples[n], intended), *splitters[n : n + 1]] for n in range(len(loads))]
+        splitters = list(chain.from_iterable(parts))
+        loads = _weigh(keys, splitters)
     return splitters, loads
 
 
 def _weigh(keys: DataFrame, splitters: Sequence[str]) -> list[_Load]:
-    totals = _with_range(keys, splitters).groupBy("range").agg(F.count("*"), F.sum("size")).collect()
-    loads = {number: _Load(rows, size) for number, rows, size in totals}
+    figures = F.count("*"), F.sum("size"), F.sum("size") - F.max("size")
+    loads = {row[0]: _Load(*row[1:]) for row in _with_range(keys, splitters).groupBy("range").agg(*figures).collect()}
     return [loads.get(number, _Load()) for number in range(len(splitters) + 1)]
 
 
 def _sample(ranged: DataFrame, ranges: Sequence[int], step: float, seed: int) -> dict[int, list[Row]]:
     """About one record per ``step`` of size from the given ranges, in order, with the size that each stands for."""
     samples = defaultdict(list)
-    if not ranges:
-        return samples
     draw = F.shiftrightunsigned(F.xxhash64("place", F.lit(seed)), 11) / 2.0**53
     drawn = (
         ranged.where(F.expr(f"range in ({', '.join(map(str, ranges))})") & (draw * step < F.col("size")))
@@ -120,7 +122,7 @@ def _quantiles(sample: Sequence[Row], intended: float) -> list[str]:
                 splitters.append(row.at_key)
                 in_part = 0.0
             key, in_key = row.at_key, 0.0
-        elif in_key + row.weight > _OVERFULL * intended:
+        elif in_key + row.weight > (_OVERFULL - 1) * intended:
             splitters.append(row.at_record)
             in_part = in_key = 0.0
         in_part += row.weight
