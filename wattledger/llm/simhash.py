@@ -126,15 +126,17 @@ def _collide(cell: pa.Table, free_bits: int, radius: int, max_distance: int) ->
     a close pair has a variant halfway between them, and whatever is nearer to it is close to both.
     """
     prints, spent = cell["fingerprint"].to_numpy().view(np.uint64), cell["flips"].to_numpy()
-    ball = _ball(free_bits, radius)
+    # All variants of a cell have the same leading bits, so only the free ones are compared.
+    tails, ball = prints & np.uint64(2**free_bits - 1), _ball(free_bits, radius)
     emitted = [(np.flatnonzero(spent == n), ball[: _ball_size(free_bits, radius - n)]) for n in range(radius + 1)]
-    variants = np.concatenate([(prints[rows, None] ^ masks).ravel() for rows, masks in emitted])
+    variants = np.concatenate([(tails[rows, None] ^ masks).ravel() for rows, masks in emitted])
     owners = np.concatenate([np.repeat(rows.astype(np.int32), len(masks)) for rows, masks in emitted])
 
     order = np.argsort(variants)
     same_as_next = np.diff(variants[order]) == 0
     shared = order[np.append(same_as_next, False) | np.append(False, same_as_next)]
-    shared = shared[np.lexsort((np.bitwise_count(variants[shared] ^ prints[owners[shared]]), variants[shared]))]
+    flips = spent[owners[shared]] + np.bitwise_count(variants[shared] ^ tails[owners[shared]])
+    shared = shared[np.lexsort((flips, variants[shared]))]
     members, firsts = owners[shared].astype(np.int64), run_starts(variants[shared])
     nearest = np.repeat(members[firsts], np.diff(firsts, append=len(members)))
 
