@@ -19,7 +19,9 @@ SCHEMA = "page_id long, url string, html string"
     ("html", "blocks"),
     [
         (f"<p>{LONG}<p>Short.<p>{LONG}<p>Short again.", [LONG, "Short.", LONG]),
-        (f"<p>{LONG}<p>{KEYWORDS}<p>Short.<p>{LONG}", [LONG, LONG]),
+        (f"<p>{LONG}<p>{KEYWORDS}<p>{LONG}<p>{KEYWORDS}", [LONG, KEYWORDS, LONG]),
+        (f"<p>{LONG}<p>{KEYWORDS * 3}<p>Short.<p>{LONG}", [LONG, LONG]),
+        ("<form><main><p>A page inside a form</main><p>Search</form>", ["A page inside a form"]),
         (f"<p>{MEDIUM}<p><a href=x>Home</a><h2>Mills</h2><p>{MEDIUM}<p>{LONG}", ["Mills", MEDIUM, LONG]),
         (f"<p><a href=x>{LONG}</a> and more", []),
         (f"{FURNITURE}<div class='page has-sidebar'><p>{LONG}</div>{FURNITURE}", [LONG]),

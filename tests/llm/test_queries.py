@@ -16,6 +16,7 @@ from tests.llm.test_repeats import by_brute_force
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support.sql_comparison import assert_same_rows, run_sql
 from wattledger.llm import duckdb_sql, queries, recipe
+from wattledger.llm.extraction import main_text
 from wattledger.operators.checkpoints import pin_columnar
 
 
@@ -79,6 +80,15 @@ def test_page_texts_are_the_blocks_of_their_articles(spark, sample_dir):
     assert dict(queries.extract_page_texts(spark, sample_dir).select("page_id", "text").collect()) == expected
 
 
+def test_block_rules_alone_find_the_articles(sample_dir):
+    found, wanted = Counter(), Counter()
+    for page_id, page in mapping(sample_dir, "pages", "page_id", "html").items():
+        unmarked = re.sub(r"(</?)(?:article|nav|footer|div [^>]*)>", r"\1div>", page)
+        found.update((page_id, word) for word in main_text(unmarked).split())
+        wanted.update((page_id, word) for word in main_text(page).split())
+    assert (found & wanted).total() > 0.9 * max(found.total(), wanted.total())
+
+
 def test_the_eight_shards_are_near_equal(spark, sample_dir, texts):
     sizes = dict(queries.shard_documents(spark, sample_dir).groupBy("shard").sum("size").collect())
     assert sorted(sizes) == list(range(8)) and sum(sizes.values()) == sum(len(t.encode()) + 1 for t in texts.values())

@@ -88,7 +88,10 @@ def classify(block: Block, stop_words: frozenset[str]) -> Label:
     stop_density = sum(word.strip(punctuation) in stop_words for word in words) / len(words)
     if stop_density >= HIGH_STOP_DENSITY and len(block.text) >= LONG_CHARS:
         return Label.CONTENT
-    return Label.LIKELY if block.in_article or stop_density >= LOW_STOP_DENSITY else Label.BOILERPLATE
+    if block.in_article or stop_density >= LOW_STOP_DENSITY:
+        return Label.LIKELY
+    # A single sentence can lack stop words by chance.
+    return Label.SHORT if len(block.text) < LONG_CHARS else Label.BOILERPLATE
 
 
 def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> list[bool]:

@@ -128,5 +128,5 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         heading=_HEADING_LEVELS.get(tag, parent.heading),
         in_article=parent.in_article or is_article or attributes.get("itemprop") == "articleBody",
-        in_furniture=parent.in_furniture or is_furniture,
+        in_furniture=(parent.in_furniture and tag != "main") or is_furniture,
     )
