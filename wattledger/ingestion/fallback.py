@@ -52,21 +52,25 @@ def record_schema(table: FactTable) -> dict[str, str]:
 def load_datasets(
     store: str | Database,
     lake_root: str | None,
-    raw_root: str | None,
+    raw: str | RawZone | None,
     site_config: DataFrame,
     names: Sequence[str] = tuple(DATASETS),
 ) -> dict[str, Loaded]:
     """Each dataset from its first usable source. ``store`` is a data folder or a database."""
     spark = site_config.sparkSession
 
+    def zone_of(table: FactTable) -> RawZone:
+        if isinstance(raw, RawZone):
+            return raw
+        return RawZone.from_folder(spark, raw, wanted=file_type() == table.file_type)
+
     def load(table: FactTable) -> Loaded:
         read_stored = store.read_valid if isinstance(store, Database) else partial(read_table, spark, store)
         sources = {"store": lambda: from_store(read_stored(table), table)}
         if lake_root:
             sources["lake"] = lambda: from_lake(Lake(spark, lake_root), table)
-        if raw_root:
-            read_zone = partial(RawZone.from_folder, spark, raw_root, wanted=file_type() == table.file_type)
-            sources["csv"] = lambda: from_raw_files(read_zone(), site_config, table)
+        if raw:
+            sources["csv"] = lambda: from_raw_files(zone_of(table), site_config, table)
         return load_first_available(spark, sources, table)
 
     return dict(zip(names, concurrently(spark, [partial(load, DATASETS[name]) for name in names]), strict=True))

@@ -93,7 +93,7 @@ RUNS = FactTable(
     schema=f"id bigint, {_RUN_LABELS}, total_pipeline_energy_j double, {_PROVENANCE}",
     key=("pipeline_id", "site"),
     # The key has no date, but ids count upwards, so the runs of one cycle differ only in their last digits.
-    bucket="pmod(xxhash64(left(pipeline_id, length(pipeline_id) - 6)), 1024)",
+    bucket="pmod(xxhash64(left(pipeline_id, length(pipeline_id) - 4)), 1024)",
     file_type="pipeline",
     energy=RUN_ENERGY,
 )

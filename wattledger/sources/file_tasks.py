@@ -1,6 +1,6 @@
 """What a task does to list folders and to read files.
 
-Spark's own listing hides names that start with ``_`` or ``.`` and keeps all others on the driver,
+Spark's own listing hides names that start with ``_`` or ``.`` and keeps all others in one process,
 and its readers cannot give the MD5 of a file that is too large for one row. Tasks therefore use
 Arrow's file systems, which cover local disks, HDFS, S3, GCS and Azure.
 """

@@ -30,7 +30,7 @@ CYCLE_PREFIX = "cycle="
 _CYCLE_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 _IN_CYCLE_FOLDER = rf"(?s)^{CYCLE_PREFIX}(\d{{8}}T\d{{6}}(?:\.\d{{1,6}})?Z)(?:/|\z)(.*)"
 
-# A task descends into this many folders before it leaves the rest to a further round of tasks.
+# A task descends into this many folders before it leaves the rest to further tasks.
 _FOLDERS_PER_TASK = 2_000
 # Clocks tick coarsely, so a file this fresh may change again without getting a new modification time.
 _SETTLING_NANOSECONDS = 2 * 10**9
@@ -128,7 +128,7 @@ class RawZone:
 
 
 def _list_tree(spark: SparkSession, uri: str, base: str, done_cycles: DataFrame | None) -> DataFrame:
-    """Tasks list the tree and hand on the folders they do not get to; no name passes through the driver."""
+    """Tasks list the tree and hand on the folders they do not get to; no name is ever collected."""
     schema = from_arrow_schema(file_tasks.ENTRIES)
     root = small_table(spark, [(base,)], "location string")
     entries = pin(root.mapInArrow(partial(file_tasks.list_entries, uri, 0), schema))
