@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from wattledger.settings import session_with
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -64,6 +66,19 @@ def pin_columnar(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def pin_and_release(df: DataFrame) -> DataFrame:
+    """Like ``pin_columnar``, and free the executors' disks of the shuffles behind it at once.
+
+    Otherwise Spark keeps shuffle files until it happens to collect their last reference.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    tidy = session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    # A union runs in the session of its left side.
+    tidy.createDataFrame([], df.schema).limit(0).union(df).write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def release_shuffle_files(spark: SparkSession) -> None:
     """Free the executors' disks of the shuffles behind results that have been written.
 
