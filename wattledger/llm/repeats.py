@@ -29,7 +29,7 @@ from wattledger.llm.anchors import find_anchors
 from wattledger.llm.arrays import true_runs
 from wattledger.llm.corpus import one_row_per_id, utf8
 from wattledger.llm.run_index import RunIndex
-from wattledger.operators.checkpoints import pin_columnar, release_shuffle_files
+from wattledger.operators.checkpoints import pin_and_release, pin_columnar
 from wattledger.operators.joins import join_lookup
 
 # Passages are cut at multiples of this, which bounds the depth of the suffix sort and the steps of the stream.
@@ -73,12 +73,12 @@ def _marks(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     for sweep in count():
         choices = max(1, (2 * window // 3) >> (2 * sweep))
         anchors = pin_columnar(find_anchors(pieces, window, window - choices + 1, _PASSAGE_WINDOWS))
-        passages = _stored(_passages(anchors, window, home_windows=shard_bytes // (2 * window)))
+        passages = pin_and_release(_passages(anchors, window, home_windows=shard_bytes // (2 * window)))
         cut_out = pieces.join(_with_shards(passages, shard_bytes, sweep), ["doc_id", "origin"]).selectExpr(
             "shard", "part", "doc_id", "start", "substr(text, start - origin + 1, bytes) as text"
         )
         shards = cut_out.groupBy("shard", "part")
-        stretches = _stored(shards.applyInArrow(mark, "doc_id long, start int, end int, text binary"))
+        stretches = pin_and_release(shards.applyInArrow(mark, "doc_id long, start int, end int, text binary"))
         marks.append(stretches.where("text is null").drop("text"))
         pieces = stretches.where("text is not null").selectExpr("doc_id", "text", "start as origin")
         if not pieces.count():
@@ -90,10 +90,12 @@ def _passages(anchors: DataFrame, window: int, home_windows: int) -> DataFrame:
     """The windows whose anchor is not unique, with neighbours that have the same home merged."""
     place = F.expr(f"shiftright(xxhash64(doc_id), 1) + start div {home_windows}")
     homes = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total"), F.min(place).alias("home"))
+    # Written out first, so that both sides of the join are shuffled and Spark can split a frequent anchor.
+    homes = pin_and_release(homes.where("total > 1").drop("total"))
     stretch = ["doc_id", "origin", "home", "block"]
     earlier = Window.partitionBy(*stretch).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        anchors.join(homes.where("total > 1"), "anchor")
+        anchors.join(homes, "anchor")
         .withColumn("block", F.expr(f"start div {_PASSAGE_WINDOWS}"))
         .withColumn("skipped", F.col("start") - F.coalesce(F.sum("windows").over(earlier), F.lit(0)))
         .groupBy(*stretch, "skipped")
@@ -148,9 +150,3 @@ def _maximal_runs(marks: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("span")).alias("removed"))
     )
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    table = pin_columnar(df)
-    release_shuffle_files(df.sparkSession)
-    return table
