@@ -79,14 +79,6 @@ def pin_and_release(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Free the executors' disks of the shuffles behind results that have been written.
-
-    Spark removes a shuffle's files once its last reference is collected, which it prompts only every half hour.
-    """
-    spark._jvm.System.gc()
-
-
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Pin ``df`` and take its row count, size and further aggregates in the same pass."""
     sizes = {field.name: _size_expression(f"`{field.name}`", field.dataType) for field in df.schema}
