@@ -22,7 +22,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.anchors import find_anchors
@@ -34,6 +34,8 @@ from wattledger.operators.joins import join_lookup
 
 # Passages are cut at multiples of this, which bounds the depth of the suffix sort and the steps of the stream.
 _PASSAGE_WINDOWS = 1024
+# A very long text is handled in overlapping pieces, since each passage is cut from a copy of its piece.
+_PIECE_WINDOWS = 2**17
 _STRETCHES = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("text", pa.binary())])
 
 
@@ -51,21 +53,30 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, shard_bytes: int
         raise ValueError("min_bytes must be positive, and a shard must hold four such strings.")
     texts = one_row_per_id(documents).select(F.col("doc_id").cast("long"), utf8().alias("text"))
     removed = F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>"))
-    gaps = F.zip_with(
-        F.array_prepend("removed.end", F.lit(0)),
-        F.array_append("removed.start", F.length("text")),
-        lambda start, end: F.substr("text", start + 1, end - start).cast("string"),
-    )
     return (
         texts.join(_maximal_runs(_marks(texts, min_bytes, shard_bytes)), "doc_id", "left")
         .withColumns({"n_bytes": F.length("text").cast("long"), "removed": removed})
-        .select("doc_id", "n_bytes", "removed", F.array_join(gaps, "").cast("binary").alias("kept"))
+        .select("doc_id", "n_bytes", "removed", _without(F.col("text"), F.col("removed")).alias("kept"))
     )
 
 
+def _without(text: Column, runs: Column) -> Column:
+    def gaps(whole: Column) -> Column:
+        starts, ends = F.array_prepend(runs["end"], F.lit(0)), F.array_append(runs["start"], F.length(whole))
+        return F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start).cast("string"))
+
+    # As the argument of a function, the text is copied out of its row once and not for every gap.
+    return F.array_join(F.transform(F.array(text), gaps)[0], "").cast("binary")
+
+
 def _marks(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Byte ranges (doc_id, start, end), possibly overlapping, that cover exactly the repeated windows."""
-    pieces, marks = texts.where(F.length("text") >= window).withColumn("origin", F.lit(0)), []
+    marks = []
+    pieces = (
+        texts.where(F.length("text") >= window)
+        .withColumn("origin", F.expr(f"explode(sequence(0, length(text) - {window}, {_PIECE_WINDOWS}))"))
+        .withColumn("text", F.expr(f"substr(text, origin + 1, {_PIECE_WINDOWS + window - 1})"))
+    )
 
     def mark(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         return _mark_shard(shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]), window, key[1].is_valid)
