@@ -9,11 +9,12 @@ that is run again puts every record where it was before.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ _SAMPLES_PER_RANGE = 12
 _MAX_RANGES = 50_000
 # A range is subdivided if it is this many times the intended size.
 _OVERFULL = 3
+# A shard ends inside a key only if the ranges of that key outweigh this share of a shard.
+_UNSPLIT_SHARE = 0.05
 
 
 def assign_shards(
@@ -35,10 +38,9 @@ def assign_shards(
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard), so that shards are near equal in size.
 
     Shards and slots follow the order of (``key``, ``tiebreak``), nulls first. Records with the same
-    key stay together unless they outweigh a range, which is about 1 / ``ranges_per_shard`` of a
-    shard. Records that are equal in both take neighbouring slots of one shard. A size that is null
-    or below 1 counts as 1. Columns named shard or slot are replaced and all others kept. With few
-    or very large records, some shards may be empty.
+    key stay in one shard unless they come near a twentieth of it, and those that are equal in both
+    always do. A size that is null or below 1 counts as 1. Columns named shard or slot are replaced
+    and all others kept. With few or very large records some shards may be empty, and with none all are.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -51,7 +53,8 @@ def assign_shards(
     wanted = max(shards * ranges_per_shard, _RANGES_PER_TASK * task_count(records.sparkSession))
     splitters, loads = _choose_splitters(pin_columnar(keyed.drop("record")), max(shards, min(wanted, _MAX_RANGES)))
 
-    placement = F.get(_literal_array(_place_ranges(loads, shards), "struct<shard:int,slot:bigint>"), F.col("range"))
+    placements = _literal_array(_place_ranges(splitters, loads, shards), "struct<shard:int,slot:bigint>")
+    placement = F.get(placements, F.col("range"))
     position = F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
     return _with_range(keyed, splitters).select(
         "record.*", placement["shard"].alias("shard"), (placement["slot"] + position).alias("slot")
@@ -130,15 +133,23 @@ def _quantiles(sample: Sequence[Row], intended: float) -> list[str]:
     return splitters
 
 
-def _place_ranges(loads: Sequence[_Load], shards: int) -> list[str]:
-    """For each range, as JSON, the shard in which its middle falls and its first slot there."""
+def _place_ranges(splitters: Sequence[str], loads: Sequence[_Load], shards: int) -> list[str]:
+    """For each range, as JSON, its shard and its first slot there. Ranges go where the middle of their block falls."""
     total = max(1, sum(load.size for load in loads))
+    between_keys = [number for number, splitter in enumerate(splitters, 1) if "tiebreak" not in json.loads(splitter)]
+    blocks = []
+    for first, last in pairwise([0, *between_keys, len(loads)]):
+        is_light = sum(load.size for load in loads[first:last]) <= _UNSPLIT_SHARE * total / shards
+        blocks += [loads[first:last]] if is_light else [[load] for load in loads[first:last]]
+
     placements, size_before, filled = [], 0, [0] * shards
-    for load in loads:
-        shard = min(shards - 1, (2 * size_before + load.size) * shards // (2 * total))
-        placements.append(f'{{"shard":{shard},"slot":{filled[shard]}}}')
-        size_before += load.size
-        filled[shard] += load.rows
+    for block in blocks:
+        size = sum(load.size for load in block)
+        shard = min(shards - 1, (2 * size_before + size) * shards // (2 * total))
+        size_before += size
+        for load in block:
+            placements.append(json.dumps({"shard": shard, "slot": filled[shard]}))
+            filled[shard] += load.rows
     return placements
 
 
