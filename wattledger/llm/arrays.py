@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wattledger.settings import task_count
+
 # An odd multiplier that spreads the bits of a 64-bit value: 2^64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+_FAN_IN = 16
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
@@ -47,8 +53,19 @@ def tally(rows: DataFrame, size: int, add: Callable[[np.ndarray, list[bytes]], N
         counters = np.zeros(size, np.int64)
         for texts in texts_of(batches):
             add(counters, texts)
-        yield pa.record_batch({"counters": [counters.tobytes()]})
+        yield _packed(counters)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        parts = (zlib.decompress(packed.as_py()) for batch in batches for packed in batch["counters"])
+        return sum((np.frombuffer(part, np.int64) for part in parts), np.zeros(size, np.int64))
+
+    totals, tasks = rows.select("text").mapInArrow(count, "counters binary"), task_count(rows.sparkSession)
+    while True:
+        tasks = ceil(tasks / _FAN_IN)
+        totals = totals.repartition(tasks).mapInArrow(lambda parts: iter([_packed(add_up(parts))]), totals.schema)
+        if tasks == 1:
+            return add_up(totals.toArrow().to_batches())
+
 
-    per_task = rows.select("text").mapInArrow(count, "counters binary").rdd
-    total = per_task.treeAggregate(0, lambda so_far, row: so_far + np.frombuffer(row[0], np.int64), np.add, depth=3)
-    return total + np.zeros(size, np.int64)
+def _packed(counters: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"counters": [zlib.compress(counters, 1)]})
