@@ -17,7 +17,7 @@ from wattledger.sources.versions import VersionedFolder
 
 def deferral_states_and_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's scheduling state, and the reward of running it now, in one hour or in two."""
-    return with_rewards(job_states(read_usable_jobs(spark, data_dir), per_job=True)).drop("hour", ENERGY)
+    return with_rewards(job_states(read_usable_jobs(spark, data_dir), with_energy_bin=True)).drop("hour", ENERGY)
 
 
 def deferral_action_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,8 +49,8 @@ def flat_reward(delay: int) -> Column:
 REWARD_MODELS = {"off_peak": off_peak_reward, "flat": flat_reward}
 
 
-def job_states(jobs: DataFrame, per_job: bool = False) -> DataFrame:
-    """Each job's ``STATE``, ``hour`` and energy; ``per_job`` adds ``id`` and ``energy_bin``, which no policy needs.
+def job_states(jobs: DataFrame, with_energy_bin: bool = False) -> DataFrame:
+    """Each job's ``id``, ``STATE``, ``hour`` and energy, and on request ``energy_bin``, which no policy needs.
 
     Load is the job's mean power and lag the energy of its previous execution. Their bins hold about
     equally many jobs; equal values always share a bin, so a bin may be empty.
@@ -70,7 +70,7 @@ def job_states(jobs: DataFrame, per_job: bool = False) -> DataFrame:
         utc_hour().alias("hour"),
         ENERGY,
     )
-    unbinned = pin_columnar(states if per_job else states.drop("id", "energy_bin"))
+    unbinned = pin_columnar(states if with_energy_bin else states.drop("energy_bin"))
     names = [name for name in ("load_bin", "lag1_bin", "energy_bin") if name in unbinned.columns]
     edges = _bin_edges(unbinned, names)
     return unbinned.withColumns(

@@ -70,7 +70,8 @@ def prepare_lookup(
     copies = measured.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
 
     def salted_join(df: DataFrame) -> DataFrame:
-        salt = F.pmod(F.hash(F.spark_partition_id(), *df.columns), F.lit(salts))
+        hashable = [name for name, kind in df.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
         salted = df.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         return join_on(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
