@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.llm.corpus import or_empty
-from wattledger.operators.checkpoints import pin_columnar, scratch_folder
-from wattledger.operators.joins import join_lookup
+from wattledger.operators.checkpoints import measure, pin_columnar, scratch_folder
+from wattledger.operators.joins import fits_broadcast, join_lookup
 from wattledger.settings import session_with
 from wattledger.sources.filesystem import make_folder
 
@@ -129,13 +129,20 @@ class DedupStore:
         wanted = hits.selectExpr("digest", "locator", "false as is_first").union(
             firsts.selectExpr("digest", "first_seen", "true")
         )
-        texts = self._located(self._read("content", changes.sparkSession)).select("locator", "content")
-        fetched = pin_columnar(texts.join(wanted, "locator").drop("locator"))
+        fetched = pin_columnar(self._with_content(wanted))
         known = fetched.where("is_first").selectExpr("digest", "content as known")
         differing = fetched.where("not is_first").join(known, "digest").where("content != known")
         differing.select("digest").write.parquet(f"{self.folder}/collisions", mode="append")
         groups.select("digest", "group_size", "keeper").write.parquet(f"{self.folder}/groups", mode="append")
 
+    def _with_content(self, located: DataFrame) -> DataFrame:
+        """Fetch texts by their locators. A batch that is small enough opens only its own files and moves no others."""
+        texts, wanted = self._located(self._read("content", located.sparkSession)), measure(located)
+        if fits_broadcast(wanted):
+            files = [row.file for row in wanted.table.select("locator.file").distinct().collect()]
+            texts = texts.where(F.col("locator.file").isin(files))
+        return join_lookup(texts.select("locator", "content"), wanted, ["locator"], "inner").drop("locator")
+
     def _read(self, part: str, session: SparkSession | None = None) -> DataFrame:
         return (session or self.spark).read.schema(_SCHEMAS[part]).parquet(f"{self.folder}/{part}")
 
