@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,6 +15,9 @@ from tests.support.tables import awkward_tables, write_tables
 from wattledger import settings
 from wattledger.session import build_session
 
+_SECONDS_BETWEEN_LOSSES = 1.5
+_LOSSES = 8
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -61,6 +65,24 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Drop all shuffle output again and again, as happens when executors die."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(_LOSSES):
+            if not finished.wait(_SECONDS_BETWEEN_LOSSES):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,32 +1,8 @@
 """Results stay exact while shuffle output keeps getting lost, as it does when executors die."""
 
-import threading
-
-import pytest
-
 from tests.support.sql_comparison import assert_same_rows, run_sql
 from wattledger.plans import duckdb_sql, queries
 
-_SECONDS_BETWEEN_LOSSES = 1.5
-_LOSSES = 8
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose_repeatedly():
-        for _ in range(_LOSSES):
-            if not finished.wait(_SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 def test_curation_survives_lost_shuffle_output(spark, awkward_dir, as_if_huge, losing_shuffle_output):
     """Curation uses every sampling, slicing and salting operator, so a row that moved on a retry would show."""
