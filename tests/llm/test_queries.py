@@ -1,4 +1,4 @@
-"""The named queries and the pipeline on the sample tables."""
+"""The named queries and the pipeline on the sample tables; the longest run while shuffle output is lost."""
 
 import html
 import re
@@ -43,7 +43,7 @@ def test_toxicity_on_held_out_labels(spark, sample_dir, texts):
     assert outcomes[0, 0] + outcomes[1, 1] > 0.95 * outcomes.total() > outcomes[0, 0] + outcomes[0, 1]
 
 
-def test_repeated_strings_equal_brute_force(spark, sample_dir, texts):
+def test_repeated_strings_equal_brute_force(spark, sample_dir, texts, losing_shuffle_output):
     expected = [
         (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
         for doc_id, (size, runs, kept) in by_brute_force(texts, 100).items()
@@ -51,7 +51,7 @@ def test_repeated_strings_equal_brute_force(spark, sample_dir, texts):
     assert sorted(map(tuple, queries.remove_repeated_strings(spark, sample_dir).collect())) == expected
 
 
-def test_near_duplicates_equal_brute_force(spark, sample_dir, texts):
+def test_near_duplicates_equal_brute_force(spark, sample_dir, texts, losing_shuffle_output):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     expected = [(doc_id, f"{prints[doc_id]:016x}", group) for doc_id, group in plain_components(prints, 4).items()]
     assert sorted(map(tuple, queries.group_near_duplicates(spark, sample_dir).collect())) == sorted(expected)
@@ -95,7 +95,7 @@ def test_the_eight_shards_are_near_equal(spark, sample_dir, texts):
     assert max(sizes.values()) < 1.1 * min(sizes.values())
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, monkeypatch):
+def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, monkeypatch, losing_shuffle_output):
     results = []
     monkeypatch.setattr(corpus_pipeline, "pin_columnar", lambda df: results.append(pin_columnar(df)) or results[-1])
     packed = corpus_pipeline.run(spark, sample_dir)
