@@ -1,8 +1,8 @@
 """Preparing training data for language models: extraction, filtering, deduplication, mixing and packing."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import wattledger
+
+# Tasks carry the code that they run, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(wattledger)
