@@ -17,20 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import SPREAD, in_chunks, run_starts, tally, texts_of
+from wattledger.llm.arrays import SPREAD, in_chunks
 from wattledger.llm.corpus import utf8
+from wattledger.llm.cues import MIN_EVIDENCE, Bags, CueFinder, choose_cues, quote_sentences
 from wattledger.llm.words import Words
 from wattledger.operators.checkpoints import pin_columnar
 
 THRESHOLD = 0.5
 
-_STEM_BYTES = range(3, 13)
-# The log-odds of a sentence before its cues are counted. A sentence without any cue scores 0.
-_BIAS = -8.0
-_MIN_TOXIC_DOCUMENTS = 3
-# The least log-likelihood ratio with which a feature must go with toxic documents to become a cue.
-_MIN_EVIDENCE = 6.0
-_MAX_CANDIDATES = 2**20
 _STEPS, _STEP_SIZE, _FIRST_WEIGHT = 400, 0.3, 10.0
 _VERDICT = pa.struct([("score", pa.float64()), ("offending", pa.list_(pa.string()))])
 
@@ -52,7 +46,7 @@ class ToxicityModel:
 
         @F.arrow_udf("struct<score:double,offending:array<string>>")
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = _CueFinder(self.cues)
+            finder = CueFinder(self.cues)
             for texts in batches:
                 yield pa.array([row for chunk in in_chunks(texts) for row in self._judge(chunk, finder)], _VERDICT)
 
@@ -65,14 +59,14 @@ class ToxicityModel:
             }
         )
 
-    def _judge(self, texts: Sequence[bytes], finder: _CueFinder) -> Iterator[tuple[float, list[str]]]:
+    def _judge(self, texts: Sequence[bytes], finder: CueFinder) -> Iterator[tuple[float, list[str]]]:
         bags = finder.bags(texts)
         logits = bags.logits(self.weights)
         scores = -np.expm1(-bags.rates(logits, len(texts)) - self.leak)
         offenders, sentences = bags.document[logits >= 0], bags.number[logits >= 0]
         bounds = np.searchsorted(offenders, np.arange(len(texts) + 1))
         for text, score, first, last in zip(texts, scores, bounds[:-1], bounds[1:], strict=True):
-            yield score, _quote(text, sentences[first:last]) if first < last else []
+            yield score, quote_sentences(text, sentences[first:last]) if first < last else []
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -80,14 +74,20 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_documents: int = 100_000, max_cues: int = 4096) -> ToxicityModel:
+def train(
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 100_000,
+    max_features: int = 2**20,
+    max_cues: int = 4096,
+) -> ToxicityModel:
     """Learn from the texts of ``documents`` (doc_id, text) that have one of the ``labels`` (doc_id, toxic).
 
-    At most ``max_documents`` labels are used, drawn by a hash of the id. Spark counts their words and
-    finds the ``max_cues`` that go most with toxic documents; only the occurrences of those are
-    collected for the fit. Null labels and ids are ignored, an id is toxic if any of its labels says
-    so, and copies and most near copies of a text count once. Without both kinds of label the model
-    has no cues and rejects nothing.
+    At most ``max_documents`` labels are used, drawn by a hash of the id. Of the ``max_features`` words
+    and stems that are commonest in toxic ones, Spark finds the ``max_cues`` that tell most; only the
+    occurrences of those are collected for the fit. Null labels and ids are ignored, an id is toxic if
+    any of its labels says so, and copies and most near copies of a text count once. Without both
+    kinds of label the model has no cues and rejects nothing.
     """
 
     @F.arrow_udf("long")
@@ -100,59 +100,27 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 100_000,
     labelled = pin_columnar(documents.select("doc_id", utf8().alias("text")).join(F.broadcast(drawn), "doc_id"))
     alike = labelled.withColumn("min_hash", min_hash("text")).groupBy("min_hash", "toxic")
     sample = labelled.join(F.broadcast(pin_columnar(alike.agg(F.min("doc_id").alias("doc_id")))), "doc_id", "semi")
-    cues, evidence = _choose_cues(sample, max_cues)
+    cues, evidence = choose_cues(sample, max_features, max_cues)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _CueFinder(cues)
+        finder = CueFinder(cues)
         for batch in batches:
             found = [bag for texts in in_chunks(batch["text"]) for bag in finder.bags(texts).per_document(len(texts))]
             yield batch.drop_columns("text").append_column("found", pa.array(found, pa.list_(pa.int64())))
 
     rows = sample.mapInArrow(encode, "doc_id long, toxic boolean, found array<long>").toArrow().sort_by("doc_id")
-    weights, leak = _fit(_Bags.gathered(rows["found"].combine_chunks()), rows["toxic"].to_numpy(), evidence)
+    weights, leak = _fit(Bags.gathered(rows["found"].combine_chunks()), rows["toxic"].to_numpy(), evidence)
     return ToxicityModel(cues[weights != 0], weights[weights != 0], leak)
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose documents are toxic far more often than chance explains, and the evidence for each."""
-
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in texts_of(batches):
-            words = _folded_words(texts)
-            word, hashes = map(np.concatenate, zip(*_features(words), strict=True))
-            features, numbers = np.unique(hashes, return_inverse=True)
-            holders = _count_documents(words.text[word], numbers, len(features))
-            yield pa.record_batch({"feature": features.view(np.int64), "holders": holders})
-
-    counted = sample.where("toxic").mapInArrow(count_features, "feature long, holders long")
-    frequent = counted.groupBy("feature").agg(F.sum("holders").alias("n")).where(F.col("n") >= _MIN_TOXIC_DOCUMENTS)
-    table = frequent.orderBy(F.desc("n"), "feature").limit(_MAX_CANDIDATES).toArrow()
-    candidates, order = np.unique(table["feature"].to_numpy().view(np.uint64), return_index=True)
-    finder = sample.sparkSession.sparkContext.broadcast((candidates, _CueFinder.sieve_of(candidates)))
-
-    def add(counters: np.ndarray, texts: list[bytes]) -> None:
-        words = _folded_words(texts)
-        word, cue = _CueFinder(*finder.value).find(words)
-        counters += _count_documents(words.text[word], cue, len(counters))
-
-    in_toxic, in_clean = table["n"].to_numpy()[order], tally(sample.where("not toxic"), len(candidates), add)
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    base = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
-    precision = in_toxic / (in_toxic + in_clean)
-    evidence = in_toxic * np.log(precision / base) + in_clean * np.log(np.maximum(1 - precision, 1e-12) / (1 - base))
-    telling = np.flatnonzero((precision > (1 + 2 * base) / 3) & (evidence >= _MIN_EVIDENCE))
-    chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_cues]])
-    return candidates[chosen], evidence[chosen]
-
-
-def _fit(bags: _Bags, toxic: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit(bags: Bags, toxic: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and leak by gradient descent (RMSProp) on the labels' log loss, with an L1 penalty.
 
     A document's rate is the leak plus -ln(1 - p) of each sentence, and it is clean with probability
     exp(-rate). Every cue starts out suspect; those that other cues make needless fall to 0, the
     sooner the less evidence there is for them.
     """
-    cues, penalty = len(evidence), _MIN_EVIDENCE / evidence
+    cues, penalty = len(evidence), MIN_EVIDENCE / evidence
     values, mean_square = np.append(np.full(cues, _FIRST_WEIGHT), np.log(0.01)), 0.0
     for step in range(_STEPS):
         logits, leak = bags.logits(values[:-1]), np.exp(values[-1])
@@ -166,97 +134,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarr
     return values[:-1], float(np.exp(values[-1]))
 
 
-@dataclass(frozen=True)
-class _Bags:
-    """The sentences that hold a cue, each with its document and its number there, and every (sentence, cue)."""
-
-    document: np.ndarray
-    number: np.ndarray
-    sentence: np.ndarray
-    cue: np.ndarray
-
-    @staticmethod
-    def of(document: np.ndarray, number: np.ndarray, cue: np.ndarray) -> _Bags:
-        sentences, sentence = np.unique(document << 32 | number, return_inverse=True)
-        return _Bags(*np.divmod(sentences, 2**32), *np.divmod(np.unique(sentence << 32 | cue), 2**32))
-
-    @staticmethod
-    def gathered(found: pa.ListArray) -> _Bags:
-        """The inverse of ``per_document``."""
-        return _Bags.of(found.value_parent_indices().to_numpy(), *np.divmod(found.flatten().to_numpy(), 2**32))
-
-    def per_document(self, documents: int) -> list[np.ndarray]:
-        ends = np.searchsorted(self.document[self.sentence], np.arange(1, documents))
-        return np.split(self.number[self.sentence] << 32 | self.cue, ends)
-
-    def logits(self, weights: np.ndarray) -> np.ndarray:
-        return _BIAS + np.bincount(self.sentence, weights[self.cue], len(self.document))
-
-    def rates(self, logits: np.ndarray, documents: int) -> np.ndarray:
-        return np.bincount(self.document, np.logaddexp(0, logits), documents)
-
-
-class _CueFinder:
-    """Looks up the features of words among sorted cues, behind a sieve that rejects most of them at once."""
-
-    def __init__(self, cues: np.ndarray, sieve: np.ndarray | None = None) -> None:
-        self._cues, self._sieve = cues, self.sieve_of(cues) if sieve is None else sieve
-
-    @staticmethod
-    def sieve_of(cues: np.ndarray) -> np.ndarray:
-        sieve = np.zeros(2**20, bool)
-        sieve[cues.view(np.int64) & (len(sieve) - 1)] = True
-        return sieve
-
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The word and the cue of every occurrence."""
-        passed = []
-        for word, hashes in _features(words):
-            likely = np.flatnonzero(self._sieve[hashes.view(np.int64) & (len(self._sieve) - 1)])
-            passed.append((word[likely], hashes[likely]))
-        word, hashes = map(np.concatenate, zip(*passed, strict=True))
-        order = np.argsort(hashes)
-        cue = np.minimum(np.searchsorted(self._cues, hashes[order]), len(self._cues) - 1)
-        is_cue = self._cues[cue] == hashes[order]
-        return word[order[is_cue]], cue[is_cue]
-
-    def bags(self, texts: Sequence[bytes]) -> _Bags:
-        words = _folded_words(texts)
-        word, cue = self.find(words)
-        ends = _sentence_ends(words.joined)
-        before_word = np.searchsorted(ends, words.starts[word], side="right")
-        before_text = np.searchsorted(ends, words.text_starts[words.text[word]], side="right")
-        return _Bags.of(words.text[word], before_word - before_text, cue)
-
-
-def _folded_words(texts: Sequence[bytes]) -> Words:
-    return Words.of([text if text.isascii() else text.decode(errors="replace").casefold().encode() for text in texts])
-
-
 def _min_hash(text: bytes) -> int:
     """The smallest hash of three words in a row, which near copies are likely to share."""
     words = np.append(Words.of([text]).hashes(), np.zeros(2, np.uint64))
     return int(((words[:-2] * SPREAD + words[1:-1]) * SPREAD + words[2:]).view(np.int64).min(initial=2**63 - 1))
-
-
-def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    yield np.arange(len(words.starts)), words.hashes()
-    yield from map(words.stem_hashes, _STEM_BYTES)
-
-
-def _count_documents(document: np.ndarray, feature: np.ndarray, features: int) -> np.ndarray:
-    pairs = np.sort(document << 32 | feature)
-    return np.bincount(pairs[run_starts(pairs)] & (2**32 - 1), minlength=features)
-
-
-def _sentence_ends(text: bytes) -> np.ndarray:
-    """A sentence ends after a line feed, or after a blank that follows a full stop, question or exclamation mark."""
-    data = np.frombuffer(text, np.uint8)
-    is_end = data == ord("\n")
-    is_end[1:] |= (data[1:] == ord(" ")) & ((data[:-1] == ord(".")) | (data[:-1] == ord("?")) | (data[:-1] == ord("!")))
-    return np.flatnonzero(is_end) + 1
-
-
-def _quote(text: bytes, numbers: np.ndarray) -> list[str]:
-    bounds = [0, *_sentence_ends(text).tolist(), len(text)]
-    return [text[bounds[n] : bounds[n + 1]].decode(errors="replace").strip() for n in numbers]
