@@ -52,5 +52,21 @@ def test_state_survives_a_crash_and_colliding_digests_merge_nothing(spark, tmp_p
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_running_stream_opens_only_the_files_that_its_hits_lie_in(spark, tmp_path):
+    store = DedupStore(spark, str(tmp_path))
+    store.deliver(table(spark, [(1, "never hit again")]))
+    query = store.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        for file in tmp_path.glob("content/*.parquet"):
+            file.write_text("made-up damage, which any read would trip over")
+        store.deliver(table(spark, [(2, "new"), (3, "n e w")]).coalesce(1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    groups = spark.read.parquet(f"{tmp_path}/groups").select("keeper.doc_id", "group_size")
+    assert sorted(groups.collect()) == [(1, 1), (3, 2)]
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert find_exact_copies(table(spark, [])).count() == 0

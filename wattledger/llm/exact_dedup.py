@@ -40,7 +40,6 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
-    f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 
 
@@ -69,7 +68,7 @@ class DedupStore:
             make_folder(self.spark, f"{self.folder}/{part}")
 
     def deliver(self, documents: DataFrame) -> None:
-        """Add rows (doc_id, text); other columns are ignored."""
+        """Add rows (doc_id, text). Other columns are ignored, and a row that is delivered again counts again."""
         content = or_empty("text")
         for character in WHITE_SPACE:
             content = F.replace(content, F.lit(character))
@@ -84,7 +83,8 @@ class DedupStore:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in the deliveries not yet seen and stop, or keep doing so at an interval such as "1 minute"."""
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        session = session_with(self.spark, settings)
+        # A stream that stops after one batch gives its state's memory back at once.
+        session = session_with(self.spark, settings | {f"{_STATE_STORE}.unloadOnCommit": str(not every).lower()})
         arrivals = self._located(session.readStream.schema(_SCHEMAS["content"]).parquet(f"{self.folder}/content"))
         timed = arrivals.withColumn("arrived_at", F.current_timestamp())
         first_seen = F.min(F.struct("arrived_at", "locator"))["locator"]
