@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support.plans import plan_of
 from tests.support.sql_comparison import assert_same_rows
 from tests.support.tables import column_of, rows_of
-from wattledger.operators import checkpoints, ordered, ranking
+from wattledger.operators import checkpoints, ordered, ranking, reshape
 from wattledger.operators.concurrency import concurrently
 from wattledger.operators.copies import merge_frequent_copies
 from wattledger.operators.joins import join_lookup, join_on
@@ -187,3 +187,10 @@ def test_concurrent_actions_overlap_and_keep_their_order(spark):
     assert concurrently(spark, [lambda: (meeting.wait(), "a")[1], lambda: (meeting.wait(), "b")[1]]) == ["a", "b"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_a_grid_with_too_long_an_axis_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "MAX_AXIS_LABELS", 3)
+    assert reshape.along_axis(spark.range(2), spark.range(9).selectExpr("id % 3 as label")).count() == 6
+    with pytest.raises(Exception, match="complete grid"):
+        reshape.along_axis(spark.range(2), spark.range(9).selectExpr("id % 4 as label")).count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import in_month, month_label, utc_day, utc_hour, week_start
 from wattledger.functions.numbers import percent_change
 from wattledger.operators.checkpoints import pin
-from wattledger.operators.joins import join_lookup, join_on
+from wattledger.operators.joins import join_on
 from wattledger.operators.ranking import largest_first
 from wattledger.operators.reshape import along_axis, stack, unbroken_dates
 from wattledger.schemas import ENERGY, METHODS
@@ -83,10 +83,9 @@ def heatmaps(jobs: DataFrame, month: str) -> DataFrame:
         .agg(energy.alias("energy_j"), F.count("*").alias("jobs"))
     )
     # Columns are hours, sites or methods: the short axis of each matrix.
-    columns = cells.groupBy("matrix").agg(F.collect_set(F.struct("column_label")).alias("columns"))
-    rows = cells.select("matrix", "row_label").distinct()
-    grid = join_lookup(rows, columns, ["matrix"]).select("matrix", "row_label", F.inline("columns"))
-    return join_on(grid, cells, cell).fillna(0)
+    columns = cells.selectExpr("matrix as column_matrix", "column_label")
+    grid = along_axis(cells.select("matrix", "row_label").distinct(), columns).where("matrix = column_matrix")
+    return join_on(grid.select(*cell), cells, cell).fillna(0)
 
 
 def as_matrix(cells: DataFrame, matrix: str) -> DataFrame:
