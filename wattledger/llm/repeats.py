@@ -117,7 +117,8 @@ def _passages(anchors: DataFrame, window: int, home_windows: int) -> DataFrame:
 
 def _with_shards(passages: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
     """Small homes share a shard and have no part. A crowded home is a shard of its own, in several parts."""
-    shards = 1 + (passages.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
+    # Homes are dealt at random, so shared shards are meant to be half full.
+    shards = 1 + 2 * (passages.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
     loads = passages.groupBy("home").agg(F.ceil(F.sum("bytes") / shard_bytes).alias("parts"))
     shared = F.pmod(F.xxhash64("home"), F.lit(shards))
     return join_lookup(passages, loads.where("parts > 1"), ["home"]).withColumns(
