@@ -8,7 +8,7 @@ window of a shard needs padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.retrieval import CorpusStatistics, IndexShard
 from wattledger.llm.tokens import Vocabulary, encodable
+from wattledger.settings import task_count
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -58,8 +59,10 @@ def pack_documents(
         stream = np.concatenate([part for number in order for part in (ids[number], end)], dtype=_ID)
         return _cut(stream, shard["doc_id"].take(order), np.take(sizes, order), window, key[0].as_py() << 32)
 
-    sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id")))
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
+    sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id")).cast("int"))
+    # Shards are equal in size, so dealing them in turn loads the tasks more evenly than hashing would.
+    dealt = sharded.repartitionById(task_count(documents.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
