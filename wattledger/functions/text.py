@@ -50,10 +50,10 @@ def header_names(header: Column) -> Column:
     return F.transform(split_cells(header), lambda cell: F.translate(F.lower(strip(cell)), " -", "__"))
 
 
-def last_positions(names: Column, wanted: Column) -> Column:
+def last_positions(names: Column, wanted: list[str] | Column) -> Column:
     """For each wanted name, its last zero-based position among ``names``, or null."""
     return F.transform(
-        wanted,
+        F.lit(wanted),
         lambda name: F.when(
             F.array_contains(names, name), (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
         ),

@@ -54,7 +54,7 @@ def record_lines(zone: RawZone, tables: Sequence[FactTable] = FACT_TABLES, balan
     blocks = blocks.withColumns({**path_labels(), "_names": F.when(is_well_quoted(header), header_names(header))})
     extra_names = F.array_except("_names", F.lit(["", *_SCHEMA_CELLS]))
     extra_positions = F.map_from_arrays(extra_names, last_positions(F.col("_names"), extra_names))
-    positions = last_positions(F.col("_names"), F.lit(list(CELLS)))
+    positions = last_positions(F.col("_names"), list(CELLS))
     blocks = blocks.withColumns({"_positions": positions, "_extra_positions": extra_positions})
     lines = blocks.selectExpr(
         "* except (header, _names, lines)", "posexplode(nvl2(_names, lines, null)) as (_nth, line)"
