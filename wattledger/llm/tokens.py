@@ -25,7 +25,7 @@ from wattledger.llm.corpus import or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
 _REMEMBERED_WORDS = 2**21
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
@@ -48,7 +48,10 @@ class Vocabulary:
         held = self._shared.value
         if "encoder" not in held:
             held["encoder"] = WordEncoder(held["definition"])
-        return chain.from_iterable(map(held["encoder"].encode, in_chunks(texts, _CHUNK_BYTES)))
+        for chunk in in_chunks(texts, _CHUNK_BYTES):
+            yield from held["encoder"].encode(chunk)
+            # Arrow would keep what it has freed, and a worker outlives its tasks.
+            pa.default_memory_pool().release_unused()
 
     def count(self, column: str = "text") -> Column:
         """The number of tokens of a text; null has none."""
