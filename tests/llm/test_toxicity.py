@@ -62,6 +62,17 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert two / none == pytest.approx((one / none) ** 2)
 
 
+def test_an_offence_that_recurs_is_learned_from_few_labels(spark):
+    """Three of twelve toxic documents repeat the word, and two of sixty clean ones mention it once."""
+    rng, mentions = random.Random(3), {0: 4, 1: 4, 2: 4, 20: 1, 21: 1}
+    texts = [" ".join(sentences(rng, 30) + [f"{prose(rng, 2)} {WORD}."] * mentions.get(n, 0)) for n in range(72)]
+    labels = table(spark, [(n, int(n < 12)) for n in range(72)], LABELS)
+    model = toxicity.train(table(spark, list(enumerate(texts))), labels)
+
+    scored = model.score(table(spark, [(0, f"Once {WORD}."), (1, f"Again {WORD}. " * 5)])).orderBy("doc_id")
+    assert [row.predicted for row in scored.collect()] == [0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(n, 1) for n in range(9)]])
 def test_without_both_kinds_of_label_nothing_is_rejected(spark, labels):
     documents = table(spark, [(n, f"some words {n}") for n in range(9)])

@@ -14,9 +14,12 @@ from wattledger.llm.arrays import run_starts, tally, texts_of
 from wattledger.llm.words import Words
 
 # The least log-likelihood ratio with which a feature must go with toxic documents to become a cue.
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 8.0
 
 _MIN_TOXIC_DOCUMENTS = 3
+# An offence tends to recur in its document and a chance word does not. So each sentence with a feature
+# is a vote, but one document casts only this many.
+_VOTES_PER_DOCUMENT = 3
 _STEM_BYTES = range(3, 13)
 # The log-odds of a sentence before its cues are counted. A sentence without any cue scores 0.
 _BIAS = -8.0
@@ -30,26 +33,27 @@ def choose_cues(sample: DataFrame, max_features: int, max_cues: int) -> tuple[np
             words = _folded_words(texts)
             word, hashes = map(np.concatenate, zip(*_features(words), strict=True))
             features, numbers = np.unique(hashes, return_inverse=True)
-            holders = _count_documents(words.text[word], numbers, len(features))
-            yield pa.record_batch({"feature": features.view(np.int64), "holders": holders})
+            holders, votes = _holders_and_votes(words, word, numbers, len(features))
+            yield pa.record_batch({"feature": features.view(np.int64), "holders": holders, "votes": votes})
 
-    counted = sample.where("toxic").mapInArrow(count_features, "feature long, holders long")
-    frequent = counted.groupBy("feature").agg(F.sum("holders").alias("n")).where(F.col("n") >= _MIN_TOXIC_DOCUMENTS)
-    table = frequent.orderBy(F.desc("n"), "feature").limit(max_features).toArrow()
+    counted = sample.where("toxic").mapInArrow(count_features, "feature long, holders long, votes long")
+    totals = counted.groupBy("feature").agg(F.sum("holders").alias("holders"), F.sum("votes").alias("votes"))
+    frequent = totals.where(F.col("holders") >= _MIN_TOXIC_DOCUMENTS)
+    table = frequent.orderBy(F.desc("holders"), "feature").limit(max_features).drop("holders").toArrow()
     candidates, order = np.unique(table["feature"].to_numpy().view(np.uint64), return_index=True)
     finder = sample.sparkSession.sparkContext.broadcast((candidates, CueFinder.sieve_of(candidates)))
 
     def add(counters: np.ndarray, texts: list[bytes]) -> None:
         words = _folded_words(texts)
         word, cue = CueFinder(*finder.value).find(words)
-        counters += _count_documents(words.text[word], cue, len(counters))
+        counters += _holders_and_votes(words, word, cue, len(counters))[1]
 
-    in_toxic, in_clean = table["n"].to_numpy()[order], tally(sample.where("not toxic"), len(candidates), add)
+    in_toxic, in_clean = table["votes"].to_numpy()[order], tally(sample.where("not toxic"), len(candidates), add)
     sizes = dict(sample.groupBy("toxic").count().collect())
     base = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
     precision = in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(precision / base) + in_clean * np.log(np.maximum(1 - precision, 1e-12) / (1 - base))
-    # The share of toxic documents must lie at least a third of the way from that of all documents to 1.
+    # The share of toxic votes must lie at least a third of the way from the share of toxic documents to 1.
     telling = np.flatnonzero((precision > (1 + 2 * base) / 3) & (evidence >= MIN_EVIDENCE))
     chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_cues]])
     return candidates[chosen], evidence[chosen]
@@ -133,9 +137,15 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield from map(words.stem_hashes, _STEM_BYTES)
 
 
-def _count_documents(document: np.ndarray, feature: np.ndarray, features: int) -> np.ndarray:
-    pairs = np.sort(document << 32 | feature)
-    return np.bincount(pairs[run_starts(pairs)] & (2**32 - 1), minlength=features)
+def _holders_and_votes(words: Words, word: np.ndarray, feature: np.ndarray, features: int) -> list[np.ndarray]:
+    """From occurrences (word, feature), how many texts hold each feature and how many votes they cast for it."""
+    feature, word = np.divmod(np.sort(feature << 32 | word), 2**32)
+    sentence = np.searchsorted(_sentence_ends(words.joined), words.starts, side="right")
+    distinct = run_starts(feature << 32 | sentence[word])
+    feature, text = feature[distinct], words.text[word[distinct]]
+    firsts = run_starts(feature << 32 | text)
+    votes = np.minimum(np.diff(firsts, append=len(feature)), _VOTES_PER_DOCUMENT)
+    return [np.bincount(counted, minlength=features) for counted in (feature[firsts], feature[firsts].repeat(votes))]
 
 
 def _sentence_ends(text: bytes) -> np.ndarray:
