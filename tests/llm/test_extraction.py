@@ -12,6 +12,7 @@ KEYWORDS = "mill river stone flour wheel valley history tours tickets opening ho
 FURNITURE = f"""<header><p>{LONG}</p></header><div class="cookie-notice">{LONG}</div><aside>{LONG}</aside>
     <div id="readerComments"><article><p>{LONG}</article></div><form><label>{LONG}</label></form>
     <script>let end = "</p>{LONG}";</script><!-- {LONG} --><p style="display: none">{LONG}</p><footer>{LONG}</footer>"""
+FINNISH = " ".join(["Joen rannalla seisova mylly oli käytössä sata vuotta."] * 5)
 SCHEMA = "page_id long, url string, html string"
 
 
@@ -36,6 +37,40 @@ def test_blocks_are_decided_by_their_own_evidence_or_by_their_neighbours(html, b
     assert main_text(html) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content-sidebar-wrap'><h1>{title}</h1><p>{text}</p><div class=sidebar>{junk}</div></div>",
+        "<article class='post comments-open'><h1>{title}</h1><p>{text}</p><div id=comments>{junk}</div></article>",
+        "<form><nav>{junk}</nav><article><h1>{title}</h1>{text}</article><p>Search</form>",
+        "<div class=header><h1>Site</h1>{junk}</div><div class=story><h1>{title}</h1>{text}</div>",
+        "<div id=content><p>Sale</p><div class=post><div class=post-header><h1>{title}</h1></div>{text}</div></div>",
+        "<p>Sale</p><h1>{title}</h1><div class=entry-content>{text}</div><p>Imprint",
+        "<main><p>{junk}</p><article><h1>{title}</h1>{text}</article><article><h2>Next</h2>{junk}</article></main>",
+        "<main><h1>{title}</h1>{text}<h2>Related posts</h2>{junk}<h2>3 Comments</h2><h3>Ann</h3><p>{junk}",
+        "<table><tr><td class=menu>{junk}<td class=main><h1>{title}</h1>{text}<h3>Kommentare (1)</h3>{junk}</table>",
+    ],
+)
+@pytest.mark.parametrize("text", [LONG, MEDIUM, FINNISH], ids=["long", "medium", "finnish"])
+def test_the_article_is_found_in_any_layout(layout, text):
+    assert main_text(FURNITURE + layout.format(title="Mills", text=text, junk=f"Junk. {LONG}")) == f"Mills\n{text}"
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        (f"<p>Koti<h1>Mylly</h1><p>{FINNISH}<p>Niin.<p>{FINNISH}<p>Haku", ["Mylly", FINNISH, "Niin.", FINNISH]),
+        ("<article><h2>Comments</h2>Use #.<h2>Loops</h2>Use for.", ["Comments", "Use #.", "Loops", "Use for."]),
+        (f"<header><h1>Site</h1><p>{LONG}</p></header><article></article>", []),
+        (f"<div class=post>A teaser</div><p>{LONG}", [LONG]),
+        (f"<div class=post-title><h1>Mills</h1></div><p>{LONG}", ["Mills", LONG]),
+        (f"<div class=post-title><h1>Mills</h1>By Ann</div><p>{LONG}", ["Mills", LONG]),
+    ],
+)
+def test_weak_evidence_costs_no_article_and_invents_none(html, blocks):
+    assert main_text(html) == "\n".join(blocks)
+
+
 @given(st.lists(st.sampled_from([*"<>/!&#;[-\"' \0x", "<p>", "<article>", "<script>", "<![", "&#99999999999;"])))
 @settings(deadline=None, max_examples=300)
 def test_no_markup_is_too_broken(fragments):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.corpus import utf8
 from wattledger.llm.page_blocks import Block, split_blocks
+from wattledger.llm.page_layout import locate_article, trailer_start
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -31,6 +32,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# The marks that end a sentence in Latin, Chinese, Japanese, Arabic and Indic scripts.
+SENTENCE_ENDS = ".!?。！？؟।"
+
 MAX_LINK_DENSITY = 0.2
 MAX_LINK_DENSITY_IN_ARTICLE = 0.5
 SHORT_CHARS, LONG_CHARS = 70, 200
@@ -65,13 +69,17 @@ def extract_main_text(pages: DataFrame, stop_words: Collection[str] = STOP_WORDS
 
 
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
-    blocks = split_blocks(html)
+    blocks = locate_article(*split_blocks(html))
     labelled = [(block, classify(block, stop_words)) for block in blocks]
+    if not any(label is Label.CONTENT for _, label in labelled):
+        labelled = [(block, Label.CONTENT if _is_long_prose(block) else label) for block, label in labelled]
     article_only = _article_is_main(labelled)
     kept = []
     for in_article, group in groupby(labelled, key=lambda pair: pair[0].in_article):
         if in_article or not article_only:
             stretch, labels = zip(*group, strict=True)
+            trailer = trailer_start(stretch)
+            labels = [*labels[:trailer], *[Label.BOILERPLATE] * (len(labels) - trailer)]
             final = inherit(stretch, labels, edge=Label.CONTENT if in_article and article_only else Label.BOILERPLATE)
             kept += [block.text for block, is_content in zip(stretch, final, strict=True) if is_content]
     return "\n".join(kept)
@@ -80,7 +88,7 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
 def classify(block: Block, stop_words: frozenset[str]) -> Label:
     """The first pass. Inside an article, a lack of length or of stop words only makes a block ambiguous."""
     link_limit = MAX_LINK_DENSITY_IN_ARTICLE if block.in_article else MAX_LINK_DENSITY
-    if block.in_furniture or (block.link_density > link_limit and not (block.in_article and block.heading == 1)):
+    if block.furniture or (block.link_density > link_limit and not (block.in_article and block.heading == 1)):
         return Label.BOILERPLATE
     if len(block.text) < SHORT_CHARS:
         return Label.LIKELY if block.in_article else Label.SHORT
@@ -109,6 +117,12 @@ def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> li
     return [label is Label.CONTENT for label in labels]
 
 
+def _is_long_prose(block: Block) -> bool:
+    """What passes for content on a page where stop words decide nothing, as in a language that the list lacks."""
+    is_plain = not block.furniture and block.link_density <= MAX_LINK_DENSITY
+    return is_plain and len(block.text) >= LONG_CHARS and block.text[-1] in SENTENCE_ENDS
+
+
 def _content_so_far(labels: Sequence[Label], edge: Label) -> list[bool]:
     """For each block, whether the last decided block up to it is content."""
     nearest, found = edge, []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from enum import Enum, auto
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,28 +30,55 @@ _FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+# Words in a class or id that name an article, and that name the part of a page in which it lies.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = frozenset("content main".split())
 # A name such as "has-sidebar" describes the layout around an element and not the element.
 _LAYOUT_NAME = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Mark(Enum):
+    """How an element claims to hold the main text: as an article, as the page's main part, or only by a name."""
+
+    ARTICLE = auto()
+    MAIN = auto()
+    NAME = auto()
+
+
+class Region(NamedTuple):
+    """A marked element, which holds the blocks from ``first`` up to but not including ``last``."""
+
+    mark: Mark
+    first: int
+    last: int
+
+
+class Furniture(NamedTuple):
+    """The n-th such element of a page. A form or a mere name is not certain, since either may wrap a whole page."""
+
+    number: int
+    is_certain: bool
+
+
 class Block(NamedTuple):
     text: str
     link_density: float
     heading: int
-    in_article: bool
-    in_furniture: bool
+    # The innermost furniture around the block.
+    furniture: Furniture | None
+    in_article: bool = False
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
+def split_blocks(html: str) -> tuple[list[Block], list[Region]]:
+    """The visible blocks in page order, with references decoded and white space collapsed, and their regions."""
     reader = _BlockReader()
     unfinished_tag = re.compile(r"<[A-Za-z/!]").search(html, html.rfind(">") + 1)
     reader.feed(html[: unfinished_tag.start()] if unfinished_tag else html)
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    reader.end_page()
+    return reader.blocks, reader.regions
 
 
 class _Element(NamedTuple):
@@ -59,13 +87,17 @@ class _Element(NamedTuple):
     in_link: bool = False
     heading: int = 0
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: Furniture | None = None
+    mark: Mark | None = None
+    first_block: int = 0
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.regions: list[Region] = []
+        self._elements = 0
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -83,16 +115,16 @@ class _BlockReader(HTMLParser):
         if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self.handle_endtag(tag)
         if tag not in _VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, {name: value or "" for name, value in attrs}))
+            self._elements += 1
+            attributes = {name: value or "" for name, value in attrs}
+            self._open.append(_child(self._open[-1], tag, attributes, self._elements, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         """Close the innermost such element with all that is still open inside it; ignore a stray end tag."""
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCK_TAGS:
-                self.end_block()
-            self._open_tags[self._open.pop().tag] -= 1
+            self._end_element()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -109,24 +141,51 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             inner = self._open[-1]
             density = self._link_chars / len(text)
-            self.blocks.append(Block(text, density, inner.heading, inner.in_article, inner.in_furniture))
+            self.blocks.append(Block(text, density, inner.heading, inner.furniture))
         self._parts, self._link_chars = [], 0
 
+    def end_page(self) -> None:
+        self.end_block()
+        while len(self._open) > 1:
+            self._end_element()
+
+    def _end_element(self) -> None:
+        element = self._open[-1]
+        if element.tag in _BLOCK_TAGS or element.mark:
+            self.end_block()
+        if element.mark:
+            self.regions.append(Region(element.mark, element.first_block, len(self.blocks)))
+        self._open_tags[self._open.pop().tag] -= 1
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str], number: int, first_block: int) -> _Element:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))} if attributes else set()
     signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    if parent.in_article:
+    mark = _mark(tag, attributes, words)
+    in_article = parent.in_article or (bool(words & _ARTICLE_WORDS) if mark is Mark.NAME else mark is not None)
+    if in_article:
         signs.discard("header")
     is_furniture = bool(signs) and tag not in ("html", "body", "main")
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
+    around = None if tag == "main" else parent.furniture
     return _Element(
         tag,
         unseen=parent.unseen or tag in _UNSEEN_TAGS or is_hidden or (is_furniture and tag not in _BLOCK_TAGS),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         heading=_HEADING_LEVELS.get(tag, parent.heading),
-        in_article=parent.in_article or is_article or attributes.get("itemprop") == "articleBody",
-        in_furniture=(parent.in_furniture and tag != "main") or is_furniture,
+        in_article=in_article,
+        furniture=Furniture(number, tag in _FURNITURE_TAGS and tag != "form") if is_furniture else around,
+        mark=mark,
+        first_block=first_block,
     )
+
+
+def _mark(tag: str, attributes: dict[str, str], words: set[str]) -> Mark | None:
+    kinds = (tag, attributes.get("role"))
+    if "article" in kinds or attributes.get("itemprop") == "articleBody":
+        return Mark.ARTICLE
+    if "main" in kinds:
+        return Mark.MAIN
+    is_named = tag in ("div", "section", "td") and (words & _ARTICLE_WORDS or words & _MAIN_WORDS)
+    return Mark.NAME if is_named else None
