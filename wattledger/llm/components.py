@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.llm.skew import join_spread
 from wattledger.operators.checkpoints import pin_columnar
 
 
@@ -14,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each node's parent is its smallest neighbour. In every step a node hands itself and its other
     smaller neighbours to its grandparent, which halves long paths, until only stars are left.
-    Parents come from an aggregate that combines in each task and from joins that Spark splits when
-    skewed, so no component is gathered. Every step is written to shared storage.
+    Parents come from an aggregate that combines in each task, and the children of one parent are
+    spread over tasks, so no component is gathered. Every step is written to shared storage.
     """
     edges = links.selectExpr("greatest(a, b) as node", "least(a, b) as neighbour").where("node > neighbour")
     edges = pin_columnar(edges.distinct())
@@ -23,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = pin_columnar(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
         grandparents = parents.selectExpr("node as parent", "parent as grandparent")
         handed_on = (
-            edges.join(parents, "node")
-            .join(grandparents, "parent", "left")
+            join_spread(parents, grandparents, "parent", "node", "left")
+            .join(edges, "node")
             .selectExpr(
                 "if(neighbour = parent, node, neighbour) as node",
                 "coalesce(grandparent, parent) as neighbour",

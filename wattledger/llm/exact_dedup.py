@@ -8,6 +8,7 @@ locators and compared byte by byte. Rows under a digest that fails this check ar
 full text, so a collision never costs a document.
 
 The aggregate combines in each task before the shuffle, so a text with very many copies sends few rows.
+Where its copies are compared and judged, they are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.llm.corpus import or_empty
+from wattledger.llm.skew import join_spread
 from wattledger.operators.checkpoints import measure, pin_columnar, scratch_folder
 from wattledger.operators.joins import fits_broadcast, join_lookup
 from wattledger.settings import session_with
@@ -108,7 +110,7 @@ class DedupStore:
         rows = self._located(self._read("content"))
         latest = self._read("groups").groupBy("digest").agg(F.max(F.struct("group_size", "keeper")).alias("state"))
         collisions = self._read("collisions").distinct()
-        judged = rows.drop("content").join(pin_columnar(latest.select("digest", "state.*")), "digest")
+        judged = join_spread(rows.drop("content"), latest.select("digest", "state.*"), "digest", "locator")
         if not collisions.isEmpty():
             suspects = pin_columnar(join_lookup(rows, collisions, ["digest"], "semi"))
             regrouped = join_lookup(suspects, suspects.groupBy("content").agg(*_group_figures()), ["content"])
@@ -125,13 +127,14 @@ class DedupStore:
         """Check a batch's hits and log its groups. Readers of both logs ignore what a replayed batch repeats."""
         groups, arrivals = changes.where("locator is null"), changes.where("locator is not null")
         firsts = groups.where("group_size > 1").select("digest", "first_seen")
-        hits = arrivals.select("digest", "locator").join(firsts, "digest").where("locator != first_seen")
-        wanted = hits.selectExpr("digest", "locator", "false as is_first").union(
+        hits = join_spread(arrivals.select("digest", "locator"), firsts, "digest", "locator")
+        later = hits.where("locator != first_seen")
+        wanted = later.selectExpr("digest", "locator", "false as is_first").union(
             firsts.selectExpr("digest", "first_seen", "true")
         )
         fetched = pin_columnar(self._with_content(wanted))
         known = fetched.where("is_first").selectExpr("digest", "content as known")
-        differing = fetched.where("not is_first").join(known, "digest").where("content != known")
+        differing = join_spread(fetched.where("not is_first"), known, "digest", "locator").where("content != known")
         differing.select("digest").write.parquet(f"{self.folder}/collisions", mode="append")
         groups.select("digest", "group_size", "keeper").write.parquet(f"{self.folder}/groups", mode="append")
 
@@ -141,7 +144,7 @@ class DedupStore:
         if fits_broadcast(wanted):
             files = [row.file for row in wanted.table.select("locator.file").distinct().collect()]
             texts = texts.where(F.col("locator.file").isin(files))
-        return join_lookup(texts.select("locator", "content"), wanted, ["locator"], "inner").drop("locator")
+        return join_lookup(texts.select("locator", "content"), wanted, ["locator"], "inner")
 
     def _read(self, part: str, session: SparkSession | None = None) -> DataFrame:
         return (session or self.spark).read.schema(_SCHEMAS[part]).parquet(f"{self.folder}/{part}")

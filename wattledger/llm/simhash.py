@@ -25,6 +25,7 @@ from xxhash import xxh64_digest
 from wattledger.llm.arrays import run_starts
 from wattledger.llm.components import connected_components, spanning_stars
 from wattledger.llm.corpus import one_row_per_id, utf8
+from wattledger.llm.skew import join_spread
 from wattledger.operators.checkpoints import measure, pin_columnar
 from wattledger.operators.joins import join_lookup
 
@@ -58,7 +59,7 @@ def near_duplicate_groups(
     components = connected_components(link_fingerprints(nodes, max_distance, cell_variants))
     labelled = nodes.join(components, "node", "left")
     groups = labelled.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_spread(prints, groups, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
