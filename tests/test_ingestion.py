@@ -158,6 +158,17 @@ def test_a_file_of_the_same_length_and_time_is_not_opened_again(spark, sites, tm
     assert column_of(store.read(INGESTION_LOG), "rows_duplicate", "run_at") == [0, 1, 0]
 
 
+def test_a_cycle_does_not_open_the_log_of_earlier_months(spark, sites, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.insert_absent(INGESTION_LOG, frame(spark, INGESTION_LOG, [{"run_at": at("2026-01-05")}]))
+    write_files(tmp_path / "store", {"ingestion_log.parquet/bucket=202601/part.parquet": "made-up damage"})
+    root = write_files(tmp_path / "tree", {JOB_FILE: HEADER + APRIL})
+    service.ingest_folder(root, store, sites, at("2026-06-30"))
+
+    assert service.cycle_time(store, at("2026-07-01")) == at("2026-07-01")
+    assert service.read_new_files(root, store, at("2026-07-01")).blocks.isEmpty()
+
+
 def test_an_unchanged_file_is_counted_without_being_parsed(spark, sites, tmp_path):
     store, contents = Store(spark, str(tmp_path)), {JOB_FILE: HEADER + APRIL + UNDATED}
     service.ingest(zone_of(spark, contents), store, sites)

@@ -133,7 +133,7 @@ def _list_tree(spark: SparkSession, uri: str, base: str, done_cycles: DataFrame
     root = small_table(spark, [(base,)], "location string")
     entries = pin(root.mapInArrow(partial(file_tasks.list_entries, uri, 0), schema))
     folders = entries.where("is_folder")
-    if done_cycles is not None:
+    if done_cycles is not None and not folders.where(_cycle_time(base).isNotNull()).isEmpty():
         folders = folders.withColumn("collected_at", _cycle_time(base)).join(done_cycles, "collected_at", "anti")
     while True:
         spread = folders.select("location").repartition(task_count(spark), "location")
