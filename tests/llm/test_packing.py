@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import prose, table
+from wattledger.llm import chains
 from wattledger.llm.packing import assemble_sequences, pack_documents
 from wattledger.llm.retrieval import CorpusStatistics, IndexShard
 from wattledger.llm.tokens import DEFAULT_VOCABULARY, Vocabulary, WordEncoder
@@ -97,3 +98,66 @@ def test_neighbours_come_in_the_order_of_plain_bm25_and_none_is_lost(spark):
     expected = sorted((n for n in range(60) if unused[n] and score(bags[n])), key=lambda n: -round(score(bags[n]), 5))
     assert list(index.neighbours(0, unused, query_terms=100)) == expected
     assert sorted(index.neighbours(0, unused, query_terms=1)) == sorted(expected)
+
+
+def plain_weights(texts):
+    """The BM25 weight of every word of every text."""
+    bags = [Counter(text.split()) for text in texts]
+    holders, mean = Counter(word for bag in bags for word in bag), np.mean([bag.total() for bag in bags])
+    idf = {word: math.log1p((len(bags) - n + 0.5) / (n + 0.5)) for word, n in holders.items()}
+    return [{w: idf[w] * n * 2.2 / (n + 0.3 + 0.9 * bag.total() / mean) for w, n in bag.items()} for bag in bags]
+
+
+def plain_scores(texts):
+    weights = plain_weights(texts)
+    return np.array([[sum(other.get(word, 0) for word in seed) for other in weights] for seed in weights])
+
+
+def test_seeds_find_their_best_neighbours_in_other_shards(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(20)) for _ in range(128)]
+    documents, laid_out = table(spark, list(enumerate(texts))), defaultdict(list)
+    pieces = pack_documents(documents, Vocabulary(spark), window=256, shard_bytes=3000)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        laid_out[piece.sequence_id >> 32].append(piece)
+
+    # The first windows are filled first, so whatever begins in a later one was still unused.
+    later = [p.doc_id for chain in laid_out.values() for p in chain if p.start == 0 and p.sequence_id % 2**32]
+    scores, hits = plain_scores(texts), []
+    for number, (seed, *others) in laid_out.items():
+        if number < max(laid_out):
+            taken = [piece.doc_id for piece in others if piece.sequence_id == seed.sequence_id]
+            hits += list(scores[seed.doc_id, taken] > scores[seed.doc_id, later].max() - 1e-4)
+    assert len(hits) > 10 and np.mean(hits) == 1
+
+
+def test_competing_seeds_each_get_the_best_unused_document_of_all_shards(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.expovariate(0.02))}" for _ in range(rng.randint(3, 25))) for _ in range(200)]
+    texts += ["w1 w2 one of very many copies"] * 120 + ["", "alone"]
+    rng.shuffle(texts)
+    placed, place = [], chains.Chains._place
+    monkeypatch.setattr(chains, "_BLOCK_QUERIES", 8)
+    monkeypatch.setattr(chains.Chains, "_place", lambda s, c, n: placed.append((c.number, c.seed, n)) or place(s, c, n))
+    pieces = pack_documents(table(spark, list(enumerate(texts))), Vocabulary(spark), window=128, shard_bytes=4000)
+
+    scores, unused, seeds = plain_scores(texts), np.ones(len(texts), bool), {}
+    for chain, seed, number in placed:
+        if seed == number:
+            assert number == unused.argmax() and (chain not in seeds or not scores[seeds[chain], unused].any())
+        else:
+            assert number == np.flatnonzero(unused & (scores[seed] > scores[seed, unused].max() - 1e-5))[0]
+        unused[number], seeds[chain] = False, seed
+    assert len(placed) == len(texts) and not unused.any()
+    assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` != 128").count() <= 1
+
+
+def test_one_chain_over_many_shards_goes_through_the_terms_as_one_shard_does(spark):
+    rng = random.Random(6)
+    documents = table(spark, [(n, prose(rng, rng.randint(0, 30))) for n in range(12)])
+
+    def order(**options):
+        pieces = pack_documents(documents, Vocabulary(spark), window=256, query_terms=2, **options)
+        return pieces.orderBy("sequence_id", "offset").drop("sequence_id").collect()
+
+    assert order(shard_bytes=500) == order()

@@ -33,6 +33,13 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, end to end."""
+    values = (starts + sizes - sizes.cumsum()).repeat(sizes)
+    values += np.arange(len(values))
+    return values
+
+
 def in_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = 2**18) -> Iterator[list[bytes]]:
     """Whole texts in order, in lists of about ``chunk_bytes``, so that arrays derived from them stay small."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)

@@ -1,23 +1,26 @@
 """Packing documents into training sequences by lexical retrieval (after Staniszewski et al., 2023).
 
 A seed document opens a window, and its best unused BM25 neighbours fill the rest. The neighbour
-that reaches past the window's end is cut there and is the seed of the next window. Each task owns
-one shard of the index with its documents, so tasks never compete for a neighbour, and only the last
-window of a shard needs padding.
+that reaches past the window's end is cut there and is the seed of the next window. Neighbours come
+from the whole corpus. One that fits a shard of the index is packed by one task as one chain of
+windows; a larger one as many chains that search all shards. The windows that are open when the
+documents run out are joined, so only one sequence needs padding.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.llm.arrays import ranges
+from wattledger.llm.chains import Chains
+from wattledger.llm.corpus_index import CorpusIndex, read_shards
 from wattledger.llm.retrieval import CorpusStatistics, IndexShard
 from wattledger.llm.tokens import Vocabulary, encodable
-from wattledger.settings import task_count
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -43,13 +46,12 @@ def pack_documents(
     if min(window, query_terms, shard_bytes) < 1:
         raise ValueError("window, query_terms and shard_bytes must be positive.")
     texts = documents.select(F.col("doc_id").cast("long"), encodable().alias("text"))
-    statistics = documents.sparkSession.sparkContext.broadcast(vars(CorpusStatistics.of(texts)))
+    corpus = CorpusStatistics.of(texts)
+    statistics = documents.sparkSession.sparkContext.broadcast(vars(corpus))
+    if corpus.size_bytes > shard_bytes:
+        return _pack_shards(CorpusIndex(texts, statistics, vocabulary, query_terms, shard_bytes), window, end_id)
 
-    @F.arrow_udf("long")
-    def shard_of(text: pa.Array, salt: pa.Array) -> pa.Array:
-        return pa.array(CorpusStatistics(**statistics.value).shards_of(text, salt.to_numpy(), shard_bytes))
-
-    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = list(vocabulary.encode(shard["text"]))
         sizes = [len(document) + 1 for document in ids]
@@ -57,12 +59,10 @@ def pack_documents(
         order = _fill_windows(sizes, index, window, query_terms)
         end = np.array([end_id], _ID)
         stream = np.concatenate([part for number in order for part in (ids[number], end)], dtype=_ID)
-        return _cut(stream, shard["doc_id"].take(order), np.take(sizes, order), window, key[0].as_py() << 32)
+        sizes = np.take(sizes, order)
+        return _cut(stream, shard["doc_id"].take(order), sizes, window, sizes, 0 * sizes, np.cumsum(sizes) - sizes)
 
-    sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id")).cast("int"))
-    # Shards are equal in size, so dealing them in turn loads the tasks more evenly than hashing would.
-    dealt = sharded.repartitionById(task_count(documents.sparkSession), "shard")
-    return dealt.groupBy("shard").applyInArrow(pack, _PIECES)
+    return texts.groupBy(F.lit(True)).applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -74,6 +74,27 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return sequences.selectExpr("sequence_id", "ids", "pieces.doc_id as doc_ids", "pieces.length as lengths")
 
 
+def _pack_shards(index: CorpusIndex, window: int, end_id: int) -> DataFrame:
+    """Place the documents of many shards, and cut each into pieces where its ids are stored."""
+    chains = Chains(index, window)
+    rests = chains.lengths % window
+    places = chains.chain, chains.position, chains.lengths - rests, np.cumsum(rests) - rests
+    layout, numbers = index.shards.sparkSession.sparkContext.broadcast(places), index.numbers
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain_of, position_of, closed, rest_starts = layout.value
+        for number, shard in read_shards(batches, numbers):
+            chain, position, sizes = chain_of[number], position_of[number], shard["sizes"].astype(np.int64)
+            stream = np.insert(shard["ids"].astype(_ID), np.cumsum(sizes - 1), end_id)
+            # What lies past a chain's last full window goes to one further chain, which joins all such rests.
+            head = np.clip(closed[chain] - position, 0, sizes)
+            moved = sizes - head, np.full(len(sizes), len(closed)), rest_starts[chain] + position + head - closed[chain]
+            spans = (np.column_stack(pair).ravel() for pair in zip((head, chain, position), moved, strict=True))
+            yield from _cut(stream, shard["doc_ids"], sizes, window, *spans).to_batches()
+
+    return index.shards.select("shard", "doc_ids", "sizes", "ids").mapInArrow(cut, _PIECES)
+
+
 def _fill_windows(sizes: Sequence[int], index: IndexShard, window: int, query_terms: int) -> list[int]:
     """The order in which a shard's documents are laid end to end."""
     unused = np.ones(len(sizes), bool)
@@ -90,10 +111,24 @@ def _fill_windows(sizes: Sequence[int], index: IndexShard, window: int, query_te
     return order
 
 
-def _cut(stream: np.ndarray, doc_ids: pa.ChunkedArray, sizes: np.ndarray, window: int, first_sequence: int) -> pa.Table:
-    """The pieces of a stream of ids: one begins wherever a document or a window does."""
+def _cut(
+    stream: np.ndarray,
+    doc_ids: pa.Array | pa.ChunkedArray,
+    sizes: np.ndarray,
+    window: int,
+    spans: np.ndarray,
+    chains: np.ndarray,
+    positions: np.ndarray,
+) -> pa.Table:
+    """The pieces of a stream of ids: one begins wherever a span or a window does.
+
+    ``spans`` are the lengths of the stream's parts, each within a document and bound for a position in a chain.
+    """
+    counts = np.where(spans > 0, (positions % window + spans - 1) // window + 1, 0)
+    span, windows = np.arange(len(spans)).repeat(counts), ranges(positions // window, counts)
+    in_chain = np.maximum(windows * window, positions[span])
+    starts = (np.cumsum(spans) - spans - positions)[span] + in_chain
     document_starts = np.cumsum(sizes) - sizes
-    starts = np.union1d(document_starts, np.arange(0, len(stream), window))
     owner = np.searchsorted(document_starts, starts, side="right") - 1
     bounds = np.append(starts, len(stream))
     buffers = [None, pa.py_buffer((bounds * _ID.itemsize).astype(np.int32)), pa.py_buffer(stream)]
@@ -103,8 +138,8 @@ def _cut(stream: np.ndarray, doc_ids: pa.ChunkedArray, sizes: np.ndarray, window
             "start": starts - document_starts[owner],
             "length": np.diff(bounds),
             "doc_tokens": sizes[owner],
-            "sequence_id": first_sequence + starts // window,
-            "offset": starts % window,
+            "sequence_id": (chains[span] << 32) + windows,
+            "offset": in_chain % window,
             "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
         }
     )

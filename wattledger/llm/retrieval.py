@@ -1,64 +1,55 @@
 """A BM25 inverted index (Robertson and Zaragoza, 2009) that is sharded by document.
 
-Term statistics come from the whole corpus, so a score means the same in every shard. Documents are
-laid out by the MinHash of their words, which makes texts likelier to share a shard the more words
-they share. Terms and MinHashes are hashed into tables of fixed size.
+Term statistics come from the whole corpus, so a score means the same in every shard and the shards'
+top lists merge into that of the corpus. Terms are hashed into a table of fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattledger.llm.arrays import in_chunks, run_starts, tally
+from wattledger.llm.arrays import in_chunks, ranges, run_starts, tally
 from wattledger.llm.words import Words
 
 K1, B = 1.2, 0.75
 
 _TERM_BITS = 20
-_TOPICS = 2**16
 # What a document weighs beyond its text, so that a shard of empty texts is bounded too.
-_ROW_BYTES = 256
+ROW_BYTES = 256
+# So many scores are summed at a time, which keeps them in the processor's cache.
+_TILE_SCORES = 2**17
+_LOW_BITS = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What shards need to know of the whole corpus: under 5 MB at any size. A topic is a MinHash bucket."""
+    """What shards need to know of the whole corpus: 5 MiB at any size. A term is shared if two documents have it."""
 
     idf: np.ndarray
+    is_shared: np.ndarray
     mean_words: float
-    topic_bytes: np.ndarray
+    size_bytes: int
 
     @staticmethod
     def of(documents: DataFrame) -> CorpusStatistics:
         """One pass over ``text``, which is binary and not null."""
-        sections = [2**_TERM_BITS, 2**_TERM_BITS + _TOPICS]
 
         def add(counters: np.ndarray, texts: list[bytes]) -> None:
-            frequency, topic_bytes, totals = np.split(counters, sections)
+            frequency, totals = np.split(counters, [2**_TERM_BITS])
             words = Words.of(texts)
             hashes = words.hashes()
             np.add.at(frequency, _term_counts(words, hashes)[1], 1)
-            np.add.at(topic_bytes, _topics(words, hashes, len(texts)), [len(text) + _ROW_BYTES for text in texts])
-            totals += (len(texts), len(hashes))
+            totals += (len(texts), len(hashes), sum(len(text) + ROW_BYTES for text in texts))
 
-        frequency, topic_bytes, (count, words) = np.split(tally(documents, sections[-1] + 2, add), sections)
+        frequency, (count, words, size) = np.split(tally(documents, 2**_TERM_BITS + 3, add), [2**_TERM_BITS])
         idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
-        return CorpusStatistics(idf.astype(np.float32), max(1.0, words / max(1, count)), topic_bytes.copy())
-
-    def shards_of(self, texts: pa.Array, salts: np.ndarray, shard_bytes: int) -> np.ndarray:
-        """Topics lie end to end and are cut into equal shards; ``salts`` spread a topic that is longer than one."""
-        topics = [np.zeros(0, np.int64)]
-        for chunk in in_chunks(texts):
-            words = Words.of(chunk)
-            topics.append(_topics(words, words.hashes(), len(chunk)))
-        topic = np.concatenate(topics)
-        size = np.maximum(self.topic_bytes[topic], 1)
-        return (np.cumsum(self.topic_bytes)[topic] - size + salts % size) // shard_bytes
+        return CorpusStatistics(idf.astype(np.float32), frequency > 1, max(1.0, words / max(1, count)), int(size))
 
 
 class IndexShard:
@@ -95,11 +86,108 @@ class IndexShard:
 
     def _scores(self, query: Sequence[int], documents: int) -> np.ndarray:
         sizes = self._list_size[query]
-        ends = sizes.cumsum()
-        postings = (self._list_start[query] + sizes - ends).repeat(sizes) + np.arange(ends[-1])
+        postings = ranges(self._list_start[query], sizes)
         return np.bincount(self._documents[postings], self._impacts[postings], documents)
 
 
+class TopLists:
+    """The best documents so far for a block of queries, whose ``terms`` lie end to end between ``bounds``.
+
+    A document is held as a key that is greater the higher its score, and then the smaller its number.
+    """
+
+    def __init__(self, terms: np.ndarray, bounds: np.ndarray, depths: np.ndarray) -> None:
+        self._terms, self._term_at = np.unique(terms, return_inverse=True)
+        self._query_at, self._depths = np.arange(len(depths)).repeat(np.diff(bounds)), depths
+        self._queries, self._keys, self._added = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        # No lower score can enter a query's list.
+        self._floors = np.full(len(depths), np.finfo(np.float32).tiny, np.float32)
+
+    @staticmethod
+    def numbers_of(keys: np.ndarray) -> np.ndarray:
+        return ~keys & _LOW_BITS
+
+    def add_shard(
+        self,
+        numbers: np.ndarray,
+        wanted: np.ndarray,
+        terms: np.ndarray,
+        list_ends: np.ndarray,
+        documents: np.ndarray,
+        impacts: np.ndarray,
+    ) -> None:
+        """Score the ``wanted`` documents of a shard for every query; the postings are those of ``shard_arrays``."""
+        if not len(terms) or not wanted.any():
+            return
+        at = np.searchsorted(terms, self._terms).clip(max=len(terms) - 1)
+        sizes = np.diff(list_ends, prepend=0)[at] * (terms[at] == self._terms)
+        postings = ranges(list_ends[at] - sizes, sizes)
+        live = np.flatnonzero(wanted.take(documents.take(postings)))
+        postings, bounds = postings[live], np.searchsorted(live, np.append(0, sizes.cumsum()))
+        columns, impacts = (wanted.cumsum() - 1).take(documents.take(postings)), impacts.take(postings)
+
+        sizes = np.diff(bounds).take(self._term_at)
+        held = np.flatnonzero(sizes > 0)
+        queries, starts, sizes = self._query_at[held], bounds.take(self._term_at[held]), sizes[held]
+        firsts = run_starts(queries)
+        rows = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(queries)))
+        numbers, room = numbers[wanted], self._depths.sum()
+        step = max(1, _TILE_SCORES // len(numbers))
+        for row, (first, last) in zip(count(0, step), pairwise([*firsts[::step], len(queries)])):
+            tile = queries[firsts[row : row + step]]
+            postings = ranges(starts[first:last], sizes[first:last])
+            cells = ((rows[first:last] - row) * len(numbers)).repeat(sizes[first:last])
+            cells += columns.take(postings)
+            scores = np.zeros(len(tile) * len(numbers), np.float32)
+            np.add.at(scores, cells, impacts.take(postings))
+            self._admit(tile, scores.reshape(len(tile), -1), numbers)
+            if self._added > room:
+                self.best()
+
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """Cut the lists to their depths. Returns their keys end to end, best first, and their bounds."""
+        queries, keys = np.concatenate(self._queries), np.concatenate(self._keys)
+        by_key = np.argsort(-keys)
+        order = by_key[np.sort(queries[by_key] << 32 | np.arange(len(keys))) & _LOW_BITS]
+        counts = np.bincount(queries, minlength=len(self._depths))
+        sizes = np.minimum(counts, self._depths)
+        kept, bounds = order[ranges(counts.cumsum() - counts, sizes)], np.append(0, sizes.cumsum())
+        self._queries, self._keys, self._added = [queries[kept]], [keys := keys[kept]], 0
+        full = np.flatnonzero(sizes == self._depths)
+        self._floors[full] = (keys[bounds[full + 1] - 1] >> 32).astype(np.int32).view(np.float32)
+        return keys, bounds
+
+    def _admit(self, queries: np.ndarray, scores: np.ndarray, numbers: np.ndarray) -> None:
+        rows, columns = np.divmod(np.flatnonzero(scores >= self._floors[queries, None]), len(numbers))
+        found, depths = scores[rows, columns], self._depths[queries]
+        if len(crowded := np.flatnonzero(np.bincount(rows, minlength=len(queries)) > depths)):
+            self._floors[queries[crowded]] = np.sort(scores[crowded])[np.arange(len(crowded)), -depths[crowded]]
+            kept = np.flatnonzero(found >= self._floors[queries][rows])
+            rows, columns, found = rows[kept], columns[kept], found[kept]
+        # The bits of positive floats are ordered as their values are.
+        self._keys.append(found.view(np.int32).astype(np.int64) << 32 | _LOW_BITS - numbers[columns])
+        self._queries.append(queries[rows])
+        self._added += len(rows)
+
+
+def shard_arrays(texts: pa.Array, statistics: CorpusStatistics) -> dict[str, np.ndarray]:
+    """A shard for storing: the postings of its shared terms, and those terms by document, weightiest first."""
+    documents, terms, impacts = _postings(texts, statistics)
+    shared = np.flatnonzero(statistics.is_shared[terms])
+    documents, terms, impacts = documents[shared], terms[shared], impacts[shared]
+    by_term = np.sort(terms << 32 | np.arange(len(terms))) & _LOW_BITS
+    by_weight = np.argsort((documents.astype(np.int64) << 32) - impacts.view(np.int32), kind="stable")
+    firsts = run_starts(terms[by_term])
+    return {
+        "terms": terms[by_term[firsts]].astype(np.int32),
+        "list_ends": np.append(firsts, len(terms))[1:].astype(np.int32),
+        "documents": documents[by_term].astype(np.min_scalar_type(len(texts))),
+        "impacts": impacts[by_term],
+        "queries": terms[by_weight].astype(np.int32),
+        "query_bounds": np.searchsorted(documents, np.arange(len(texts) + 1)).astype(np.int32),
+    }
+
+
 def _postings(texts: pa.Array | pa.ChunkedArray, statistics: CorpusStatistics) -> list[np.ndarray]:
     """Document, term and BM25 weight of every distinct term of every text, by document."""
     parts, before = [], 0
@@ -117,9 +205,3 @@ def _term_counts(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     pairs = np.sort(words.text << _TERM_BITS | (hashes >> np.uint64(64 - _TERM_BITS)).view(np.int64))
     firsts = run_starts(pairs)
     return pairs[firsts] >> _TERM_BITS, pairs[firsts] & (2**_TERM_BITS - 1), np.diff(firsts, append=len(pairs))
-
-
-def _topics(words: Words, hashes: np.ndarray, texts: int) -> np.ndarray:
-    topics, firsts = np.zeros(texts, np.int64), run_starts(words.text)
-    topics[words.text[firsts]] = np.minimum.reduceat(hashes, firsts) % np.uint64(_TOPICS)
-    return topics
