@@ -95,6 +95,18 @@ def test_the_eight_shards_are_near_equal(spark, sample_dir, texts):
     assert max(sizes.values()) < 1.1 * min(sizes.values())
 
 
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, sample_dir, texts, monkeypatch):
+    assign_shards = queries.sharding.assign_shards
+
+    def marking_texts(*arguments, **options):
+        return assign_shards(*arguments, **options).selectExpr("doc_id", "text || '!' as text", "shard", "slot")
+
+    monkeypatch.setattr(queries.sharding, "assign_shards", marking_texts)
+    marked = {doc_id: text.encode() + b"!" for doc_id, text in texts.items()}
+    found = {row.doc_id: (row.size, row.text_crc32) for row in queries.shard_documents(spark, sample_dir).collect()}
+    assert found == {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in marked.items()}
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, monkeypatch, losing_shuffle_output):
     results = []
     monkeypatch.setattr(corpus_pipeline, "pin_columnar", lambda df: results.append(pin_columnar(df)) or results[-1])

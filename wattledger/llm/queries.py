@@ -63,14 +63,10 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of near equal bytes. The key is a hash of the text, so copies lie side by side."""
-    measured = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.length(utf8()).cast("long") + 1).alias("size"),
-        F.crc32(utf8()).alias("text_crc32"),
-        F.xxhash64(utf8()).alias("text_hash"),
-    )
-    sharded = sharding.assign_shards(measured, F.col("text_hash"), F.col("doc_id"), F.col("size"), shards=8)
-    return sharded.selectExpr(
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.length(utf8()).cast("long") + 1
+    sharded = sharding.assign_shards(documents, F.xxhash64(utf8()), F.col("doc_id"), size, shards=8)
+    return sharded.withColumns({"size": size, "text_crc32": F.crc32(utf8())}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "cast(null as int) as grown_shard"
     )
 
