@@ -1 +1 @@
-"""Predicting a job's energy with MLlib forests: training, evaluation, explanation and promotion."""
+"""Predicting a job's energy with random forests: training, evaluation, explanation and promotion."""
