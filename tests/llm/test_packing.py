@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import prose, table
-from wattledger.llm import chains
+from wattledger.llm import chains, corpus_index
 from wattledger.llm.packing import assemble_sequences, pack_documents
 from wattledger.llm.retrieval import CorpusStatistics, IndexShard
 from wattledger.llm.tokens import DEFAULT_VOCABULARY, Vocabulary, WordEncoder
@@ -161,3 +161,22 @@ def test_one_chain_over_many_shards_goes_through_the_terms_as_one_shard_does(spa
         return pieces.orderBy("sequence_id", "offset").drop("sequence_id").collect()
 
     assert order(shard_bytes=500) == order()
+
+
+def test_a_search_holds_one_large_shard_at_a_time(spark, monkeypatch):
+    rng, read_shards = random.Random(7), corpus_index.read_shards
+    rows = [(n, " ".join(f"w{word}" for word in rng.sample(range(1000), 500))) for n in range(1500)]
+    texts = table(spark, rows).selectExpr("doc_id", "binary(text) as text").coalesce(1)
+    statistics = spark.sparkContext.broadcast(vars(CorpusStatistics.of(texts)))
+    index = corpus_index.CorpusIndex(texts, statistics, Vocabulary(spark), query_terms=32, shard_bytes=1_500_000)
+
+    def read_singly(batches, numbers):
+        for batch in batches:
+            if len(batch) > 1:
+                raise MemoryError(f"{len(batch)} shards at once")
+            yield from read_shards([batch], numbers)
+
+    monkeypatch.setattr(corpus_index, "read_shards", read_singly)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    found = index.search(np.array([5, 1400]), np.array([0, 0]), np.array([1, 1]), np.ones(1500, bool))
+    assert [best.tolist() for best in found] == [[5], [1400]]
