@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.features.steps import label_dictionaries
+from wattledger.features.steps import Dictionaries, label_dictionaries
 from wattledger.models.evaluation import Scores, score
 from wattledger.models.forest import FOREST, EnergyModel, ForestSpec
 from wattledger.models.matrix import IS_TEST, IS_TRAIN, matrix_from_jobs
@@ -58,40 +59,72 @@ class ModelStore:
         return VersionedFolder(self.spark, f"{self.root}/champion")
 
 
-def train(jobs: DataFrame, spec: ForestSpec = FOREST) -> tuple[EnergyModel, DataFrame]:
+@dataclass(frozen=True, eq=False)
+class ModelInput:
+    """Jobs that several fits and scorings share, so that their features are derived once, when first needed."""
+
+    jobs: DataFrame
+
+    @staticmethod
+    def of(jobs: DataFrame | ModelInput) -> ModelInput:
+        return jobs if isinstance(jobs, ModelInput) else ModelInput(jobs)
+
+    @cached_property
+    def encoded(self) -> tuple[Dictionaries, DataFrame]:
+        """The jobs' own dictionaries, and their model matrix in those codes."""
+        dictionaries = label_dictionaries(self.jobs)
+        return dictionaries, matrix_from_jobs(self.jobs, dictionaries)
+
+    def matrix_for(self, model: EnergyModel) -> DataFrame:
+        """The model matrix in the codes of ``model``. One that is there already serves if it has the same codes."""
+        if "encoded" in vars(self):
+            dictionaries, matrix = self.encoded
+            if _same_codes(dictionaries, model.dictionaries):
+                return matrix
+        return matrix_from_jobs(self.jobs, model.dictionaries)
+
+
+def train(jobs: DataFrame | ModelInput, spec: ForestSpec = FOREST) -> tuple[EnergyModel, DataFrame]:
     """Fit a model on the training rows of the jobs' model matrix; returns both."""
-    dictionaries = label_dictionaries(jobs)
-    matrix = matrix_from_jobs(jobs, dictionaries)
+    dictionaries, matrix = ModelInput.of(jobs).encoded
     return EnergyModel.fit(matrix.where(IS_TRAIN), spec, dictionaries=dictionaries), matrix
 
 
-def train_and_score(jobs: DataFrame, spec: ForestSpec = FOREST) -> tuple[EnergyModel, Scores]:
+def train_and_score(jobs: DataFrame | ModelInput, spec: ForestSpec = FOREST) -> tuple[EnergyModel, Scores]:
     """Fit a model and score it on the test rows."""
     model, matrix = train(jobs, spec)
     return model, score(model.predict(matrix.where(IS_TEST)))
 
 
-def predict_jobs(model: EnergyModel, jobs: DataFrame) -> DataFrame:
+def predict_jobs(model: EnergyModel, jobs: DataFrame | ModelInput) -> DataFrame:
     """The jobs' model matrix, in the label codes that ``model`` was trained with, and its predictions."""
-    return model.predict(matrix_from_jobs(jobs, model.dictionaries))
+    return model.predict(ModelInput.of(jobs).matrix_for(model))
 
 
-def retrain_and_promote(jobs: DataFrame, store: ModelStore, force: bool = False, spec: ForestSpec = FOREST) -> bool:
+def retrain_and_promote(
+    jobs: DataFrame | ModelInput, store: ModelStore, force: bool = False, spec: ForestSpec = FOREST
+) -> bool:
     """Retrain if the energy of the jobs has drifted, or if forced; returns whether the champion was replaced.
 
     Candidate and champion are scored on the same test rows. A job's split never changes, so the
     champion has not learned from them either. A missing champion scores 0.
     """
-    drift_columns = energy_drift(jobs).where("drifted").count()
+    shared = ModelInput.of(jobs)
+    drift_columns = energy_drift(shared.jobs).where("drifted").count()
     if not (force or drift_columns):
         store.record_attempt(drift_columns, None, None, retrained=False, promoted=False)
         return False
 
-    candidate, scores = train_and_score(jobs, spec)
+    candidate, scores = train_and_score(shared, spec)
     champion = store.champion()
-    champion_r2 = score(predict_jobs(champion, jobs).where(IS_TEST)).r2 if champion else 0.0
+    champion_r2 = score(predict_jobs(champion, shared).where(IS_TEST)).r2 if champion else 0.0
     promoted = scores.r2 is not None and scores.r2 > champion_r2 + PROMOTION_MARGIN
     if promoted:
         store.promote(candidate, scores)
     store.record_attempt(drift_columns, scores.r2, champion_r2, retrained=True, promoted=promoted)
     return promoted
+
+
+def _same_codes(first: Dictionaries, second: Dictionaries) -> bool:
+    differences = (first[name].exceptAll(second[name]).union(second[name].exceptAll(first[name])) for name in first)
+    return first.keys() == second.keys() and all(difference.isEmpty() for difference in differences)
