@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from tests.support.plans import plan_of
 from tests.support.tables import at, column_of, frame, job, rows_of
 from wattledger.features import serving, steps
 from wattledger.schemas import FEATURE_REQUESTS, JOBS
@@ -27,6 +28,15 @@ def test_tied_energies_share_their_percentile(spark, any_size):
     assert feature(spark, steps.job_percentile, "job_energy_percentile", jobs) == [0.25, 0.625, 0.625, 1]
 
 
+def test_large_lookups_carry_no_column_that_is_not_read(spark, as_if_huge):
+    jobs = frame(spark, JOBS, [job(n, float(n), pipeline_id="1") for n in range(4)])
+    featured = steps.with_features(jobs, [steps.history, steps.earlier_run_jobs])
+    wanted = featured.select("id", "total_energy_lag1", "earlier_run_jobs")
+
+    assert "stddev" not in plan_of(wanted) and "source_file" not in plan_of(wanted)
+    assert sorted(wanted.collect()) == [(0, 0, 0), (1, 0, 1), (2, 1, 2), (3, 2, 3)]
+
+
 def test_repositories_are_numbered_as_they_appear(spark):
     labels = [("test", "a"), ("build", "z"), ("build", None), (None, "b"), ("build", "a")]
     jobs = [job(n, job_name=name, repo_name=repo) for n, (name, repo) in enumerate(labels)]
