@@ -1,5 +1,6 @@
 """Hand-worked cases of the features and of serving them."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -37,6 +38,19 @@ def test_large_lookups_carry_no_column_that_is_not_read(spark, as_if_huge):
     assert sorted(wanted.collect()) == [(0, 0, 0), (1, 0, 1), (2, 1, 2), (3, 2, 3)]
 
 
+def test_features_that_need_no_shuffle_are_not_carried_through_one(spark, as_if_huge):
+    jobs = frame(spark, JOBS, [job(n, float(n)) for n in range(4)])
+    chosen = [steps.energy_ratios, steps.history, steps.job_percentile]
+    featured, in_given_order = steps.with_features(jobs, chosen), jobs
+    for step in chosen:
+        in_given_order = step(jobs)(in_given_order)
+
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan_of(featured)))
+    assert "job_name" in shuffled and "log_energy" not in shuffled and "roll3_mean" not in shuffled
+    assert featured.columns == in_given_order.columns
+    assert featured.orderBy("id").collect() == in_given_order.orderBy("id").collect()
+
+
 def test_repositories_are_numbered_as_they_appear(spark):
     labels = [("test", "a"), ("build", "z"), ("build", None), (None, "b"), ("build", "a")]
     jobs = [job(n, job_name=name, repo_name=repo) for n, (name, repo) in enumerate(labels)]

@@ -5,11 +5,12 @@ from pathlib import Path
 from tests.support.sql_comparison import assert_same_rows
 from tests.support.tables import at, column_of, job, rows_of, write_tables
 from wattledger.models.forest import EnergyModel, ForestSpec
-from wattledger.plans import analysis_run, curation, dashboards
+from wattledger.plans import analysis_run, curation, dashboards, queries
 from wattledger.reporting import queries as reporting
 from wattledger.schemas import JOBS, LAKE_JOBS, RUNS
-from wattledger.settings import AS_OF
+from wattledger.settings import AS_OF, session_with
 from wattledger.sources.tables import read_table
+from wattledger.sources.versions import VersionedFolder
 
 NOW = at("2026-04-02")
 
@@ -87,3 +88,17 @@ def test_the_analysis_publishes_all_of_its_parts(spark, awkward_dir, empty_dir,
 
     assert parts_of(run(empty_dir)) == reports | tables
     assert published.read("curated").isEmpty()
+
+
+def test_the_analysis_runs_compiled_in_any_session_and_leaves_it_as_it_was(spark, empty_dir, monkeypatch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    plain = session_with(spark, {limit: "65535"})
+
+    def run(records, output):
+        seen.append(records.sparkSession.conf.get(limit))
+        (published := VersionedFolder(records.sparkSession, output)).replace_parts({"summary": records})
+        return published
+
+    monkeypatch.setattr(analysis_run, "run_analysis", run)
+    assert queries.run_energy_analysis(plain, empty_dir).sparkSession is plain
+    assert (seen, plain.conf.get(limit)) == (["8000"], "65535")

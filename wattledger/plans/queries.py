@@ -10,8 +10,9 @@ from wattledger.cleaning.jobs import PROVENANCE
 from wattledger.operators.checkpoints import scratch_folder
 from wattledger.plans import analysis_run, curation, dashboards
 from wattledger.schemas import LAKE_JOBS
-from wattledger.settings import AS_OF
+from wattledger.settings import AS_OF, CODE_GENERATION, session_with
 from wattledger.sources.tables import read_table
+from wattledger.sources.versions import VersionedFolder
 
 _DESCRIPTIVE_COLUMNS = "commit_id project_name branch trigger arch measurement_src zero_suspect hour".split()
 
@@ -40,5 +41,6 @@ def curate_job_features(spark: SparkSession, data_dir: str, output: str | None =
 
 def run_energy_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run and publish the whole analysis of the lake's jobs; returns its one-row summary."""
-    records = read_table(spark, data_dir, LAKE_JOBS)
-    return analysis_run.run_analysis(records, output or scratch_folder(spark, "analysis")).read("summary")
+    folder = output or scratch_folder(spark, "analysis")
+    analysis_run.run_analysis(read_table(session_with(spark, CODE_GENERATION), data_dir, LAKE_JOBS), folder)
+    return VersionedFolder(spark, folder).read("summary")
