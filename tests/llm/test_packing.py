@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -180,3 +181,20 @@ def test_a_search_holds_one_large_shard_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     found = index.search(np.array([5, 1400]), np.array([0, 0]), np.array([1, 1]), np.ones(1500, bool))
     assert [best.tolist() for best in found] == [[5], [1400]]
+
+
+def test_plain_words_are_encoded_once_whatever_mark_follows_and_without_splitting(monkeypatch):
+    encoder, text = WordEncoder(plain_tokenizer().to_str()), " kettle kettle kettle, kettle.\nGröße"
+    monkeypatch.setattr(encoder, "_tokenizer", Mock(wraps=plain_tokenizer()))
+    assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
+    split = [string for call in encoder._tokenizer.encode_batch_fast.call_args_list for string in call.args[0]]
+    assert split == [",", "."]
+
+
+@pytest.mark.parametrize("added", [[], ["ettl"], ["<a.b>"]])
+def test_added_tokens_and_words_that_differ_only_in_the_middle_keep_their_ids(added):
+    tokenizer = Tokenizer.from_str(plain_tokenizer().to_str())
+    tokenizer.add_tokens(added)
+    encoder, letters = WordEncoder(tokenizer.to_str()), " ".join(f"a{chr(code)}s" for code in range(0x500))
+    for text in (" kettle <a.b>", " abcdefghXstuvwxyz", " abcdefghYstuvwxyz", " abcdefghXstuvwxyz", letters):
+        assert encoder.encode([text.encode()])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
